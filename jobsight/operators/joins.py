@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a per-run side table may have to be broadcast.  Above it
+# the join falls back to a shuffle join, which handles any size.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`broadcast(df)` when it has at most `row_limit` rows, else `df` as is.
+
+    The count runs a job of its own; callers use it for side tables whose size
+    depends on one run's input, not on the whole store.
+    """
+    if df.limit(row_limit + 1).count() <= row_limit:
+        return F.broadcast(df)
+    return df
