@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import MIN_PAGE_TEXT_LENGTH, fetch_is_usable, html_to_text
+from jobsight.operators.parallelism import spread_for_cpu
 from jobsight.schemas import POSTING_COLUMNS
 
 
@@ -37,12 +38,13 @@ def attach_pages(store: DataFrame, crawl: DataFrame) -> DataFrame:
 
 def page_texts(crawl: DataFrame) -> DataFrame:
     """(fetch_id, text) for every fetch that returned markup."""
-    return crawl.where(F.col("html").isNotNull()).select("fetch_id", html_to_text(F.col("html")).alias("text"))
+    fetched = spread_for_cpu(crawl.where(F.col("html").isNotNull()))
+    return fetched.select("fetch_id", html_to_text(F.col("html")).alias("text"))
 
 
 def usable_pages(crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
     """(fetch_id, url, fetched_at, text) of fetches that loaded with enough text."""
-    loaded = crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull())
+    loaded = spread_for_cpu(crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull()))
     texts = loaded.select("fetch_id", "url", "fetched_at", "status", "html", html_to_text(F.col("html")).alias("text"))
     return texts.where(fetch_is_usable(F.col("status"), F.col("html"), F.col("text"), min_length)).select(
         "fetch_id", "url", "fetched_at", "text"

@@ -1,0 +1,47 @@
+"""Keeping CPU-heavy, map-only stages spread over every core.
+
+HTML stripping and skill matching cost far more CPU per byte than reading.
+When their input is a small table in a few files, the scan yields fewer
+partitions than the cluster has task slots and the stage would run on a few
+cores; spreading it first costs one small shuffle.  The decision looks only
+at the input files (how many, and their sizes when there are fewer files than
+slots), so it runs no Spark job.  Large inputs have more splits than slots,
+so for them this is a no-op and adds no shuffle.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes(setting: str) -> int:
+    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", setting)
+    if not m or m.group(2).lower() not in _UNITS:
+        return 128 << 20
+    return int(m.group(1)) * _UNITS[m.group(2).lower()]
+
+
+def _total_size(df: DataFrame, files: list[str]) -> int:
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= slots:
+        return df
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
+    if _total_size(df, files) < slots * split:
+        return df.repartition(slots)
+    return df

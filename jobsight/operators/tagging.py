@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.skills import folded, matched_skill_entries, matched_skills
+from jobsight.operators.parallelism import spread_for_cpu
 from jobsight.vocabulary import SKILLS
 
 
@@ -32,7 +33,7 @@ def unprocessed_postings(store: DataFrame, skills: DataFrame) -> DataFrame:
 
 
 def _with_folded(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("_folded", folded(F.col("text")))
+    return spread_for_cpu(texts).withColumn("_folded", folded(F.col("text")))
 
 
 def extract_skills(texts: DataFrame, vocabulary=SKILLS) -> DataFrame:
@@ -48,8 +49,14 @@ def tag_texts(texts: DataFrame, vocabulary=SKILLS) -> DataFrame:
 
 
 def skill_rows_from(tagged: DataFrame, run_date: dt.date) -> DataFrame:
-    """One (posting_id, skill, category, extracted_date) row per match."""
-    return tagged.select(F.col("id").alias("posting_id"), F.explode("entries").alias("e")).select(
+    """One (posting_id, skill, category, extracted_date) row per match.
+
+    explode_outer plus a filter on the generated column: a plain explode lets
+    the optimizer infer `size(entries) > 0` and push it below the repartition,
+    which would run the whole matching twice.
+    """
+    exploded = tagged.select(F.col("id").alias("posting_id"), F.explode_outer("entries").alias("e"))
+    return exploded.where(F.col("e").isNotNull()).select(
         "posting_id",
         F.col("e.skill").alias("skill"),
         F.col("e.category").alias("category"),
