@@ -39,3 +39,12 @@ def fetch_is_usable(status: Column, html: Column, text: Column, min_length: int
         & html.isNotNull()
         & (F.char_length(text) >= F.lit(min_length))
     )
+
+
+def html_to_text_sql(html: str) -> str:
+    """The same page text as a DuckDB expression (RE2 has no back-references)."""
+    blocks = r"(?is)<script[^>]*>.*?</script>|<style[^>]*>.*?</style>"
+    return (
+        f"trim(regexp_replace(regexp_replace(regexp_replace({html}, '{blocks}', '', 'g'), "
+        f"'{TAG_SPAN}', ' ', 'g'), '{WHITESPACE}+', ' ', 'g'))"
+    )

@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.functions.text import MIN_PAGE_TEXT_LENGTH, fetch_is_usable, html_to_text
+from jobsight.functions.text import MIN_PAGE_TEXT_LENGTH, fetch_is_usable, html_to_text, html_to_text_sql
 from jobsight.operators.parallelism import spread_for_cpu
 from jobsight.schemas import POSTING_COLUMNS
+from jobsight.sources.tables import STORE_SQL
 
 
 def worklist(store: DataFrame) -> DataFrame:
@@ -101,3 +102,62 @@ def enrich_store(store: DataFrame, crawl: DataFrame) -> DataFrame:
         *[F.col("text").alias(c) if c == "full_description" else work[c] for c in POSTING_COLUMNS]
     )
     return untouched.select(*POSTING_COLUMNS).unionByName(filled)
+
+
+# --- reference SQL (DuckDB), used by the tests to check the operators above ---
+
+
+def pages_sql(source: str = "store") -> str:
+    """CTEs pages, usable, best (earliest usable text per URL) and work (worklist of `source`)."""
+    return f"""
+pages AS (
+    SELECT fetch_id, url, fetched_at, {html_to_text_sql('html')} AS text
+    FROM crawl_pages
+    WHERE status >= 200 AND status < 400 AND html IS NOT NULL
+),
+usable AS (SELECT * FROM pages WHERE length(text) >= {MIN_PAGE_TEXT_LENGTH}),
+best AS (
+    SELECT url, text FROM usable
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) = 1
+),
+work AS (SELECT id, redirect_url FROM {source} WHERE redirect_url IS NOT NULL AND full_description IS NULL)"""
+
+
+def enriched_sql(source: str = "store") -> str:
+    """CTE enriched: `source` with worklist full text filled from `best`."""
+    return f""",
+enriched AS (
+    SELECT s.id, s.source_id, s.title, s.company, s.location, s.description,
+           CASE WHEN s.redirect_url IS NOT NULL AND s.full_description IS NULL THEN b.text
+                ELSE s.full_description END AS full_description,
+           s.redirect_url, s.salary_min, s.salary_max, s.category, s.posted_date, s.pulled_date, s.search_query
+    FROM {source} s LEFT JOIN best b ON b.url = s.redirect_url
+)"""
+
+
+UNENRICHED_POSTINGS_SQL = "WITH " + STORE_SQL + """
+SELECT id, redirect_url FROM store WHERE redirect_url IS NOT NULL AND full_description IS NULL
+"""
+
+ATTACH_PAGES_SQL = "WITH " + STORE_SQL + """
+SELECT s.id, c.fetch_id, c.fetched_at, c.status, c.html
+FROM store s JOIN crawl_pages c ON c.url = s.redirect_url
+WHERE s.redirect_url IS NOT NULL AND s.full_description IS NULL
+"""
+
+HTML_TO_TEXT_SQL = f"SELECT fetch_id, {html_to_text_sql('html')} AS text FROM crawl_pages WHERE html IS NOT NULL"
+
+USABLE_PAGES_SQL = "WITH " + pages_sql() + "\nSELECT fetch_id, url, fetched_at, text FROM usable"
+
+APPLY_FULL_DESCRIPTIONS_SQL = "WITH " + STORE_SQL + "," + pages_sql() + """
+SELECT w.id, b.text AS full_description FROM work w JOIN best b ON b.url = w.redirect_url
+"""
+
+ENRICH_RUN_STATS_SQL = "WITH " + STORE_SQL + "," + pages_sql() + """
+SELECT CAST(count(b.url) AS BIGINT) AS enriched, CAST(count(*) - count(b.url) AS BIGINT) AS skipped
+FROM work w LEFT JOIN best b ON b.url = w.redirect_url
+"""
+
+ENRICH_FROM_CRAWL_SQL = "WITH " + STORE_SQL + "," + pages_sql() + enriched_sql() + "\nSELECT * FROM enriched"
+
+STREAM_CRAWL_ENRICHMENT_SQL = "WITH " + STORE_SQL + "," + pages_sql() + enriched_sql() + "\nSELECT id, full_description FROM enriched"

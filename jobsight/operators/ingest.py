@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobsight.operators.joins import broadcast_if_small
 from jobsight.schemas import POSTING_COLUMNS
 from jobsight.sources.responses import result_counts, sightings
+from jobsight.sources.tables import STORE_SQL
 
 # Fields a new posting copies from its first sighting.
 SIGHTING_FIELDS = [
@@ -156,3 +157,119 @@ def flatten_search_results(responses: DataFrame) -> DataFrame:
     from jobsight.sources.responses import SIGHTING_COLUMNS
 
     return sightings(responses, keep=()).select(*SIGHTING_COLUMNS).dropDuplicates(["seq"])
+
+
+# --- reference SQL (DuckDB), used by the tests to check the operators above ---
+
+# A response is used when it loaded and its body is a JSON object; each
+# response_seq counts once (its earliest landing).
+USED_RESPONSES_SQL = """
+used AS (
+    SELECT response_seq, landed_at, pulled_date, search_query, body FROM search_responses
+    WHERE status >= 200 AND status < 400 AND body IS NOT NULL
+      AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+    QUALIFY row_number() OVER (PARTITION BY response_seq ORDER BY landed_at) = 1
+)"""
+
+SIGHTINGS_SQL = USED_RESPONSES_SQL + """,
+positions AS (
+    SELECT response_seq, landed_at, pulled_date, search_query, body,
+           unnest(range(CAST(coalesce(json_array_length(body, '$.results'), 0) AS BIGINT))) AS position
+    FROM used
+),
+sightings AS (
+    SELECT response_seq * 1000 + position AS seq, response_seq, CAST(position AS INTEGER) AS position, landed_at,
+           coalesce(json_extract_string(r, '$.id'), 'None') AS source_id,
+           json_extract_string(r, '$.title') AS title,
+           json_extract_string(r, '$.company.display_name') AS company,
+           json_extract_string(r, '$.location.display_name') AS location,
+           json_extract_string(r, '$.description') AS description,
+           json_extract_string(r, '$.redirect_url') AS redirect_url,
+           TRY_CAST(json_extract(r, '$.salary_min') AS DOUBLE) AS salary_min,
+           TRY_CAST(json_extract(r, '$.salary_max') AS DOUBLE) AS salary_max,
+           json_extract_string(r, '$.category.label') AS category,
+           json_extract_string(r, '$.created') AS posted_date,
+           pulled_date, search_query
+    FROM (SELECT *, json_extract(body, '$.results[' || position || ']') AS r FROM positions)
+)"""
+
+BATCH_ORDER_SQL = "seq"
+STREAM_ORDER_SQL = "landed_at, response_seq, position"
+
+
+def ingested_sql(order: str = BATCH_ORDER_SQL) -> str:
+    """CTEs firsts, first_urls, fresh (new postings) and ingested (the store after ingest)."""
+    return f""",
+firsts AS (
+    SELECT * FROM sightings QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY {order}) = 1
+),
+first_urls AS (
+    SELECT source_id, redirect_url AS first_url FROM sightings WHERE redirect_url IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY {order}) = 1
+),
+fresh AS (
+    SELECT f.seq AS id, f.source_id, f.title, f.company, f.location, f.description,
+           CAST(NULL AS VARCHAR) AS full_description, u.first_url AS redirect_url,
+           f.salary_min, f.salary_max, f.category, f.posted_date, f.pulled_date, f.search_query
+    FROM firsts f LEFT JOIN first_urls u ON u.source_id = f.source_id
+    WHERE NOT EXISTS (SELECT 1 FROM store s WHERE s.source_id = f.source_id)
+),
+ingested AS (
+    SELECT s.id, s.source_id, s.title, s.company, s.location, s.description, s.full_description,
+           coalesce(s.redirect_url, u.first_url) AS redirect_url,
+           s.salary_min, s.salary_max, s.category, s.posted_date, s.pulled_date, s.search_query
+    FROM store s LEFT JOIN first_urls u ON u.source_id = s.source_id
+    UNION ALL
+    SELECT * FROM fresh
+)"""
+
+
+FLATTEN_SEARCH_RESULTS_SQL = "WITH " + SIGHTINGS_SQL + """
+SELECT seq, response_seq, position, source_id, title, company, location, description, redirect_url,
+       salary_min, salary_max, category, posted_date, pulled_date, search_query
+FROM sightings
+"""
+
+QUARANTINED_RESPONSES_SQL = """
+WITH r AS (
+    SELECT response_seq, landed_at, status,
+           CASE WHEN status < 200 OR status >= 400 THEN 'failed_status'
+                WHEN body IS NULL THEN 'no_body'
+                WHEN NOT CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END THEN 'undecodable'
+           END AS reason
+    FROM search_responses
+)
+SELECT response_seq, min(landed_at) AS landed_at, arg_min(status, landed_at) AS status,
+       arg_min(reason, landed_at) AS reason
+FROM r GROUP BY response_seq
+HAVING count(*) FILTER (WHERE reason IS NULL) = 0
+"""
+
+NEW_POSTINGS_SQL = "WITH " + STORE_SQL + "," + SIGHTINGS_SQL + ingested_sql() + "\nSELECT * FROM fresh"
+
+BACKFILL_REDIRECT_URLS_SQL = "WITH " + STORE_SQL + "," + SIGHTINGS_SQL + ingested_sql() + """
+SELECT s.id, s.source_id, u.first_url AS redirect_url
+FROM store s JOIN first_urls u ON u.source_id = s.source_id
+WHERE s.redirect_url IS NULL
+"""
+
+INGEST_LANDED_RESPONSES_SQL = "WITH " + STORE_SQL + "," + SIGHTINGS_SQL + ingested_sql() + "\nSELECT * FROM ingested"
+
+INGEST_RUN_STATS_SQL = "WITH " + STORE_SQL + "," + SIGHTINGS_SQL + ingested_sql() + """,
+per_query AS (
+    SELECT search_query, CAST(sum(coalesce(json_array_length(body, '$.results'), 0)) AS BIGINT) AS fetched
+    FROM used GROUP BY search_query
+),
+created AS (SELECT search_query, count(*) AS new FROM fresh GROUP BY search_query)
+SELECT p.search_query, p.fetched, CAST(coalesce(c.new, 0) AS BIGINT) AS new
+FROM per_query p LEFT JOIN created c ON c.search_query = p.search_query
+UNION ALL
+SELECT NULL, CAST(coalesce(sum(fetched), 0) AS BIGINT), (SELECT CAST(count(*) AS BIGINT) FROM fresh) FROM per_query
+"""
+
+SIGHTINGS_PER_POSTING_SQL = "WITH " + STORE_SQL + "," + SIGHTINGS_SQL + """
+SELECT source_id, CAST(count(*) AS BIGINT) AS sightings, CAST(count(DISTINCT search_query) AS BIGINT) AS roles,
+       min(seq) AS first_seq, arg_min(search_query, seq) AS first_role,
+       source_id IN (SELECT source_id FROM store WHERE source_id IS NOT NULL) AS in_store
+FROM sightings GROUP BY source_id
+"""

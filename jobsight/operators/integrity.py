@@ -53,3 +53,33 @@ def store_integrity_violations(postings: DataFrame, skills: DataFrame) -> DataFr
         .select(F.lit("orphan_skill").alias("check"), F.col("posting_id").cast("string").alias("value"), "n")
     )
     return dup_ids.unionByName(dup_sources).unionByName(orphans)
+
+
+# --- reference SQL (DuckDB), used by the tests to check the operators above ---
+
+_POSTING_IDS_SQL = "(SELECT id FROM stored_postings UNION ALL SELECT id FROM legacy_postings)"
+
+ORPHAN_SKILLS_SQL = f"""
+SELECT id, posting_id, skill FROM stored_skills
+WHERE posting_id IS NOT NULL AND posting_id NOT IN {_POSTING_IDS_SQL}
+"""
+
+DUPLICATE_SKILL_ROWS_SQL = """
+SELECT posting_id, skill, count(*) AS rows FROM stored_skills
+WHERE posting_id IS NOT NULL GROUP BY posting_id, skill HAVING count(*) > 1
+"""
+
+STORE_INTEGRITY_VIOLATIONS_SQL = f"""
+WITH postings AS (
+    SELECT id, source_id FROM stored_postings UNION ALL SELECT id, source_id FROM legacy_postings
+)
+SELECT 'duplicate_id' AS "check", CAST(id AS VARCHAR) AS value, count(*) AS n
+FROM postings WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_source_id', source_id, count(*)
+FROM postings WHERE source_id IS NOT NULL GROUP BY source_id HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_skill', CAST(posting_id AS VARCHAR), count(*)
+FROM stored_skills WHERE posting_id IS NOT NULL AND posting_id NOT IN (SELECT id FROM postings)
+GROUP BY posting_id
+"""

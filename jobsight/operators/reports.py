@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobsight.functions.dates import display_date, iso_date_prefix
 from jobsight.functions.labels import role_label
 from jobsight.operators.options import ALL_ROLES, distinct_count, option_names, role_options, with_role_option
+from jobsight.sources.tables import OPTIONS_SQL, SKILL_POSTINGS_SQL, STORE_SQL
 
 NO_SKILL = "—"  # em dash shown when an option has no skill rows
 TOP_SKILLS_OVERALL = 20
@@ -345,3 +346,239 @@ def approx_role_skill_postings(skills: DataFrame, store: DataFrame, rsd: float =
         F.approx_count_distinct("posting_id", rsd).cast("double").alias("postings")
     )
 
+
+
+# --- reference SQL (DuckDB), used by the tests to check the reports above ---
+
+_STORE = "WITH " + STORE_SQL
+_JOINED = _STORE + "," + SKILL_POSTINGS_SQL
+# Rows of `source` expanded to their role options.
+_OPTIONED = """
+{name} AS (
+    SELECT 'All roles' AS role_option, * FROM {source}
+    UNION ALL
+    SELECT search_query AS role_option, * FROM {source} WHERE search_query IS NOT NULL
+)"""
+
+COUNT_POSTINGS_SQL = _STORE + "\nSELECT CAST(count(*) AS BIGINT) AS postings FROM store"
+
+SKILLS_WITH_POSTINGS_SQL = _JOINED + "\nSELECT * FROM joined"
+
+ROLE_SKILL_COUNTS_SQL = _JOINED + """
+SELECT search_query, skill, count(*) AS postings FROM joined GROUP BY search_query, skill
+"""
+
+CATEGORY_SKILL_COUNTS_SQL = "SELECT category, skill, count(*) AS postings FROM stored_skills GROUP BY category, skill"
+
+TOP_SKILLS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, skill) AS INTEGER) AS rank,
+       skill, min(category) AS category, count(*) AS postings
+FROM stored_skills GROUP BY skill
+QUALIFY rank <= 20
+"""
+
+TOP_SKILLS_PER_ROLE_SQL = _JOINED + """
+SELECT search_query, CAST(row_number() OVER (PARTITION BY search_query ORDER BY count(*) DESC, skill) AS INTEGER) AS rank,
+       skill, count(*) AS postings
+FROM joined WHERE search_query IS NOT NULL GROUP BY search_query, skill
+QUALIFY rank <= 5
+"""
+
+TOP_SKILLS_PER_CATEGORY_SQL = """
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, skill) AS INTEGER) AS rank,
+       skill, count(*) AS postings
+FROM stored_skills GROUP BY category, skill
+QUALIFY rank <= 3
+"""
+
+SKILLS_CONSOLE_REPORT_SQL = _JOINED + """,
+overall AS (
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, skill) AS INTEGER) AS rank,
+           skill, min(category) AS category, count(*) AS postings
+    FROM stored_skills GROUP BY skill QUALIFY rank <= 20
+),
+by_role AS (
+    SELECT search_query, CAST(row_number() OVER (PARTITION BY search_query ORDER BY count(*) DESC, skill) AS INTEGER) AS rank,
+           skill, count(*) AS postings
+    FROM joined WHERE search_query IS NOT NULL GROUP BY search_query, skill QUALIFY rank <= 5
+),
+by_category AS (
+    SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, skill) AS INTEGER) AS rank,
+           skill, count(*) AS postings
+    FROM stored_skills GROUP BY category, skill QUALIFY rank <= 3
+)
+SELECT 'overall' AS section, CAST(NULL AS VARCHAR) AS grp, rank, skill, category, postings FROM overall
+UNION ALL SELECT 'role', search_query, rank, skill, CAST(NULL AS VARCHAR), postings FROM by_role
+UNION ALL SELECT 'category', category, rank, skill, category, postings FROM by_category
+"""
+
+ROLE_OPTIONS_SQL = _STORE + """
+SELECT 0 AS position, 'All roles' AS role
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY role) AS INTEGER), role
+FROM (SELECT DISTINCT search_query AS role FROM store WHERE search_query IS NOT NULL)
+"""
+
+DATASET_SUMMARY_SQL = _STORE + """
+SELECT CAST(count(*) AS BIGINT) AS postings, CAST(count(DISTINCT search_query) AS BIGINT) AS roles,
+       max(pulled_date) AS last_pull, strftime(max(pulled_date), '%b %d, %Y') AS last_pull_text
+FROM store
+"""
+
+# Title case: capitalise the first letter of each run of letters.
+_LABEL_SQL = (
+    "array_to_string(list_transform(regexp_extract_all(lower(regexp_replace(regexp_replace({role}, "
+    "'(?i)entry level|junior', '', 'g'), '^[\\t-\\r\\x1c-\\x20\\x85\\p{{Z}}]+|[\\t-\\r\\x1c-\\x20\\x85\\p{{Z}}]+$', '', 'g')), "
+    "'(\\pL+|\\PL+)'), lambda p: upper(p[1]) || p[2:]), '')"
+)
+
+ROLE_LABELS_SQL = _STORE + f"""
+SELECT role, {_LABEL_SQL.format(role='role')} AS label
+FROM (SELECT DISTINCT search_query AS role FROM store WHERE search_query IS NOT NULL)
+"""
+
+_OPTION_SKILLS = _JOINED + "," + OPTIONS_SQL + "," + _OPTIONED.format(name="opt_joined", source="joined") + """,
+skill_counts AS (
+    SELECT role_option, skill, count(DISTINCT posting_id) AS postings FROM opt_joined GROUP BY role_option, skill
+),
+best AS (
+    SELECT role_option, skill, postings FROM skill_counts
+    QUALIFY row_number() OVER (PARTITION BY role_option ORDER BY postings DESC, skill) = 1
+)"""
+
+TOP_SKILL_SQL = _OPTION_SKILLS + """
+SELECT o.role_option, coalesce(b.skill, '—') AS skill, b.postings
+FROM options o LEFT JOIN best b ON b.role_option = o.role_option
+"""
+
+KPI_SUMMARY_SQL = _OPTION_SKILLS + "," + _OPTIONED.format(name="opt_store", source="store") + """,
+posts AS (
+    SELECT role_option, count(*) AS total_postings, count(DISTINCT company) AS unique_companies
+    FROM opt_store GROUP BY role_option
+),
+tracked AS (SELECT role_option, count(*) AS skills_tracked FROM skill_counts GROUP BY role_option)
+SELECT o.role_option,
+       CAST(coalesce(p.total_postings, 0) AS BIGINT) AS total_postings,
+       CAST(coalesce(p.unique_companies, 0) AS BIGINT) AS unique_companies,
+       CAST(coalesce(t.skills_tracked, 0) AS BIGINT) AS skills_tracked,
+       coalesce(b.skill, '—') AS top_skill
+FROM options o
+LEFT JOIN posts p ON p.role_option = o.role_option
+LEFT JOIN tracked t ON t.role_option = o.role_option
+LEFT JOIN best b ON b.role_option = o.role_option
+"""
+
+TOP_SKILLS_FOR_ROLE_SQL = _JOINED + "," + _OPTIONED.format(name="opt_joined", source="joined") + """
+SELECT role_option,
+       CAST(row_number() OVER (PARTITION BY role_option ORDER BY count(DISTINCT posting_id) DESC, skill, category) AS INTEGER)
+           AS rank,
+       skill, category, count(DISTINCT posting_id) AS postings
+FROM opt_joined GROUP BY role_option, skill, category
+QUALIFY rank <= 20
+"""
+
+_TOP_NAMES = """,
+top_names AS (
+    SELECT CAST(row_number() OVER (ORDER BY count(DISTINCT posting_id) DESC, skill) AS INTEGER) AS rank,
+           skill, count(DISTINCT posting_id) AS postings
+    FROM joined GROUP BY skill QUALIFY rank <= 25
+)"""
+
+TOP_SKILL_NAMES_SQL = _JOINED + _TOP_NAMES + "\nSELECT rank, skill, postings FROM top_names"
+
+ROLE_SKILL_HEATMAP_SQL = _JOINED + _TOP_NAMES + f""",
+roles AS (
+    SELECT DISTINCT j.search_query AS role FROM joined j JOIN top_names t ON t.skill = j.skill
+    WHERE j.search_query IS NOT NULL
+),
+cells AS (
+    SELECT j.search_query AS role, j.skill, count(DISTINCT j.posting_id) AS postings
+    FROM joined j JOIN top_names t ON t.skill = j.skill
+    WHERE j.search_query IS NOT NULL GROUP BY j.search_query, j.skill
+)
+SELECT r.role, {_LABEL_SQL.format(role='r.role')} AS label, t.skill, CAST(coalesce(c.postings, 0) AS BIGINT) AS postings
+FROM roles r CROSS JOIN top_names t
+LEFT JOIN cells c ON c.role = r.role AND c.skill = t.skill
+"""
+
+CATEGORY_BREAKDOWN_SQL = _JOINED + "," + _OPTIONED.format(name="opt_joined", source="joined") + """,
+counts AS (
+    SELECT role_option, category, count(DISTINCT posting_id) AS postings FROM opt_joined GROUP BY role_option, category
+)
+SELECT role_option, category, postings, postings / sum(postings) OVER (PARTITION BY role_option) AS share
+FROM counts
+"""
+
+TOP_COMPANIES_SQL = _STORE + "," + _OPTIONED.format(name="opt_store", source="store") + """
+SELECT role_option,
+       CAST(row_number() OVER (PARTITION BY role_option ORDER BY count(*) DESC, company) AS INTEGER) AS rank,
+       company, count(*) AS postings
+FROM opt_store WHERE company IS NOT NULL GROUP BY role_option, company
+QUALIFY rank <= 10
+"""
+
+_PER_PULL = _STORE + "," + _OPTIONED.format(name="opt_store", source="store") + """,
+per_pull AS (
+    SELECT role_option, pulled_date, search_query, count(*) AS postings FROM opt_store
+    WHERE pulled_date IS NOT NULL AND search_query IS NOT NULL
+    GROUP BY role_option, pulled_date, search_query
+)"""
+
+POSTINGS_PER_PULL_SQL = _PER_PULL + "\nSELECT * FROM per_pull"
+
+CUMULATIVE_POSTINGS_SQL = _PER_PULL + """
+SELECT role_option, pulled_date, search_query,
+       CAST(sum(postings) OVER (PARTITION BY role_option, search_query ORDER BY pulled_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS postings
+FROM per_pull
+"""
+
+TREND_AVAILABLE_SQL = _PER_PULL + "," + OPTIONS_SQL + """
+SELECT o.role_option, coalesce((SELECT count(DISTINCT pulled_date) FROM per_pull p WHERE p.role_option = o.role_option), 0) > 1
+    AS available
+FROM options o
+"""
+
+_WEEKLY = _JOINED + """,
+weeks AS (SELECT DISTINCT pulled_date FROM joined WHERE pulled_date IS NOT NULL),
+skills AS (SELECT DISTINCT skill FROM joined),
+cells AS (
+    SELECT pulled_date, skill, count(DISTINCT posting_id) AS postings FROM joined
+    WHERE pulled_date IS NOT NULL GROUP BY pulled_date, skill
+),
+weekly AS (
+    SELECT w.pulled_date, s.skill, CAST(coalesce(c.postings, 0) AS BIGINT) AS postings
+    FROM weeks w CROSS JOIN skills s LEFT JOIN cells c ON c.pulled_date = w.pulled_date AND c.skill = s.skill
+)"""
+
+WEEKLY_SKILL_DEMAND_SQL = _WEEKLY + "\nSELECT * FROM weekly"
+
+RISING_SKILLS_SQL = _WEEKLY + """
+SELECT pulled_date, skill, postings, previous, postings - previous AS change
+FROM (SELECT *, lag(postings) OVER (PARTITION BY skill ORDER BY pulled_date) AS previous FROM weekly)
+WHERE previous IS NOT NULL
+"""
+
+LOCATION_CONCENTRATION_SQL = _STORE + """
+SELECT location, count(*) AS postings, count(*) / sum(count(*)) OVER () AS share
+FROM store WHERE location IS NOT NULL GROUP BY location
+"""
+
+TIME_ON_MARKET_SQL = _STORE + """
+SELECT id, search_query, CAST(pulled_date - posted_day AS INTEGER) AS days
+FROM (
+    SELECT id, search_query, pulled_date,
+           CASE WHEN regexp_full_match(substring(posted_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(substring(posted_date, 1, 10), '%Y-%m-%d') AS DATE) END AS posted_day
+    FROM store
+)
+WHERE posted_day IS NOT NULL AND pulled_date IS NOT NULL
+"""
+
+POSTING_SKILL_LISTS_SQL = _STORE + """
+SELECT s.id, s.search_query, coalesce(l.skills, []) AS skills
+FROM store s LEFT JOIN (
+    SELECT posting_id, list_sort(list_distinct(list(skill))) AS skills FROM stored_skills
+    WHERE posting_id IS NOT NULL GROUP BY posting_id
+) l ON l.posting_id = s.id
+"""

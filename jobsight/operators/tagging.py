@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.functions.skills import folded, matched_skill_entries, matched_skills
+from jobsight.functions.skills import folded, matched_skill_entries, matched_skills, skill_categories_sql, skill_list_sql
 from jobsight.operators.parallelism import spread_for_cpu
+from jobsight.sources.tables import STORE_SQL
 from jobsight.vocabulary import SKILLS
 
 
@@ -84,3 +85,53 @@ def extract_run_stats(store: DataFrame, skills: DataFrame, vocabulary=SKILLS) ->
 def retag_all(store: DataFrame, run_date: dt.date, vocabulary=SKILLS) -> DataFrame:
     """Skill rows for every posting with best text, ignoring existing rows."""
     return skill_rows_from(tag_texts(best_descriptions(store), vocabulary), run_date)
+
+
+# --- reference SQL (DuckDB), used by the tests to check the operators above ---
+
+
+def texts_sql(source: str = "store") -> str:
+    """CTEs texts (best text of `source`) and todo (those without a skill row)."""
+    return f"""
+texts AS (
+    SELECT id, coalesce(full_description, description) AS text FROM {source}
+    WHERE coalesce(full_description, description) IS NOT NULL
+),
+todo AS (
+    SELECT * FROM texts t
+    WHERE NOT EXISTS (SELECT 1 FROM stored_skills k WHERE k.posting_id = t.id)
+)"""
+
+
+def skill_rows_sql(source: str, run_date_sql: str) -> str:
+    """Tail of a query: skill rows of the texts in CTE `source`, dated `run_date_sql`."""
+    return f""",
+{skill_categories_sql()},
+tagged AS (SELECT id, {skill_list_sql('text')} AS skills FROM {source})
+SELECT t.id AS posting_id, v.skill, v.category, {run_date_sql} AS extracted_date
+FROM (SELECT id, unnest(skills) AS skill FROM tagged) t JOIN vocab v ON v.skill = t.skill
+"""
+
+
+BEST_DESCRIPTIONS_SQL = "WITH " + STORE_SQL + "," + texts_sql() + "\nSELECT id, text FROM texts"
+
+UNPROCESSED_POSTINGS_SQL = "WITH " + STORE_SQL + "," + texts_sql() + "\nSELECT id, text FROM todo"
+
+EXTRACT_SKILLS_SQL = "WITH " + STORE_SQL + "," + texts_sql() + f"\nSELECT id, {skill_list_sql('text')} AS skills FROM texts"
+
+EXTRACT_RUN_STATS_SQL = "WITH " + STORE_SQL + "," + texts_sql() + f""",
+tagged AS (SELECT id, {skill_list_sql('text')} AS skills FROM todo)
+SELECT CAST(count(*) AS BIGINT) AS scanned,
+       CAST(coalesce(sum(len(skills)), 0) AS BIGINT) AS skill_rows,
+       CAST(count(*) FILTER (WHERE len(skills) > 0) AS BIGINT) AS tagged
+FROM tagged
+"""
+
+# The run date of these jobs is the newest pull date in the store.
+TAG_UNTAGGED_POSTINGS_SQL = "WITH " + STORE_SQL + "," + texts_sql() + skill_rows_sql(
+    "todo", "(SELECT max(pulled_date) FROM store)"
+)
+
+RETAG_ALL_POSTINGS_SQL = "WITH " + STORE_SQL + "," + texts_sql() + skill_rows_sql(
+    "texts", "(SELECT max(pulled_date) FROM store)"
+)

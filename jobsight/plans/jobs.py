@@ -20,6 +20,11 @@ from jobsight.operators.ingest import BATCH_ORDER, apply_ingest, first_sightings
 from jobsight.operators.tagging import retag_all, skill_rows_from, tag_texts, unprocessed_postings
 from jobsight.sources.responses import quarantined, result_counts, sightings
 from jobsight.sources.store import PostingStore, StoreState
+from jobsight.sources.tables import STORE_SQL
+from jobsight.functions.skills import skill_list_sql
+from jobsight.operators.enrich import enriched_sql, pages_sql
+from jobsight.operators.ingest import SIGHTINGS_SQL, ingested_sql
+from jobsight.operators.tagging import texts_sql
 from jobsight.vocabulary import SKILLS
 
 
@@ -159,3 +164,33 @@ def replay_weekly_history(
         rows.append({"pull_week": week, **counters})
         previous_cut = cut
     return counters_frame(spark, rows, WEEKLY_COUNTERS, extra=[("pull_week", "date")])
+
+
+# --- reference SQL (DuckDB) for the weekly refresh's counters ---
+
+# The run date is the newest pull date among the landed responses.
+WEEKLY_REFRESH_SQL = (
+    "WITH "
+    + STORE_SQL
+    + ","
+    + SIGHTINGS_SQL
+    + ingested_sql()
+    + ","
+    + pages_sql("ingested")
+    + enriched_sql("ingested")
+    + ","
+    + texts_sql("enriched")
+    + f""",
+tagged AS (SELECT id, {skill_list_sql('text')} AS skills FROM todo),
+matched AS (SELECT count(b.url) AS enriched, count(*) - count(b.url) AS skipped
+            FROM work w LEFT JOIN best b ON b.url = w.redirect_url)
+SELECT
+    (SELECT CAST(coalesce(sum(coalesce(json_array_length(body, '$.results'), 0)), 0) AS BIGINT) FROM used) AS fetched,
+    (SELECT CAST(count(*) AS BIGINT) FROM fresh) AS new_postings,
+    (SELECT CAST(enriched AS BIGINT) FROM matched) AS enriched,
+    (SELECT CAST(skipped AS BIGINT) FROM matched) AS skipped,
+    (SELECT CAST(count(*) AS BIGINT) FROM tagged) AS scanned,
+    (SELECT CAST(coalesce(sum(len(skills)), 0) AS BIGINT) FROM tagged) AS skill_rows,
+    (SELECT CAST(count(*) FILTER (WHERE len(skills) > 0) AS BIGINT) FROM tagged) AS tagged
+"""
+)

@@ -52,13 +52,19 @@ def used_responses(responses: DataFrame) -> DataFrame:
 def quarantined(responses: DataFrame) -> DataFrame:
     """Responses that yield nothing, one row per response_seq with the reason.
 
-    Copies of a response_seq collapse to one row with the earliest landing.
+    Copies of a response_seq collapse to one row with the earliest landing; a
+    response_seq with any usable copy is used and never listed.  Only narrow
+    columns are shuffled, the payloads never.
     """
-    decoded = decode_responses(responses).where(F.col("reason").isNotNull())
-    return decoded.groupBy("response_seq").agg(
+    decoded = decode_responses(responses).select("response_seq", "landed_at", "status", "reason")
+    per_seq = decoded.groupBy("response_seq").agg(
         F.min("landed_at").alias("landed_at"),
         F.min_by(F.struct("status", "reason"), F.col("landed_at")).alias("first"),
-    ).select("response_seq", "landed_at", F.col("first.status").alias("status"), F.col("first.reason").alias("reason"))
+        F.max(F.col("reason").isNull().cast("int")).alias("any_used"),
+    )
+    return per_seq.where(F.col("any_used") == 0).select(
+        "response_seq", "landed_at", F.col("first.status").alias("status"), F.col("first.reason").alias("reason")
+    )
 
 
 SIGHTING_COLUMNS = [

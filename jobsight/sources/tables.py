@@ -89,3 +89,46 @@ def load_store(spark: SparkSession, root: str) -> DataFrame:
 def all_posting_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every posting id of either layout (one column, may repeat)."""
     return read_stored_postings(spark, root).select("id").unionByName(read_legacy_postings(spark, root).select("id"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# combined store as a CTE named `store`, for checking the queries above.
+STORE_SQL = """
+store AS (
+    SELECT id, source_id, title, company, location, description, full_description, redirect_url,
+           salary_min, salary_max, category, posted_date, pulled_date, search_query
+    FROM stored_postings
+    UNION ALL
+    SELECT id, source_id, title, company, location, description,
+           CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR),
+           salary_min, salary_max, category, posted_date,
+           CASE WHEN regexp_full_match(pulled_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(pulled_date, '%Y-%m-%d') AS DATE) END,
+           search_query
+    FROM legacy_postings l
+    WHERE NOT EXISTS (SELECT 1 FROM stored_postings s WHERE s.id = l.id)
+)"""
+
+# Skill rows joined to store postings (needs `store`).
+SKILL_POSTINGS_SQL = """
+joined AS (
+    SELECT k.id, k.posting_id, k.skill, k.category, p.search_query, p.pulled_date
+    FROM stored_skills k JOIN store p ON k.posting_id = p.id
+)"""
+
+# Role options: 'All roles' over every posting, each role over its own.
+OPTIONS_SQL = """
+options AS (
+    SELECT 'All roles' AS role_option
+    UNION ALL
+    SELECT DISTINCT search_query FROM store WHERE search_query IS NOT NULL
+)"""
+
+PARSE_PULLED_DATES_SQL = """
+SELECT id, pulled_date AS pulled_text,
+       CASE WHEN regexp_full_match(pulled_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(pulled_date, '%Y-%m-%d') AS DATE) END AS pulled_date
+FROM legacy_postings
+"""
+
+MIGRATE_LEGACY_POSTINGS_SQL = "WITH " + STORE_SQL + "\nSELECT * FROM store"

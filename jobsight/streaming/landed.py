@@ -30,6 +30,9 @@ from jobsight.operators.tagging import skill_rows_from, tag_texts, unprocessed_p
 from jobsight.schemas import CRAWL_SCHEMA, LANDED_RESPONSE_SCHEMA, POSTING_COLUMNS
 from jobsight.sources.responses import quarantined, sightings
 from jobsight.sources.store import PostingStore
+from jobsight.sources.tables import STORE_SQL
+from jobsight.operators.enrich import enriched_sql, pages_sql
+from jobsight.operators.ingest import SIGHTINGS_SQL, STREAM_ORDER_SQL, ingested_sql
 
 
 def read_landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -115,3 +118,20 @@ def run_stream(source: DataFrame, process, checkpoint: str, available_now: bool
 
 def stream_postings_result(spark: SparkSession, store: PostingStore, columns=POSTING_COLUMNS) -> DataFrame:
     return store.current_postings(spark).select(*columns)
+
+
+# --- reference SQL (DuckDB) for the final state of the streaming jobs ---
+
+STREAM_INGEST_POSTINGS_SQL = "WITH " + STORE_SQL + "," + SIGHTINGS_SQL + ingested_sql(STREAM_ORDER_SQL) + "\nSELECT * FROM ingested"
+
+STREAM_LANDED_RESPONSES_SQL = (
+    "WITH "
+    + STORE_SQL
+    + ","
+    + SIGHTINGS_SQL
+    + ingested_sql(STREAM_ORDER_SQL)
+    + ","
+    + pages_sql("ingested")
+    + enriched_sql("ingested")
+    + "\nSELECT id, source_id, search_query, redirect_url, full_description FROM enriched"
+)
