@@ -35,8 +35,11 @@ from jobsight.operators.enrich import enriched_sql, pages_sql
 from jobsight.operators.ingest import SIGHTINGS_SQL, STREAM_ORDER_SQL, ingested_sql
 
 
-def read_landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LANDED_RESPONSE_SCHEMA)
+def read_landed_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None, recursive: bool = False
+) -> DataFrame:
+    """Landed responses as a stream; `recursive` reads files in subfolders (one per drop)."""
+    reader = spark.readStream.schema(LANDED_RESPONSE_SCHEMA).option("recursiveFileLookup", str(recursive).lower())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
@@ -44,8 +47,11 @@ def read_landed_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def read_crawl_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CRAWL_SCHEMA)
+def read_crawl_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None, recursive: bool = False
+) -> DataFrame:
+    """Crawl fetches as a stream; `recursive` reads files in subfolders."""
+    reader = spark.readStream.schema(CRAWL_SCHEMA).option("recursiveFileLookup", str(recursive).lower())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
@@ -59,7 +65,12 @@ def landed_batch_writer(
     crawl: DataFrame | None = None,
     run_date: dt.date | None = None,
 ):
-    """foreachBatch function: ingest (then enrich and tag when asked) and commit."""
+    """foreachBatch function: ingest (then enrich and tag when asked) and commit.
+
+    `stream_name` identifies one streaming query, i.e. one checkpoint: batch
+    ids restart at 0 with a new checkpoint, so a new checkpoint needs a new
+    name.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
