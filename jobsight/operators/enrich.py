@@ -54,7 +54,8 @@ def usable_pages(crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> Da
 
 def earliest_usable_page(crawl: DataFrame, urls: DataFrame | None = None, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
     """(url, text): the earliest usable fetch per URL, optionally only for `urls`."""
-    candidates = crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull())
+    # Spread the crawl itself: the worklist side must not count toward the decision.
+    candidates = spread_for_cpu(crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull()))
     if urls is not None:
         candidates = candidates.join(urls.select(F.col("redirect_url").alias("url")).distinct(), on="url", how="left_semi")
     usable = usable_pages(candidates, min_length)

@@ -88,36 +88,37 @@ def backfill_redirect_urls(responses: DataFrame, store: DataFrame) -> DataFrame:
     return backfills_from(first_sightings(sightings(responses)), store)
 
 
-def apply_ingest(store: DataFrame, firsts: DataFrame) -> DataFrame:
+def apply_ingest(store: DataFrame, firsts: DataFrame, fills: DataFrame | None = None) -> DataFrame:
     """The store after ingest: backfilled stored rows plus new postings.
 
     Only narrow (id, source_id) columns meet the run's sightings; the wide
     stored rows pick up their backfill through a broadcast join when the
     run's backfills are few, so the store itself is read once and written
-    once without a shuffle.
+    once without a shuffle.  `fills` may be passed in already computed
+    (id, filled_url), e.g. persisted by the caller.
     """
-    fills = broadcast_if_small(
-        backfills_from(firsts, store).select("id", F.col("redirect_url").alias("filled_url")).dropDuplicates(["id"])
-    )
-    kept = store.join(fills, on="id", how="left").select(
+    if fills is None:
+        fills = url_fills(firsts, store)
+    kept = store.join(broadcast_if_small(fills), on="id", how="left").select(
         *[F.coalesce(F.col("redirect_url"), F.col("filled_url")).alias(c) if c == "redirect_url" else F.col(c) for c in POSTING_COLUMNS]
     )
     return kept.unionByName(new_postings_from(firsts, store))
 
 
-def ingest_run_stats_from(responses: DataFrame, fresh: DataFrame) -> DataFrame:
+def url_fills(firsts: DataFrame, store: DataFrame) -> DataFrame:
+    """(id, filled_url): one backfilled URL per stored posting id."""
+    return backfills_from(firsts, store).select("id", F.col("redirect_url").alias("filled_url")).dropDuplicates(["id"])
+
+
+def ingest_run_stats_from(responses: DataFrame, fresh: DataFrame, decoded: bool = False) -> DataFrame:
     """fetched and new per search query plus a total row (search_query NULL)."""
-    fetched = result_counts(responses).groupBy("search_query").agg(F.sum("results").cast("long").alias("fetched"))
+    fetched = result_counts(responses, decoded).groupBy("search_query").agg(F.sum("results").alias("fetched"))
     created = fresh.groupBy("search_query").agg(F.count(F.lit(1)).alias("new"))
-    per_query = fetched.join(created, on="search_query", how="left").select(
-        "search_query", "fetched", F.coalesce(F.col("new"), F.lit(0)).cast("long").alias("new")
-    )
-    total = per_query.agg(
-        F.lit(None).cast("string").alias("search_query"),
+    per_query = fetched.join(created, on="search_query", how="left")
+    return per_query.rollup("search_query").agg(
         F.coalesce(F.sum("fetched"), F.lit(0)).cast("long").alias("fetched"),
         F.coalesce(F.sum("new"), F.lit(0)).cast("long").alias("new"),
     )
-    return per_query.unionByName(total)
 
 
 def ingest_run_stats(responses: DataFrame, store: DataFrame) -> DataFrame:

@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators.enrich import enrich_store, worklist
-from jobsight.operators.ingest import BATCH_ORDER, apply_ingest, first_sightings, ingest_run_stats_from, new_postings_from
+from jobsight.operators.ingest import (
+    BATCH_ORDER,
+    apply_ingest,
+    first_sightings,
+    ingest_run_stats_from,
+    new_postings_from,
+    url_fills,
+)
 from jobsight.operators.tagging import retag_all, skill_rows_from, tag_texts, unprocessed_postings
-from jobsight.sources.responses import quarantined, result_counts, sightings
+from jobsight.sources.responses import decode_responses, quarantined, sightings
 from jobsight.sources.store import PostingStore, StoreState
 from jobsight.sources.tables import STORE_SQL
 from jobsight.functions.skills import skill_list_sql
@@ -42,14 +49,20 @@ def ingest_job(spark: SparkSession, store: PostingStore, responses: DataFrame, s
     """
     state = state or store.state(spark)
     base = store.postings_at(spark, state)
-    firsts = first_sightings(sightings(responses), order).persist(StorageLevel.MEMORY_AND_DISK)
+    # Payloads are parsed once; sightings, counters and quarantine share them.
+    decoded = decode_responses(responses).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    decoded.count()  # fill the cache once, before concurrent stages need it
+    firsts = first_sightings(sightings(decoded, decoded=True), order).persist(StorageLevel.MEMORY_AND_DISK)
+    fills = url_fills(firsts, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fresh = new_postings_from(firsts, base)
-        per_query = [r.asDict() for r in ingest_run_stats_from(responses, fresh).collect()]
-        postings_folder = store.write_postings(apply_ingest(base, firsts))
+        per_query = [r.asDict() for r in ingest_run_stats_from(decoded, fresh, decoded=True).collect()]
+        postings_folder = store.write_postings(apply_ingest(base, firsts, fills))
+        quarantine_folder = store.write_quarantine(quarantined(decoded, decoded=True))
     finally:
+        fills.unpersist()
         firsts.unpersist()
-    quarantine_folder = store.write_quarantine(quarantined(responses))
+        decoded.unpersist()
     new_state = store.commit(
         spark, state, postings=postings_folder, quarantine=state.quarantine + (quarantine_folder,)
     )
@@ -66,9 +79,13 @@ def enrich_job(spark: SparkSession, store: PostingStore, crawl: DataFrame, state
     state = state or store.state(spark)
     base = store.postings_at(spark, state)
     folder = store.write_postings(enrich_store(base, crawl))
-    written = spark.read.parquet(folder)
-    before = worklist(base).count()
-    remaining = worklist(written).count()
+    written = spark.read.schema(base.schema).parquet(folder)
+    # Both worklist sizes in one job.
+    sizes = dict(
+        worklist(base).select(F.lit("before").alias("k")).unionByName(worklist(written).select(F.lit("after").alias("k")))
+        .groupBy("k").count().collect()
+    )
+    before, remaining = sizes.get("before", 0), sizes.get("after", 0)
     new_state = store.commit(spark, state, postings=folder)
     return JobOutcome(new_state, {"enriched": before - remaining, "skipped": remaining})
 
@@ -84,10 +101,19 @@ def tag_job(spark: SparkSession, store: PostingStore, run_date: dt.date, state:
     todo = unprocessed_postings(postings, skills)
     folder = store.write_skills(skill_rows_from(tag_texts(todo, vocabulary), run_date))
     written = spark.read.parquet(folder)
-    counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("posting_id").alias("postings")).first()
-    scanned = todo.count()
+    # Rows, tagged postings and scanned postings in one job.
+    counts = (
+        written.select(F.lit("row").alias("k"), "posting_id")
+        .unionByName(todo.select(F.lit("scan").alias("k"), F.col("id").alias("posting_id")))
+        .groupBy("k")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("posting_id").alias("d"))
+        .collect()
+    )
+    by_kind = {r["k"]: r for r in counts}
+    scanned = by_kind["scan"]["n"] if "scan" in by_kind else 0
+    rows, tagged = (by_kind["row"]["n"], by_kind["row"]["d"]) if "row" in by_kind else (0, 0)
     new_state = store.commit(spark, state, skills=state.skills + (folder,))
-    return JobOutcome(new_state, {"scanned": scanned, "skill_rows": counts["rows"], "tagged": counts["postings"]})
+    return JobOutcome(new_state, {"scanned": scanned, "skill_rows": rows, "tagged": tagged})
 
 
 def retag_job(spark: SparkSession, store: PostingStore, run_date: dt.date, state: StoreState | None = None, vocabulary=SKILLS) -> JobOutcome:

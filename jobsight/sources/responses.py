@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.operators.parallelism import spread_for_cpu
 from jobsight.schemas import SEARCH_PAYLOAD_SCHEMA
 
 MAX_RESULTS_PER_RESPONSE = 1000
@@ -31,8 +32,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
     JSON validity is checked on its own (`json_object_keys` is NULL for text
     that is not a JSON object), so a result field of an unexpected type only
-    nulls that field instead of discarding the response.
+    nulls that field instead of discarding the response.  Parsing is CPU work,
+    so a small landed table is spread over all cores first.
     """
+    responses = spread_for_cpu(responses)
     is_object = F.json_object_keys(F.col("body")).isNotNull()
     reason = (
         F.when(~status_ok(F.col("status")), F.lit(QUARANTINE_FAILED_STATUS))
@@ -45,19 +48,20 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def used_responses(responses: DataFrame) -> DataFrame:
-    return decode_responses(responses).where(F.col("reason").isNull())
+def used_responses(responses: DataFrame, decoded: bool = False) -> DataFrame:
+    """Used responses; pass `decoded=True` for a frame that went through decode_responses."""
+    return (responses if decoded else decode_responses(responses)).where(F.col("reason").isNull())
 
 
-def quarantined(responses: DataFrame) -> DataFrame:
+def quarantined(responses: DataFrame, decoded: bool = False) -> DataFrame:
     """Responses that yield nothing, one row per response_seq with the reason.
 
     Copies of a response_seq collapse to one row with the earliest landing; a
     response_seq with any usable copy is used and never listed.  Only narrow
     columns are shuffled, the payloads never.
     """
-    decoded = decode_responses(responses).select("response_seq", "landed_at", "status", "reason")
-    per_seq = decoded.groupBy("response_seq").agg(
+    rows = (responses if decoded else decode_responses(responses)).select("response_seq", "landed_at", "status", "reason")
+    per_seq = rows.groupBy("response_seq").agg(
         F.min("landed_at").alias("landed_at"),
         F.min_by(F.struct("status", "reason"), F.col("landed_at")).alias("first"),
         F.max(F.col("reason").isNull().cast("int")).alias("any_used"),
@@ -86,13 +90,13 @@ SIGHTING_COLUMNS = [
 ]
 
 
-def sightings(responses: DataFrame, keep=("landed_at",)) -> DataFrame:
+def sightings(responses: DataFrame, keep=("landed_at",), decoded: bool = False) -> DataFrame:
     """One row per result of a used response (copies of a response repeat).
 
     source_id is the result's id as text, with a missing or null id written
     'None', so all id-less results share one posting.
     """
-    used = used_responses(responses)
+    used = used_responses(responses, decoded)
     exploded = used.select(
         "response_seq",
         "pulled_date",
@@ -120,12 +124,12 @@ def sightings(responses: DataFrame, keep=("landed_at",)) -> DataFrame:
     )
 
 
-def result_counts(responses: DataFrame) -> DataFrame:
+def result_counts(responses: DataFrame, decoded: bool = False) -> DataFrame:
     """(response_seq, search_query, results) per used response, copies once.
 
     The dedup shuffles only these three narrow columns, never the payloads.
     """
-    used = used_responses(responses).select(
+    used = used_responses(responses, decoded).select(
         "response_seq",
         "search_query",
         F.when(F.col("payload.results").isNull(), F.lit(0)).otherwise(F.size(F.col("payload.results"))).alias("results"),
