@@ -21,12 +21,10 @@ from pyspark.sql import functions as F
 from jobsight.config import new_work_folder
 from jobsight.operators import enrich as enrich_ops
 from jobsight.operators import ingest as ingest_ops
-from jobsight.operators import integrity, reports, tagging
+from jobsight.operators import cleaning, integrity, reports, tagging
 from jobsight.plans import jobs
 from jobsight.plans.dashboard import dashboard_panels as _dashboard_panels
-from jobsight.schemas import POSTING_COLUMNS
 from jobsight.sources import tables
-from jobsight.sources.responses import quarantined
 from jobsight.sources.store import PostingStore
 from jobsight.streaming import landed as streams
 
@@ -403,6 +401,11 @@ def approx_role_skill_postings(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_role_skill_postings(_skills(spark, root), _store(spark, root))
 
 
+def normalize_titles_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned titles and locations of postings, senior and management titles left out."""
+    return cleaning.normalize_titles_locations(_store(spark, root))
+
+
 def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard panel for every role option, in one long table."""
     return _dashboard_panels(_skills(spark, root), _store(spark, root))

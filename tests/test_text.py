@@ -116,3 +116,19 @@ def test_role_labels(spark):
         "Junior Data Engineer": "Data Engineer",
         " ENTRY LEVEL x-ray tech ": "X-Ray Tech",
     }
+
+
+def test_title_and_location_cleaning(spark):
+    from jobsight.operators.cleaning import normalize_titles_locations
+    from jobsight.schemas import POSTING_SCHEMA
+    from tests.builders import posting
+
+    rows = [
+        posting(1, "a", title="Data  Analyst (Remote) [Req 12]", location=" springfield,  il "),
+        posting(2, "b", title="Senior Data Analyst", location="Austin, TX"),
+        posting(3, "c", title="Data Leader Program", location="Paris"),
+        posting(4, "d", title="Lead, Data", location=None),
+        posting(5, "e", title=None, location="Reno, nv"),
+    ]
+    out = {r.id: (r.title, r.location) for r in normalize_titles_locations(spark.createDataFrame(rows, POSTING_SCHEMA)).collect()}
+    assert out == {1: ("Data Analyst", "springfield, IL"), 3: ("Data Leader Program", "Paris"), 5: (None, "Reno, NV")}
