@@ -30,7 +30,9 @@ def role_options(store: DataFrame) -> DataFrame:
 
 
 def option_names(store: DataFrame) -> DataFrame:
-    return role_options(store).select(F.col("role").alias("role_option"))
+    """(role_option): 'All roles' and every distinct non-NULL role, unordered."""
+    roles = store.where(F.col("search_query").isNotNull()).select(F.col("search_query").alias("role_option")).distinct()
+    return store.sparkSession.createDataFrame([(ALL_ROLES,)], "role_option string").unionByName(roles)
 
 
 def distinct_count(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:

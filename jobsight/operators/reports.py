@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.dates import display_date, iso_date_prefix
 from jobsight.functions.labels import role_label
-from jobsight.operators.options import ALL_ROLES, distinct_count, option_names, role_options, with_role_option
+from jobsight.operators.options import ALL_ROLES, option_names, role_options, with_role_option
 from jobsight.sources.tables import OPTIONS_SQL, SKILL_POSTINGS_SQL, STORE_SQL
 
 NO_SKILL = "—"  # em dash shown when an option has no skill rows
@@ -139,9 +139,13 @@ def top_skill(skills: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def kpi_summary(skills: DataFrame, store: DataFrame) -> DataFrame:
+    # Postings per (option, company), then per option: the sum is the option's
+    # postings and the non-NULL groups are its distinct companies.
     optioned = with_role_option(store.select("search_query", "company"))
-    totals = optioned.groupBy("role_option").agg(F.count(F.lit(1)).alias("total_postings"))
-    companies = distinct_count(optioned, ["role_option"], "company", "unique_companies")
+    per_company = optioned.groupBy("role_option", "company").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_company.groupBy("role_option").agg(
+        F.sum("n").alias("total_postings"), F.count("company").alias("unique_companies")
+    )
     counts = option_skill_postings(skills, store)
     skill_side = counts.groupBy("role_option").agg(
         F.count(F.lit(1)).alias("skills_tracked"),
@@ -150,7 +154,6 @@ def kpi_summary(skills: DataFrame, store: DataFrame) -> DataFrame:
     return (
         option_names(store)
         .join(totals, "role_option", "left")
-        .join(companies, "role_option", "left")
         .join(skill_side, "role_option", "left")
         .select(
             "role_option",
@@ -301,8 +304,14 @@ def rising_skills(skills: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def location_concentration(store: DataFrame) -> DataFrame:
-    counts = store.where(F.col("location").isNotNull()).groupBy("location").agg(F.count(F.lit(1)).alias("postings"))
-    total = F.sum("postings").over(Window.partitionBy())
+    """Postings per location and their share of postings with a location.
+
+    The total is a scalar subquery, so the share needs no window over every
+    location (which would put them all in one task).
+    """
+    located = store.where(F.col("location").isNotNull())
+    counts = located.groupBy("location").agg(F.count(F.lit(1)).alias("postings"))
+    total = located.select(F.count(F.lit(1))).scalar()
     return counts.select("location", "postings", (F.col("postings") / total).alias("share"))
 
 
