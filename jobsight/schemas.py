@@ -41,6 +41,12 @@ LEGACY_POSTING_SCHEMA = T.StructType(
     ]
 )
 
+# Reading pre-migration files with the full current layout: the page columns
+# they lack come back NULL; the pull date is still text and is parsed after.
+LEGACY_READ_SCHEMA = T.StructType(
+    [T.StructField("pulled_date", T.StringType()) if f.name == "pulled_date" else f for f in POSTING_SCHEMA.fields]
+)
+
 # One row per (posting, skill) match.
 SKILL_SCHEMA = T.StructType(
     [

@@ -14,7 +14,7 @@ from jobsight.functions.dates import strict_iso_date
 from jobsight.schemas import (
     CRAWL_SCHEMA,
     LANDED_RESPONSE_SCHEMA,
-    LEGACY_POSTING_SCHEMA,
+    LEGACY_READ_SCHEMA,
     POSTING_COLUMNS,
     POSTING_SCHEMA,
     SKILL_SCHEMA,
@@ -37,7 +37,8 @@ def read_stored_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_legacy_postings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "legacy_postings", LEGACY_POSTING_SCHEMA)
+    """Legacy rows read with the full current column set (page columns NULL)."""
+    return read_table(spark, root, "legacy_postings", LEGACY_READ_SCHEMA)
 
 
 def read_stored_skills(spark: SparkSession, root: str) -> DataFrame:

@@ -144,3 +144,18 @@ def test_stream_restart_resumes_from_checkpoint(spark, tmp_path):
     assert state.version == version + 1
     assert sorted(r.source_id for r in store.current_postings(spark).collect()) == ["a", "b", "old"]
     assert store.processed_at(spark, state).count() == 2
+
+
+def test_replay_adds_up_to_one_batch_run(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = PostingStore(os.path.join(str(spark.conf.get("spark.checkpoint.dir")), "tests", os.urandom(6).hex()), seed=root)
+    responses, crawl = read_landed_responses(spark, root), read_crawl_pages(spark, root)
+    weeks = jobs.replay_weekly_history(spark, store, responses, crawl).collect()
+    assert [r.pull_week for r in weeks] == sorted(r.pull_week for r in weeks)
+    once = PostingStore(os.path.join(str(spark.conf.get("spark.checkpoint.dir")), "tests", os.urandom(6).hex()), seed=root)
+    outcome = jobs.ingest_job(spark, once, responses)
+    assert sum(r.fetched for r in weeks) == outcome.stats["fetched"]
+    assert sum(r.new_postings for r in weeks) == outcome.stats["new_postings"]
+    assert store.current_postings(spark).count() == once.current_postings(spark).count()
+    for r in weeks:
+        assert r.enriched + r.skipped >= 0 and r.tagged <= r.scanned
