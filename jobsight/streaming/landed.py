@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators.enrich import enrich_store
+from jobsight.operators.enrich import apply_full_descriptions, enrich_store
 from jobsight.operators.ingest import STREAM_ORDER, apply_ingest, first_sightings
 from jobsight.operators.tagging import skill_rows_from, tag_texts, unprocessed_postings
 from jobsight.schemas import CRAWL_SCHEMA, LANDED_RESPONSE_SCHEMA, POSTING_COLUMNS
@@ -111,8 +111,13 @@ def crawl_batch_writer(store: PostingStore, stream_name: str):
         if state.streams.get(stream_name, -1) >= batch_id:
             return
         base = store.postings_at(spark, state)
+        streams = {**state.streams, stream_name: batch_id}
+        if apply_full_descriptions(base, batch).isEmpty():
+            # Nothing to fill: record the batch without rewriting the store.
+            store.commit(spark, state, streams=streams)
+            return
         folder = store.write_postings(enrich_store(base, batch))
-        store.commit(spark, state, postings=folder, streams={**state.streams, stream_name: batch_id})
+        store.commit(spark, state, postings=folder, streams=streams)
 
     return process
 

@@ -159,3 +159,19 @@ def test_replay_adds_up_to_one_batch_run(spark):
     assert store.current_postings(spark).count() == once.current_postings(spark).count()
     for r in weeks:
         assert r.enriched + r.skipped >= 0 and r.tagged <= r.scanned
+
+
+def test_crawl_stream_fills_each_posting_once(spark, tmp_path):
+    seed = write_seed(spark, str(tmp_path / "seed"), postings=[posting(1, "a", url="http://a"), posting(2, "b", url="http://b")])
+    store = PostingStore(str(tmp_path / "store"), seed=seed)
+    inbox = str(tmp_path / "crawl")
+    schema = "fetch_id long, url string, fetched_at timestamp, status int, html string"
+    first = [fetch(1, "http://a", LONG_PAGE), fetch(2, "http://zzz", LONG_PAGE)]
+    second = [fetch(3, "http://a", LONG_PAGE.replace("Python", "Julia")), fetch(4, "http://nowhere", LONG_PAGE)]
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(inbox, f"drop-{i}"))
+    source = landed.read_crawl_stream(spark, inbox, max_files=1, recursive=True)
+    landed.run_stream(source, landed.crawl_batch_writer(store, "crawl"), str(tmp_path / "checkpoint"))
+    got = {r.id: r.full_description for r in store.current_postings(spark).collect()}
+    assert "Python" in got[1] and got[2] is None
+    assert store.state(spark).streams["crawl"] == 1
