@@ -118,3 +118,20 @@ def test_approximate_counts_are_within_five_percent(spark):
     assert set(approx) == set(exact)
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n
+
+
+def test_dashboard_panels_agree_with_the_reports(spark, sf001):
+    panels = catalog.dashboard_panels(spark, sf001).cache()
+    kpi = {r.role_option: r for r in catalog.kpi_summary(spark, sf001).collect()}
+    for r in panels.where("panel = 'kpi'").collect():
+        if r.item == "top_skill":
+            assert r.detail == kpi[r.role_option].top_skill
+        else:
+            assert r.value == getattr(kpi[r.role_option], r.item)
+    bars = {(r.role_option, r.rank): (r.skill, r.postings) for r in catalog.top_skills_for_role(spark, sf001).collect()}
+    got = {(r.role_option, r.rank): (r.item, int(r.value)) for r in panels.where("panel = 'top_skills'").collect()}
+    assert got == bars
+    header = {r.item: (r.value, r.detail) for r in panels.where("panel = 'header'").collect()}
+    summary = catalog.dataset_summary(spark, sf001).first()
+    assert header["postings"][0] == summary.postings and header["last_pull"][1] == summary.last_pull_text
+    panels.unpersist()
