@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.dates import display_date, iso_date_prefix
 from jobsight.functions.labels import role_label
-from jobsight.operators.options import ALL_ROLES, option_names, role_options, with_role_option
+from jobsight.operators.options import option_names, role_options, with_role_option
 from jobsight.sources.tables import OPTIONS_SQL, SKILL_POSTINGS_SQL, STORE_SQL
 
 NO_SKILL = "—"  # em dash shown when an option has no skill rows

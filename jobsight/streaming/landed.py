@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobsight.operators.enrich import apply_full_descriptions, enrich_store
 from jobsight.operators.ingest import STREAM_ORDER, apply_ingest, first_sightings

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobsight.operators import enrich
 from jobsight.operators.ingest import STREAM_ORDER, apply_ingest, first_sightings
