@@ -26,6 +26,7 @@ from jobsight.operators.ingest import (
 )
 from jobsight.operators.tagging import retag_all, skill_rows_from, tag_texts, unprocessed_postings
 from jobsight.sources.responses import decode_responses, quarantined, sightings
+from jobsight.schemas import SKILL_SCHEMA
 from jobsight.sources.store import PostingStore, StoreState
 from jobsight.sources.tables import STORE_SQL
 from jobsight.functions.skills import skill_list_sql
@@ -124,6 +125,22 @@ def retag_job(spark: SparkSession, store: PostingStore, run_date: dt.date, state
     return JobOutcome(new_state, {"skill_rows": spark.read.parquet(folder).count()})
 
 
+def compact_skills_job(spark: SparkSession, store: PostingStore, state: StoreState | None = None) -> JobOutcome:
+    """Rewrite the appended skill batches as one folder (same rows) and commit.
+
+    Streaming appends one batch per micro-batch; compacting keeps reads of the
+    skill table to a few folders.  The seed's rows are left where they are.
+    """
+    state = state or store.state(spark)
+    if len(state.skills) < 2:
+        return JobOutcome(state, {"batches": len(state.skills)})
+    appended = spark.read.schema(SKILL_SCHEMA).parquet(*state.skills)
+    folder = store.new_folder("skills")
+    appended.write.mode("errorifexists").parquet(folder)
+    new_state = store.commit(spark, state, skills=(folder,))
+    return JobOutcome(new_state, {"batches": len(state.skills)})
+
+
 def migrate_job(spark: SparkSession, store: PostingStore, state: StoreState | None = None) -> JobOutcome:
     """Write the combined (stored + migrated legacy) postings as one snapshot."""
     state = state or store.state(spark)

@@ -174,3 +174,19 @@ def test_crawl_stream_fills_each_posting_once(spark, tmp_path):
     got = {r.id: r.full_description for r in store.current_postings(spark).collect()}
     assert "Python" in got[1] and got[2] is None
     assert store.state(spark).streams["crawl"] == 1
+
+
+def test_skill_batches_compact_to_the_same_rows(spark, tmp_path):
+    seed = write_seed(spark, str(tmp_path / "seed"), postings=[posting(1, "a", description="Python"), posting(2, "b", description="nothing")])
+    store = PostingStore(str(tmp_path / "store"), seed=seed)
+    jobs.tag_job(spark, store, dt.date(2025, 1, 6))
+    more = write_seed(spark, str(tmp_path / "more"), postings=[posting(3, "c", description="SQL and R")])
+    from jobsight.operators.tagging import skill_rows_from, tag_texts, unprocessed_postings
+
+    todo = unprocessed_postings(load_store(spark, more), store.current_skills(spark))
+    folder = store.write_skills(skill_rows_from(tag_texts(todo), dt.date(2025, 1, 13)))
+    store.commit(spark, store.state(spark), skills=store.state(spark).skills + (folder,))
+    before = sorted(tuple(r) for r in store.current_skills(spark).collect())
+    outcome = jobs.compact_skills_job(spark, store)
+    assert outcome.stats["batches"] == 2 and len(outcome.state.skills) == 1
+    assert sorted(tuple(r) for r in store.current_skills(spark).collect()) == before
