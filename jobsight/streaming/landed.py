@@ -79,7 +79,12 @@ def landed_batch_writer(
         seen = store.processed_at(spark, state)
         responses = batch.join(seen, on="response_seq", how="left_anti").persist()
         base = store.postings_at(spark, state)
-        postings_folder = store.write_postings(apply_ingest(base, first_sightings(sightings(responses), STREAM_ORDER)))
+        firsts = first_sightings(sightings(responses), STREAM_ORDER).persist()
+        ingested = apply_ingest(base, firsts)
+        # Enrichment reads the ingested rows lazily: one store write per batch.
+        postings = ingested if crawl is None else enrich_store(ingested, crawl)
+        postings_folder = store.write_postings(postings)
+        firsts.unpersist()
         quarantine_folder = store.write_quarantine(quarantined(responses))
         processed_folder = store.write_processed(responses.select("response_seq").distinct())
         changes = {
@@ -87,9 +92,6 @@ def landed_batch_writer(
             "processed": state.processed + (processed_folder,),
             "streams": {**state.streams, stream_name: batch_id},
         }
-        if crawl is not None:
-            ingested = spark.read.parquet(postings_folder)
-            postings_folder = store.write_postings(enrich_store(ingested, crawl))
         if run_date is not None:
             enriched = spark.read.parquet(postings_folder)
             todo = unprocessed_postings(enriched, store.skills_at(spark, state))
