@@ -24,6 +24,12 @@ from jobsight.schemas import POSTING_COLUMNS
 from jobsight.sources.tables import STORE_SQL
 
 
+def filled_rows(store: DataFrame, pages: DataFrame) -> DataFrame:
+    """Worklist rows of `store` that `pages` (url, text) gives text to."""
+    work = store.where(F.col("redirect_url").isNotNull() & F.col("full_description").isNull())
+    return work.join(pages.select("url"), work["redirect_url"] == pages["url"], "left_semi")
+
+
 def worklist(store: DataFrame) -> DataFrame:
     """(id, redirect_url) of postings with a URL and no full text yet."""
     return store.where(F.col("redirect_url").isNotNull() & F.col("full_description").isNull()).select("id", "redirect_url")
@@ -89,16 +95,18 @@ def enrich_run_stats(store: DataFrame, crawl: DataFrame) -> DataFrame:
     return enrich_run_stats_from(page_updates(store, crawl))
 
 
-def enrich_store(store: DataFrame, crawl: DataFrame) -> DataFrame:
+def enrich_store(store: DataFrame, crawl: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """The whole store with worklist postings' full_description filled where possible.
 
     Rows off the worklist pass through untouched (no shuffle); only worklist
-    rows meet the per-URL pages.
+    rows meet the per-URL pages.  `pages` (url, text) may be passed in when
+    the caller already computed them with `earliest_usable_page`.
     """
     on_worklist = F.col("redirect_url").isNotNull() & F.col("full_description").isNull()
     untouched = store.where(~on_worklist)
     work = store.where(on_worklist)
-    pages = earliest_usable_page(crawl, work.select("redirect_url"))
+    if pages is None:
+        pages = earliest_usable_page(crawl, work.select("redirect_url"))
     filled = work.join(pages, work["redirect_url"] == pages["url"], "left").select(
         *[F.col("text").alias(c) if c == "full_description" else work[c] for c in POSTING_COLUMNS]
     )

@@ -73,11 +73,15 @@ def new_postings_from(firsts: DataFrame, store: DataFrame) -> DataFrame:
     return _new_posting_rows(fresh)
 
 
+def _backfill_rows(firsts: DataFrame, store: DataFrame) -> DataFrame:
+    missing = store.where(F.col("redirect_url").isNull()).select("id", "source_id", "pulled_date")
+    urls = firsts.where(F.col("first_url").isNotNull()).select("source_id", F.col("first_url.url").alias("redirect_url"))
+    return missing.join(urls, on="source_id", how="inner")
+
+
 def backfills_from(firsts: DataFrame, store: DataFrame) -> DataFrame:
     """(id, source_id, redirect_url) for stored postings whose URL is NULL."""
-    missing = store.where(F.col("redirect_url").isNull()).select("id", "source_id")
-    urls = firsts.where(F.col("first_url").isNotNull()).select("source_id", F.col("first_url.url").alias("redirect_url"))
-    return missing.join(urls, on="source_id", how="inner").select("id", "source_id", "redirect_url")
+    return _backfill_rows(firsts, store).select("id", "source_id", "redirect_url")
 
 
 def new_postings(responses: DataFrame, store: DataFrame) -> DataFrame:
@@ -99,15 +103,16 @@ def apply_ingest(store: DataFrame, firsts: DataFrame, fills: DataFrame | None =
     """
     if fills is None:
         fills = url_fills(firsts, store)
-    kept = store.join(broadcast_if_small(fills), on="id", how="left").select(
+    kept = store.join(broadcast_if_small(fills.select("id", "filled_url")), on="id", how="left").select(
         *[F.coalesce(F.col("redirect_url"), F.col("filled_url")).alias(c) if c == "redirect_url" else F.col(c) for c in POSTING_COLUMNS]
     )
     return kept.unionByName(new_postings_from(firsts, store))
 
 
 def url_fills(firsts: DataFrame, store: DataFrame) -> DataFrame:
-    """(id, filled_url): one backfilled URL per stored posting id."""
-    return backfills_from(firsts, store).select("id", F.col("redirect_url").alias("filled_url")).dropDuplicates(["id"])
+    """(id, filled_url, pulled_date): one backfilled URL per stored posting id."""
+    rows = _backfill_rows(firsts, store).select("id", F.col("redirect_url").alias("filled_url"), "pulled_date")
+    return rows.dropDuplicates(["id"])
 
 
 def ingest_run_stats_from(responses: DataFrame, fresh: DataFrame, decoded: bool = False) -> DataFrame:

@@ -9,13 +9,13 @@ from the folders just written, never from the store being replaced.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators.enrich import enrich_store, worklist
+from jobsight.operators.enrich import earliest_usable_page, enrich_store, filled_rows, worklist
 from jobsight.operators.ingest import (
     BATCH_ORDER,
     apply_ingest,
@@ -27,7 +27,7 @@ from jobsight.operators.ingest import (
 from jobsight.operators.tagging import retag_all, skill_rows_from, tag_texts, unprocessed_postings
 from jobsight.sources.responses import decode_responses, quarantined, sightings
 from jobsight.schemas import SKILL_SCHEMA
-from jobsight.sources.store import PostingStore, StoreState
+from jobsight.sources.store import PostingStore, StoreState, changed_partitions
 from jobsight.sources.tables import STORE_SQL
 from jobsight.functions.skills import skill_list_sql
 from jobsight.operators.enrich import enriched_sql, pages_sql
@@ -58,14 +58,19 @@ def ingest_job(spark: SparkSession, store: PostingStore, responses: DataFrame, s
     try:
         fresh = new_postings_from(firsts, base)
         per_query = [r.asDict() for r in ingest_run_stats_from(decoded, fresh, decoded=True).collect()]
-        postings_folder = store.write_postings(apply_ingest(base, firsts, fills))
+        after = apply_ingest(base, firsts, fills)
+        if state.postings is None:
+            written = store.write_postings(after)
+        else:
+            changed = changed_partitions(fills.select("pulled_date").unionByName(fresh.select("pulled_date")))
+            written = store.write_postings(after, only=changed)
         quarantine_folder = store.write_quarantine(quarantined(decoded, decoded=True))
     finally:
         fills.unpersist()
         firsts.unpersist()
         decoded.unpersist()
     new_state = store.commit(
-        spark, state, postings=postings_folder, quarantine=state.quarantine + (quarantine_folder,)
+        spark, state, postings=store.postings_after(state, written), quarantine=state.quarantine + (quarantine_folder,)
     )
     total = next(r for r in per_query if r["search_query"] is None)
     return JobOutcome(new_state, {"fetched": total["fetched"], "new_postings": total["new"], "per_query": per_query})
@@ -79,15 +84,24 @@ def enrich_job(spark: SparkSession, store: PostingStore, crawl: DataFrame, state
     """
     state = state or store.state(spark)
     base = store.postings_at(spark, state)
-    folder = store.write_postings(enrich_store(base, crawl))
-    written = spark.read.schema(base.schema).parquet(folder)
+    pages = earliest_usable_page(crawl, worklist(base)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        after = enrich_store(base, crawl, pages)
+        if state.postings is None:
+            parts = store.write_postings(after)
+        else:
+            parts = store.write_postings(after, only=changed_partitions(filled_rows(base, pages)))
+    finally:
+        pages.unpersist()
+    postings = store.postings_after(state, parts)
+    written = store.postings_at(spark, replace(state, postings=postings))
     # Both worklist sizes in one job.
     sizes = dict(
         worklist(base).select(F.lit("before").alias("k")).unionByName(worklist(written).select(F.lit("after").alias("k")))
         .groupBy("k").count().collect()
     )
     before, remaining = sizes.get("before", 0), sizes.get("after", 0)
-    new_state = store.commit(spark, state, postings=folder)
+    new_state = store.commit(spark, state, postings=postings)
     return JobOutcome(new_state, {"enriched": before - remaining, "skipped": remaining})
 
 
@@ -144,8 +158,8 @@ def compact_skills_job(spark: SparkSession, store: PostingStore, state: StoreSta
 def migrate_job(spark: SparkSession, store: PostingStore, state: StoreState | None = None) -> JobOutcome:
     """Write the combined (stored + migrated legacy) postings as one snapshot."""
     state = state or store.state(spark)
-    folder = store.write_postings(store.postings_at(spark, state))
-    return JobOutcome(store.commit(spark, state, postings=folder), {})
+    parts = store.write_postings(store.postings_at(spark, state))
+    return JobOutcome(store.commit(spark, state, postings=parts), {})
 
 
 def quarantine_job(spark: SparkSession, store: PostingStore, responses: DataFrame, state: StoreState | None = None) -> JobOutcome:

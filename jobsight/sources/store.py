@@ -7,13 +7,19 @@ so of two writers racing for the same version only one wins, and a job that
 dies before committing leaves only unreferenced folders behind.  Each commit
 records the whole state:
 
-    postings     folder of the complete posting table (NULL: the seed tables)
+    postings     pull-date partition -> folder of its postings (NULL: the seed tables)
     skills       folders of appended skill batches
     seed_skills  whether the seed's skill rows still belong to the table
     quarantine   folders of set-aside responses
     processed    folders of response_seqs consumed by streaming ingest
     streams      last committed micro-batch id per streaming query
 
+Postings are kept per pull-date partition.  A job rewrites only the
+partitions that hold rows it changes (new postings, filled URLs, filled
+text) and carries the others over by reference, so a weekly run costs what
+it changes rather than the size of the store.  The first job on a seeded
+store writes every partition.
+
 A store may start from a seed folder of tables (stored_postings,
 legacy_postings, stored_skills), which are read in place and never changed.
 Nothing in the store is ever overwritten or deleted.
@@ -23,6 +29,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +39,18 @@ from jobsight.schemas import POSTING_SCHEMA, SKILL_SCHEMA
 from jobsight.sources.tables import combine_store, read_legacy_postings, read_stored_postings, read_stored_skills
 
 PROCESSED_SCHEMA = "response_seq bigint"
+PARTITION_COLUMN = "pull_partition"
+NO_PULL_DATE = "none"
+
+
+def partition_key(pulled_date: str = "pulled_date"):
+    """The pull-date partition a posting row is kept in."""
+    return F.coalesce(F.col(pulled_date).cast("string"), F.lit(NO_PULL_DATE))
+
+
+def changed_partitions(rows: DataFrame, pulled_date: str = "pulled_date") -> list[str]:
+    """Distinct partitions of `rows` (bounded by the number of pull weeks)."""
+    return sorted(r[0] for r in rows.select(partition_key(pulled_date)).distinct().collect())
 QUARANTINE_SCHEMA = "response_seq bigint, landed_at timestamp, status int, reason string"
 
 
@@ -48,7 +67,7 @@ def _fs(spark: SparkSession, path: str):
 @dataclass(frozen=True)
 class StoreState:
     version: int = 0
-    postings: str | None = None
+    postings: dict | None = None
     skills: tuple[str, ...] = ()
     quarantine: tuple[str, ...] = ()
     processed: tuple[str, ...] = ()
@@ -74,7 +93,7 @@ class StoreState:
         d = json.loads(text)
         return StoreState(
             version=d["version"],
-            postings=d["postings"],
+            postings=None if d["postings"] is None else dict(d["postings"]),
             skills=tuple(d["skills"]),
             quarantine=tuple(d["quarantine"]),
             processed=tuple(d["processed"]),
@@ -129,7 +148,9 @@ class PostingStore:
 
     def postings_at(self, spark: SparkSession, state: StoreState) -> DataFrame:
         if state.postings is not None:
-            return spark.read.schema(POSTING_SCHEMA).parquet(state.postings)
+            if not state.postings:
+                return spark.createDataFrame([], POSTING_SCHEMA)
+            return spark.read.schema(POSTING_SCHEMA).parquet(*[state.postings[k] for k in sorted(state.postings)])
         if self.seed is None:
             return spark.createDataFrame([], POSTING_SCHEMA)
         return combine_store(read_stored_postings(spark, self.seed), read_legacy_postings(spark, self.seed))
@@ -161,10 +182,29 @@ class PostingStore:
 
     # --- writers (data only; visible after commit) ---------------------------------
 
-    def write_postings(self, df: DataFrame) -> str:
+    def write_postings(self, df: DataFrame, only: list[str] | None = None) -> dict:
+        """Write postings per pull-date partition; returns partition -> folder.
+
+        With `only`, just those partitions are written (the caller carries the
+        others over from the previous state).
+        """
         folder = self.new_folder("postings")
-        df.select(*[F.col(f.name).cast(f.dataType) for f in POSTING_SCHEMA.fields]).write.mode("errorifexists").parquet(folder)
-        return folder
+        keyed = df.select(*[F.col(f.name).cast(f.dataType) for f in POSTING_SCHEMA.fields], partition_key().alias(PARTITION_COLUMN))
+        if only is not None:
+            keyed = keyed.where(F.col(PARTITION_COLUMN).isin(list(only)))
+        keyed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(folder)
+        spark = df.sparkSession
+        fs, jdir = _fs(spark, folder)
+        written = {}
+        for status in fs.listStatus(jdir):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(PARTITION_COLUMN + "="):
+                written[unquote(name[len(PARTITION_COLUMN) + 1 :])] = f"{folder}/{name}"
+        return written
+
+    def postings_after(self, state: StoreState, written: dict) -> dict:
+        """Partition map of the next version: `written` replaces its partitions."""
+        return {**(state.postings or {}), **written}
 
     def write_skills(self, rows: DataFrame) -> str:
         """Skill rows of one batch; row ids are left NULL, (posting_id, skill) is the key."""

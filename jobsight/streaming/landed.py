@@ -20,15 +20,16 @@ restarts and never expires the way watermark state would).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators.enrich import apply_full_descriptions, enrich_store
-from jobsight.operators.ingest import STREAM_ORDER, apply_ingest, first_sightings
+from jobsight.operators.enrich import earliest_usable_page, enrich_store, filled_rows, worklist
+from jobsight.operators.ingest import STREAM_ORDER, apply_ingest, first_sightings, new_postings_from, url_fills
 from jobsight.operators.tagging import skill_rows_from, tag_texts, unprocessed_postings
 from jobsight.schemas import CRAWL_SCHEMA, LANDED_RESPONSE_SCHEMA, POSTING_COLUMNS
 from jobsight.sources.responses import quarantined, sightings
-from jobsight.sources.store import PostingStore
+from jobsight.sources.store import PostingStore, changed_partitions
 from jobsight.sources.tables import STORE_SQL
 from jobsight.operators.enrich import enriched_sql, pages_sql
 from jobsight.operators.ingest import SIGHTINGS_SQL, STREAM_ORDER_SQL, ingested_sql
@@ -80,11 +81,25 @@ def landed_batch_writer(
         responses = batch.join(seen, on="response_seq", how="left_anti").persist()
         base = store.postings_at(spark, state)
         firsts = first_sightings(sightings(responses), STREAM_ORDER).persist()
-        ingested = apply_ingest(base, firsts)
-        # Enrichment reads the ingested rows lazily: one store write per batch.
-        postings = ingested if crawl is None else enrich_store(ingested, crawl)
-        postings_folder = store.write_postings(postings)
-        firsts.unpersist()
+        fills = url_fills(firsts, base).persist()
+        ingested = apply_ingest(base, firsts, fills)
+        changed = fills.select("pulled_date").unionByName(new_postings_from(firsts, base).select("pulled_date"))
+        pages = None
+        if crawl is not None:
+            # Enrichment reads the ingested rows lazily: one store write per batch.
+            pages = earliest_usable_page(crawl, worklist(ingested)).persist()
+            changed = changed.unionByName(filled_rows(ingested, pages).select("pulled_date"))
+            postings = enrich_store(ingested, crawl, pages)
+        else:
+            postings = ingested
+        if state.postings is None:
+            written = store.write_postings(postings)
+        else:
+            written = store.write_postings(postings, only=changed_partitions(changed))
+        for cached in (firsts, fills, pages):
+            if cached is not None:
+                cached.unpersist()
+        postings_map = store.postings_after(state, written)
         quarantine_folder = store.write_quarantine(quarantined(responses))
         processed_folder = store.write_processed(responses.select("response_seq").distinct())
         changes = {
@@ -93,12 +108,12 @@ def landed_batch_writer(
             "streams": {**state.streams, stream_name: batch_id},
         }
         if run_date is not None:
-            enriched = spark.read.parquet(postings_folder)
+            enriched = store.postings_at(spark, replace(state, postings=postings_map))
             todo = unprocessed_postings(enriched, store.skills_at(spark, state))
             skills_folder = store.write_skills(skill_rows_from(tag_texts(todo), run_date))
             changes["skills"] = state.skills + (skills_folder,)
         responses.unpersist()
-        store.commit(spark, state, postings=postings_folder, **changes)
+        store.commit(spark, state, postings=postings_map, **changes)
 
     return process
 
@@ -113,12 +128,20 @@ def crawl_batch_writer(store: PostingStore, stream_name: str):
             return
         base = store.postings_at(spark, state)
         streams = {**state.streams, stream_name: batch_id}
-        if apply_full_descriptions(base, batch).isEmpty():
+        pages = earliest_usable_page(batch, worklist(base)).persist()
+        filled = filled_rows(base, pages)
+        if filled.isEmpty():
             # Nothing to fill: record the batch without rewriting the store.
+            pages.unpersist()
             store.commit(spark, state, streams=streams)
             return
-        folder = store.write_postings(enrich_store(base, batch))
-        store.commit(spark, state, postings=folder, streams=streams)
+        after = enrich_store(base, batch, pages)
+        if state.postings is None:
+            written = store.write_postings(after)
+        else:
+            written = store.write_postings(after, only=changed_partitions(filled))
+        pages.unpersist()
+        store.commit(spark, state, postings=store.postings_after(state, written), streams=streams)
 
     return process
 

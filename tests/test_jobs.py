@@ -190,3 +190,25 @@ def test_skill_batches_compact_to_the_same_rows(spark, tmp_path):
     outcome = jobs.compact_skills_job(spark, store)
     assert outcome.stats["batches"] == 2 and len(outcome.state.skills) == 1
     assert sorted(tuple(r) for r in store.current_skills(spark).collect()) == before
+
+
+def test_later_runs_rewrite_only_changed_partitions(spark, tmp_path):
+    d1, d2, d3 = dt.date(2025, 1, 6), dt.date(2025, 1, 13), dt.date(2025, 1, 20)
+    seed = write_seed(
+        spark,
+        str(tmp_path / "seed"),
+        postings=[posting(1, "a", pulled=d1), posting(2, "b", pulled=d2), posting(3, "c", pulled=None)],
+    )
+    store = PostingStore(str(tmp_path / "store"), seed=seed)
+    first = jobs.ingest_job(spark, store, responses_df(spark, [response(1000, [result("z")], pulled=d2)]))
+    assert set(first.state.postings) == {"2025-01-06", "2025-01-13", "none"}
+    rows = [response(2000, [result("a", url="http://a"), result("new")], pulled=d3)]
+    second = jobs.ingest_job(spark, store, responses_df(spark, rows), first.state)
+    before, after = first.state.postings, second.state.postings
+    assert after["2025-01-13"] == before["2025-01-13"] and after["none"] == before["none"]
+    assert after["2025-01-06"] != before["2025-01-06"] and "2025-01-20" in after
+    got = sorted(tuple(r) for r in store.postings_at(spark, second.state).collect())
+    full = PostingStore(str(tmp_path / "full"), seed=seed)
+    everything = responses_df(spark, [response(1000, [result("z")], pulled=d2)] + rows)
+    expected = sorted(tuple(r) for r in store.postings_at(spark, jobs.ingest_job(spark, full, everything).state).collect())
+    assert got == expected
