@@ -192,6 +192,10 @@ class PostingStore:
         keyed = df.select(*[F.col(f.name).cast(f.dataType) for f in POSTING_SCHEMA.fields], partition_key().alias(PARTITION_COLUMN))
         if only is not None:
             keyed = keyed.where(F.col(PARTITION_COLUMN).isin(list(only)))
+        # Rebalance on the partition key so each pull week lands in a few
+        # well-sized files (AQE merges small and splits skewed partitions)
+        # instead of one file per task per week.
+        keyed = keyed.hint("rebalance", PARTITION_COLUMN)
         keyed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(folder)
         spark = df.sparkSession
         fs, jdir = _fs(spark, folder)
