@@ -35,13 +35,15 @@ def build_session(master: str | None = None, app_name: str = "jobsight", shuffle
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set locally only when missing."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     local = tempfile.mkdtemp(prefix="jobsight-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
