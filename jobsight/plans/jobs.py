@@ -211,7 +211,7 @@ def replay_weekly_history(
     previous_cut = None
     for i, week in enumerate(weeks):
         last = i == len(weeks) - 1
-        cut = dt.datetime.combine(week + dt.timedelta(days=7), dt.time())
+        cut = dt.datetime.combine(week + dt.timedelta(days=7), dt.time(), tzinfo=dt.timezone.utc)
         window = F.lit(True) if previous_cut is None else F.col("landed_at") >= F.lit(previous_cut)
         if not last:
             window = window & (F.col("landed_at") < F.lit(cut))
