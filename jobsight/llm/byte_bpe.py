@@ -1,20 +1,20 @@
 """Byte-level BPE: texts to token ids and back.
 
 A text is cut into pieces by the vocabulary's split pattern, inside Spark's own
-engine. Each distinct piece of a batch is merged once. Merging keeps the
-candidate pairs in one queue per merge rank and a hierarchical bitmap of the
-ranks in use, so the next merge is found by two find-first-set steps and a piece
-of n bytes takes about n steps, however long it is.
+engine. The distinct pieces of a batch are merged together: pairs wait in one
+queue per merge rank, and a hierarchical bitmap of the ranks in use finds the next
+one by two find-first-set steps. Positions in a queue that an earlier merge has
+changed are skipped. The work grows with the bytes, however long a piece is.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
@@ -25,7 +25,6 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
-KNOWN_PIECES = 400_000
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -38,80 +37,117 @@ def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: always merge the pair of lowest rank, leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after = list(range(1, size + 2))
-    before = list(range(-1, size))
-    queues: dict[int, list[int]] = {}
-    blocks: dict[int, int] = {}
-    top = 0
-    for at in range(size - 1):
-        rank = ranks.get(piece[at : at + 2])
-        if rank is not None:
-            if rank in queues:
-                queues[rank].append(at)
-            else:
-                queues[rank] = [at]
-                blocks[rank >> 8] = blocks.get(rank >> 8, 0) | 1 << (rank & 255)
-                top |= 1 << (rank >> 8)
-    while top:
-        high = (top & -top).bit_length() - 1
-        bits = blocks[high]
+class PairRanks:
+    """Rank of the token that two neighbouring tokens make together, for whole arrays."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        found = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found[left << 32 | right] = rank
+        keys = np.array(sorted(found), dtype=np.int64)
+        self.keys = np.append(keys, np.iinfo(np.int64).max)
+        self.ranks = np.array([found[k] for k in keys.tolist()] + [-1], dtype=np.int64)
+        self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the joined tokens, -1 where there is none."""
+        keys = left << 32 | right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.ranks[at], -1)
+
+
+class RankQueue:
+    """Positions waiting to be merged, by rank, with a two-level bitmap of the ranks in use."""
+
+    def __init__(self):
+        self.waiting: dict[int, list[np.ndarray]] = {}
+        self.blocks: dict[int, int] = {}
+        self.top = 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        positions, ranks = positions[ranks >= 0], ranks[ranks >= 0]
+        if not len(ranks):
+            return
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, start, stop in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)], strict=True):
+            if rank in self.waiting:
+                self.waiting[rank].append(positions[start:stop])
+                continue
+            self.waiting[rank] = [positions[start:stop]]
+            self.blocks[rank >> 8] = self.blocks.get(rank >> 8, 0) | 1 << (rank & 255)
+            self.top |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank in use and its positions in order."""
+        high = (self.top & -self.top).bit_length() - 1
+        bits = self.blocks[high]
         rank = high << 8 | (bits & -bits).bit_length() - 1
-        queue = queues[rank]
-        at = heapq.heappop(queue)
-        if not queue:
-            del queues[rank]
-            blocks[high] = bits & (bits - 1)
-            if not blocks[high]:
-                top &= top - 1
-        middle = after[at]
-        if middle <= 0 or middle >= size or ranks.get(piece[at : after[middle]]) != rank:
+        self.blocks[high] = bits & (bits - 1)
+        if not self.blocks[high]:
+            self.top &= self.top - 1
+        found = self.waiting.pop(rank)
+        return rank, found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+
+
+def merge_pieces(pieces: pa.Array, pair_ranks: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all pieces in a row, and the number of ids of each piece.
+
+    All pieces are merged side by side as one linked list that no pair crosses.
+    The pair of lowest rank goes first, from left to right.
+    """
+    pieces = pieces.cast(pa.binary())
+    lengths = np.asarray(pc.binary_length(pieces), dtype=np.int64)
+    ends = np.cumsum(lengths)
+    size = int(ends[-1]) if len(ends) else 0
+    data = np.frombuffer(b"".join(pieces.to_pylist()), dtype=np.uint8)
+    token = np.append(pair_ranks.of_byte[data], -1)
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    joined = np.full(size + 1, -1, dtype=np.int64)
+    joined[: max(size - 1, 0)] = pair_ranks(token[: max(size - 1, 0)], token[1:size])
+    last = np.zeros(size + 1, dtype=bool)
+    last[ends[lengths > 0] - 1] = True
+    joined[last] = -1
+    queue = RankQueue()
+    queue.push(joined, np.arange(size + 1))
+    while queue.top:
+        rank, at = queue.pop()
+        at = at[joined[at] == rank]
+        if not len(at):
             continue
-        end = after[at] = after[middle]
-        after[middle] = 0
-        if end < size:
-            before[end] = at
-        pairs = [(before[at], end)] if before[at] >= 0 else []
-        if end < size:
-            pairs.append((at, after[end]))
-        for start, stop in pairs:
-            rank = ranks.get(piece[start:stop])
-            if rank is None:
-                continue
-            if rank in queues:
-                heapq.heappush(queues[rank], start)
-            else:
-                queues[rank] = [start]
-                blocks[rank >> 8] = blocks.get(rank >> 8, 0) | 1 << (rank & 255)
-                top |= 1 << (rank >> 8)
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
-
-
-def ids_of_pieces(pieces: pa.ListArray, known: dict[str, list[int]], encode_new) -> pa.ListArray:
-    """Ids of each list of pieces, joined. ``encode_new`` gets the pieces not in ``known``."""
+        chained = np.zeros(len(at), dtype=bool)
+        chained[1:] = at[1:] == after[at[:-1]]
+        if chained.any():
+            order = np.arange(len(at))
+            at = at[(order - np.maximum.accumulate(np.where(chained, 0, order))) % 2 == 0]
+        right = after[at]
+        token[at], last[at], joined[right], token[right] = rank, last[right], -1, -1
+        after[at] = after[right]
+        before[after[at]] = at
+        left = before[at]
+        touched = np.unique(np.concatenate([at[~last[at]], left[(left >= 0) & ~last[left]]]))
+        joined[at] = -1
+        joined[touched] = pair_ranks(token[touched], token[after[touched]])
+        queue.push(joined[touched], touched)
+    alive = np.flatnonzero(token[:size] >= 0)
+    sizes = np.diff(np.searchsorted(alive, np.append(0, ends)))
+    return token[alive], sizes
+
+
+def ids_of_pieces(pieces: pa.ListArray, encode_distinct) -> pa.ListArray:
+    """Ids of each list of pieces, joined. ``encode_distinct`` returns all ids in a row and their number by piece."""
     coded = pieces.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    if len(known) > KNOWN_PIECES:
-        known.clear()
-    new = [p for p in distinct if p not in known]
-    known.update(zip(new, encode_new(new), strict=True))
-    lists = [known[p] for p in distinct]
-    sizes = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-    flat = np.fromiter((i for ids in lists for i in ids), dtype=np.int32, count=int(sizes.sum()))
+    flat, sizes = encode_distinct(coded.dictionary)
     which = coded.indices.to_numpy()
     counts = sizes[which]
     ends = np.concatenate([[0], np.cumsum(counts)])
     source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])
     bounds = np.concatenate([[0], np.cumsum(np.asarray(pieces.value_lengths().fill_null(0)), dtype=np.int64)])
-    return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(flat[source]))
+    return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(flat.astype(np.int32)[source]))
 
 
 def split_pieces(text: Column) -> Column:
@@ -121,11 +157,11 @@ def split_pieces(text: Column) -> Column:
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of whole texts, without special tokens. NULL and empty texts have none."""
-    known: dict[str, list[int]] = {}
+    pair_ranks = PairRanks(ranks)
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def merged(pieces: pa.Array) -> pa.Array:
-        return ids_of_pieces(pieces, known, lambda new: [merge(p.encode(), ranks) for p in new])
+        return ids_of_pieces(pieces, lambda distinct: merge_pieces(distinct, pair_ranks))
 
     return merged(split_pieces(text))
 

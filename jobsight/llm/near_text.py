@@ -188,8 +188,10 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).where("id IS NOT NULL")
     signed = saved(texts.select("id", F.unhex(F.md5("text")).alias("digest"), _sketches("text").alias("keys")), "near-text-sketches")
     copies = signed.groupBy("digest").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
+    copies = saved(copies, "near-text-distinct")
     keyed = copies.select("first", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+    hubs = saved(hubs, "near-text-hubs")
     pairs = keyed.join(hubs, "key").select(F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     pairs = saved(pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).count(), "near-text-pairs")
     paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()

@@ -6,11 +6,16 @@ Tokenizer files are read from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import zlib
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from jobsight.llm import byte_bpe, decontamination, near_text, quality, substrings
+from jobsight.config import new_work_folder
+from jobsight.llm import byte_bpe, decontamination, lattice_model, near_text, near_vectors, quality, substrings, token_files
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +58,29 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, how many stand in repeated passages, and a digest of the rest."""
     cut = substrings.cut_repeats(table(spark, root, "documents"))
     return cut.select("doc.doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9."""
+    return near_vectors.near_vectors(table(spark, root, "embeddings"))
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the documents to compressed token files and report each document as read back."""
+    path = new_work_folder(spark, "token-files")
+    tokenizer = Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    token_files.write_token_files(table(spark, root, "documents"), tokenizer, path)
+    docs = token_files.read_token_files(spark.read.parquet(path))
+
+    @F.arrow_udf(LongType())
+    def crc32(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(i.values.to_numpy().astype("<u4").tobytes()) for i in ids], pa.int64())
+
+    return docs.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of every document; a fifth of them, chosen by a checksum of the id, is held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    docs = table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return lattice_model.score_documents(docs, byte_bpe.load_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken")))

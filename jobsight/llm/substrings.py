@@ -129,13 +129,14 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """
     keyed = docs.select(_row_key(docs).alias("row_key"), "text")
     found = keyed.select("row_key", F.inline(_find_stretches(length)("text")))
-    often = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    often = saved(found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeat-often")
     found = saved(found.join(often, "seed", "left_semi"), "repeat-seeds")
 
     stretch = found.groupBy("seed", "stretch").agg(
         F.count("*").alias("n"), F.first("row_key").alias("row_key"), F.first("start").alias("start"), F.first("size").alias("size")
     )
     stretch = saved(stretch, "repeat-stretches")
+    # Tables read back have an exchange of their own, so Spark can split the joins on hot seeds.
     whole = found.join(stretch.where("n > 1").select("seed", "stretch"), ["seed", "stretch"], "left_semi")
     whole = whole.select("row_key", "start", (F.col("start") + F.col("size") + (length - 1)).alias("stop"))
 
