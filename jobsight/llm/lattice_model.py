@@ -27,7 +27,7 @@ from jobsight.llm.words import Words, find_words, slices, spans
 
 CHUNK_BYTES = 8 << 20
 MAX_PIECE_BYTES = 8
-LOCAL_ROUNDS = 3
+LOCAL_ROUNDS = 2
 _END = 1
 _NEVER = -1e30
 _CHUNK = "chunk long, doc_ids array<bigint>, held_out array<boolean>, texts array<string>"
@@ -89,22 +89,24 @@ class Lattice:
 
     def use(self, pieces: Pieces) -> None:
         """Weigh the pieces by the scores they have now."""
-        self.scores = np.append(pieces.scores, _NEVER)
+        self.scores = pieces.scores
 
     def _edges(self, end: int):
-        """For all words that reach position ``end``: first such word, piece length and pieces that end there."""
+        """Pieces that end at position ``end``, by length: their words, counted from the last, the length and the pieces."""
         first = int(np.searchsorted(self.size, end))
         for length in range(1, min(end, self.pieces.longest) + 1):
-            yield first, length, self.found[length - 1][self.start[first:] + end - length]
+            piece = self.found[length - 1][self.start[first:] + end - length]
+            at = np.flatnonzero(piece >= 0)
+            if len(at):
+                yield at - len(piece), length, piece[at]
 
     def forward(self) -> tuple[np.ndarray, list[np.ndarray]]:
         """Log-probability of each word (in the order given) and the partial sums by position."""
         rows = [np.zeros(len(self.size))]
         for end in range(1, int(self.size.max(initial=0)) + 1):
-            total = None
-            for first, length, piece in self._edges(end):
-                step = rows[end - length][-len(piece) :] + self.scores[piece]
-                total = step if total is None else np.logaddexp(total, step)
+            total = np.full(len(self.size) - int(np.searchsorted(self.size, end)), _NEVER)
+            for words, length, piece in self._edges(end):
+                total[words] = np.logaddexp(total[words], rows[end - length][words] + self.scores[piece])
             rows.append(total)
         out = np.empty(len(self.size))
         ends = np.array([rows[n][i - len(self.size)] for i, n in enumerate(self.size.tolist())])
@@ -121,13 +123,12 @@ class Lattice:
         for end in range(longest, 0, -1):
             whole = int(np.searchsorted(self.size, end + 1) - np.searchsorted(self.size, end))
             back[end][:whole] = 0.0
-            for first, length, piece in self._edges(end):
-                source, n = back[end - length], len(piece)
-                step = back[end] + self.scores[piece]
-                use = rows[end - length][-n:] + step - total[first:]
-                counts += np.bincount(piece % len(counts), np.exp(use), minlength=len(counts))
-                source[-n:] = np.logaddexp(source[-n:], step)
-        return counts[:-1]
+            for words, length, piece in self._edges(end):
+                source = back[end - length]
+                step = back[end][words] + self.scores[piece]
+                np.add.at(counts, piece, np.exp(rows[end - length][words] + step - total[words]))
+                source[words] = np.logaddexp(source[words], step)
+        return counts
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +152,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each chunk with their count in its training documents; the end counts as a word."""
+    """Distinct words of each chunk, in order, with their count in its training documents; the end comes last."""
     for batch in batches:
         for i in range(len(batch)):
             texts, held = _texts(batch, i)
@@ -160,7 +161,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(which, ~held[words.texts()], minlength=len(found)).astype(np.int64)
             found, counts = np.append(found.view(np.int64), _END), np.append(counts, (~held).sum())
             chunk = np.full(len(found), batch.column("chunk")[i].as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(chunk), pa.array(found), pa.array(counts)], ["chunk", "word", "n"])
+            place = np.arange(len(found), dtype=np.int32)
+            columns = [pa.array(c) for c in (chunk, place, found, counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "place", "word", "n"])
 
 
 def _piece_counts(pieces: Pieces):
@@ -198,10 +201,8 @@ def _score(pieces: Pieces, tokens: int, distinct: int):
                 counts = np.zeros(len(found) + 1)
                 answers = batch.column("answers")[i]
                 if answers.is_valid:
-                    word, n = (c.to_numpy() for c in answers.values.flatten())
-                    end = word == _END
-                    counts[-1] = n[end].sum()
-                    counts[np.searchsorted(found, word[~end].view(np.uint64))] = n[~end]
+                    place, n = (c.to_numpy() for c in answers.values.flatten())
+                    counts[place] = n
                 spelled = np.exp(Lattice(pieces, words.data, words.start[one], words.stop[one]).forward()[0]) if len(found) else np.empty(0)
                 spelled = np.maximum(np.append(spelled, 0.0), 1e-300)
                 base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
@@ -235,7 +236,7 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     pieces = Pieces(ranks)
     source = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
     chunks = saved(source.mapInArrow(_chunks, _CHUNK), "lm-chunks")
-    words = chunks.mapInArrow(_word_counts, "chunk long, word long, n long")
+    words = chunks.mapInArrow(_word_counts, "chunk long, place int, word long, n long")
     counts = saved(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "lm-words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
@@ -244,5 +245,5 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     expected[used.column("piece").to_numpy()] = used.column("n").to_numpy()
     pieces.learn(expected[:-1], expected[-1])
 
-    answers = words.select("chunk", "word").join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("word", "n")).alias("answers"))
+    answers = words.select("chunk", "place", "word").join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("answers"))
     return chunks.join(answers, "chunk", "left").mapInArrow(_score(pieces, tokens, distinct), _SCORES)

@@ -10,5 +10,5 @@ from jobsight.config import new_work_folder
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and read it back, so that no lost executor makes it run again."""
     path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
