@@ -1,13 +1,14 @@
 """Command line: run the weekly refresh or print a report.
 
     python -m jobsight weekly --store STORE --responses DIR --crawl DIR [--seed TABLES] [--run-date YYYY-MM-DD]
-    python -m jobsight report NAME --tables TABLES [--limit N]
+    python -m jobsight report NAME (--tables TABLES | --store STORE [--seed TABLES]) [--limit N]
     python -m jobsight list
 
 `weekly` ingests the landed responses, enriches from the crawl history and
 tags untagged postings, committing each stage to the store folder (which may
 start from a seed folder of tables), and prints the run's counters.  `report`
-runs one of the reports in `jobsight.catalog` over a folder of tables.
+runs one of the reports in `jobsight.catalog` over a folder of tables or over the
+newest version of a store.
 """
 
 from __future__ import annotations
@@ -43,7 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     weekly.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
     report = sub.add_parser("report", help="print one report")
     report.add_argument("name")
-    report.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <table>.parquet inputs")
+    source.add_argument("--store", help="store folder that `weekly` writes")
+    report.add_argument("--seed", help="folder of seed tables the store started from")
     report.add_argument("--limit", type=int, default=50)
     sub.add_parser("list", help="list report and job names")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
@@ -63,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
         reports = _reports()
         if args.name not in reports:
             parser.error(f"unknown report {args.name!r}; see `python -m jobsight list`")
-        reports[args.name](spark, args.tables).show(args.limit, truncate=False)
+        reports[args.name](spark, args.tables or PostingStore(args.store, seed=args.seed)).show(args.limit, truncate=False)
 
 
 if __name__ == "__main__":

@@ -2,7 +2,8 @@
 
 `root` is a folder holding the input tables as `<name>.parquet`:
 search_responses, crawl_pages, stored_postings, legacy_postings and
-stored_skills.  Read-only reports return lazy DataFrames.  Jobs that change
+stored_skills.  Reports on postings and skills also take a `PostingStore` and
+then read its newest version.  Read-only reports return lazy DataFrames.  Jobs that change
 the store run against a fresh store seeded from `root` (the seed tables are
 only read) under the session's shared checkpoint folder, commit there, and
 return what they committed, read back.
@@ -29,11 +30,15 @@ from jobsight.sources.store import PostingStore
 from jobsight.streaming import landed as streams
 
 
-def _store(spark: SparkSession, root: str) -> DataFrame:
+def _store(spark: SparkSession, root: str | PostingStore) -> DataFrame:
+    if isinstance(root, PostingStore):
+        return root.current_postings(spark)
     return tables.load_store(spark, root)
 
 
-def _skills(spark: SparkSession, root: str) -> DataFrame:
+def _skills(spark: SparkSession, root: str | PostingStore) -> DataFrame:
+    if isinstance(root, PostingStore):
+        return root.current_skills(spark)
     return tables.read_stored_skills(spark, root)
 
 
@@ -191,7 +196,7 @@ def replay_weekly_history(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_postings(spark: SparkSession, root: str) -> DataFrame:
     """Ingest landed responses as a stream into the store; the final store."""
     store = _fresh_store(spark, root, "stream-ingest")
-    source = streams.read_landed_stream(spark, root, file_glob="search_responses.parquet")
+    source = streams.read_landed_stream(spark, *tables.stream_location(spark, root, "search_responses"))
     streams.run_stream(source, streams.landed_batch_writer(store, "ingest"), f"{store.root}/_checkpoint")
     return streams.stream_postings_result(spark, store)
 
@@ -201,7 +206,7 @@ def stream_landed_responses(spark: SparkSession, root: str) -> DataFrame:
     store = _fresh_store(spark, root, "stream-refresh")
     responses = tables.read_landed_responses(spark, root)
     run_date = _latest(responses, "pulled_date")
-    source = streams.read_landed_stream(spark, root, file_glob="search_responses.parquet")
+    source = streams.read_landed_stream(spark, *tables.stream_location(spark, root, "search_responses"))
     writer = streams.landed_batch_writer(store, "refresh", crawl=tables.read_crawl_pages(spark, root), run_date=run_date)
     streams.run_stream(source, writer, f"{store.root}/_checkpoint")
     return streams.stream_postings_result(
@@ -212,7 +217,7 @@ def stream_landed_responses(spark: SparkSession, root: str) -> DataFrame:
 def stream_crawl_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Apply crawl fetches to the store as they arrive; final (id, full_description)."""
     store = _fresh_store(spark, root, "stream-crawl")
-    source = streams.read_crawl_stream(spark, root, file_glob="crawl_pages.parquet")
+    source = streams.read_crawl_stream(spark, *tables.stream_location(spark, root, "crawl_pages"))
     streams.run_stream(source, streams.crawl_batch_writer(store, "crawl"), f"{store.root}/_checkpoint")
     return streams.stream_postings_result(spark, store, ["id", "full_description"])
 

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import MIN_PAGE_TEXT_LENGTH, fetch_is_usable, html_to_text, html_to_text_sql
-from jobsight.operators.parallelism import spread_for_cpu
 from jobsight.schemas import POSTING_COLUMNS
 from jobsight.sources.tables import STORE_SQL
 
@@ -45,13 +44,13 @@ def attach_pages(store: DataFrame, crawl: DataFrame) -> DataFrame:
 
 def page_texts(crawl: DataFrame) -> DataFrame:
     """(fetch_id, text) for every fetch that returned markup."""
-    fetched = spread_for_cpu(crawl.where(F.col("html").isNotNull()))
+    fetched = crawl.where(F.col("html").isNotNull())
     return fetched.select("fetch_id", html_to_text(F.col("html")).alias("text"))
 
 
 def usable_pages(crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
     """(fetch_id, url, fetched_at, text) of fetches that loaded with enough text."""
-    loaded = spread_for_cpu(crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull()))
+    loaded = crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull())
     texts = loaded.select("fetch_id", "url", "fetched_at", "status", "html", html_to_text(F.col("html")).alias("text"))
     return texts.where(fetch_is_usable(F.col("status"), F.col("html"), F.col("text"), min_length)).select(
         "fetch_id", "url", "fetched_at", "text"
@@ -61,7 +60,7 @@ def usable_pages(crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> Da
 def earliest_usable_page(crawl: DataFrame, urls: DataFrame | None = None, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
     """(url, text): the earliest usable fetch per URL, optionally only for `urls`."""
     # Spread the crawl itself: the worklist side must not count toward the decision.
-    candidates = spread_for_cpu(crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull()))
+    candidates = crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull())
     if urls is not None:
         candidates = candidates.join(urls.select(F.col("redirect_url").alias("url")).distinct(), on="url", how="left_semi")
     usable = usable_pages(candidates, min_length)

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.operators.joins import broadcast_if_small
 from jobsight.schemas import POSTING_COLUMNS
 from jobsight.sources.responses import result_counts, sightings
 from jobsight.sources.tables import STORE_SQL
@@ -96,14 +95,13 @@ def apply_ingest(store: DataFrame, firsts: DataFrame, fills: DataFrame | None =
     """The store after ingest: backfilled stored rows plus new postings.
 
     Only narrow (id, source_id) columns meet the run's sightings; the wide
-    stored rows pick up their backfill through a broadcast join when the
-    run's backfills are few, so the store itself is read once and written
-    once without a shuffle.  `fills` may be passed in already computed
+    stored rows pick up their backfill in a join by id, which Spark turns into
+    a broadcast join by its own size estimate.  `fills` may be passed in already computed
     (id, filled_url), e.g. persisted by the caller.
     """
     if fills is None:
         fills = url_fills(firsts, store)
-    kept = store.join(broadcast_if_small(fills.select("id", "filled_url")), on="id", how="left").select(
+    kept = store.join(fills.select("id", "filled_url"), on="id", how="left").select(
         *[F.coalesce(F.col("redirect_url"), F.col("filled_url")).alias(c) if c == "redirect_url" else F.col(c) for c in POSTING_COLUMNS]
     )
     return kept.unionByName(new_postings_from(firsts, store))
@@ -119,11 +117,20 @@ def ingest_run_stats_from(responses: DataFrame, fresh: DataFrame, decoded: bool
     """fetched and new per search query plus a total row (search_query NULL)."""
     fetched = result_counts(responses, decoded).groupBy("search_query").agg(F.sum("results").alias("fetched"))
     created = fresh.groupBy("search_query").agg(F.count(F.lit(1)).alias("new"))
-    per_query = fetched.join(created, on="search_query", how="left")
-    return per_query.rollup("search_query").agg(
+    per_query = fetched.join(created, on="search_query", how="left").select(
+        F.explode(F.array(F.struct("search_query", F.lit(False).alias("total")), F.struct(F.lit(None).cast("string").alias("search_query"), F.lit(True).alias("total")))).alias("k"),
+        "fetched",
+        "new",
+    )
+    # A zero row keeps the total there when no response was used.
+    none = responses.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("search_query"), F.lit(True).alias("total"), F.lit(0).alias("fetched"), F.lit(0).alias("new")
+    )
+    rows = per_query.select("k.search_query", "k.total", "fetched", "new").unionByName(none)
+    return rows.groupBy("search_query", "total").agg(
         F.coalesce(F.sum("fetched"), F.lit(0)).cast("long").alias("fetched"),
         F.coalesce(F.sum("new"), F.lit(0)).cast("long").alias("new"),
-    )
+    ).drop("total")
 
 
 def ingest_run_stats(responses: DataFrame, store: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def ingest_job(spark: SparkSession, store: PostingStore, responses: DataFrame, s
         else:
             changed = changed_partitions(fills.select("pulled_date").unionByName(fresh.select("pulled_date")))
             written = store.write_postings(after, only=changed)
-        quarantine_folder = store.write_quarantine(quarantined(decoded, decoded=True))
+        quarantine_folder = store.write_quarantine(store.not_yet_quarantined(spark, state, quarantined(decoded, decoded=True)))
     finally:
         fills.unpersist()
         firsts.unpersist()
@@ -165,7 +165,7 @@ def migrate_job(spark: SparkSession, store: PostingStore, state: StoreState | No
 def quarantine_job(spark: SparkSession, store: PostingStore, responses: DataFrame, state: StoreState | None = None) -> JobOutcome:
     """Write responses that yield nothing to the quarantine table."""
     state = state or store.state(spark)
-    folder = store.write_quarantine(quarantined(responses))
+    folder = store.write_quarantine(store.not_yet_quarantined(spark, state, quarantined(responses)))
     return JobOutcome(store.commit(spark, state, quarantine=state.quarantine + (folder,)), {})
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.operators.parallelism import spread_for_cpu
 from jobsight.schemas import SEARCH_PAYLOAD_SCHEMA
 
 MAX_RESULTS_PER_RESPONSE = 1000
@@ -21,6 +20,7 @@ MAX_RESULTS_PER_RESPONSE = 1000
 QUARANTINE_FAILED_STATUS = "failed_status"
 QUARANTINE_NO_BODY = "no_body"
 QUARANTINE_UNDECODABLE = "undecodable"
+QUARANTINE_TOO_MANY_RESULTS = "too_many_results"
 
 
 def status_ok(status: Column) -> Column:
@@ -32,20 +32,29 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
     JSON validity is checked on its own (`json_object_keys` is NULL for text
     that is not a JSON object), so a result field of an unexpected type only
-    nulls that field instead of discarding the response.  Parsing is CPU work,
-    so a small landed table is spread over all cores first.
+    nulls that field instead of discarding the response.  That check stops at
+    the end of the object, so the body must also stand as one element of an
+    array and as a member of an object, which rules out text after it.  More
+    results than `seq` has room for would take the next response's numbers, so
+    such a response is set aside.
     """
-    responses = spread_for_cpu(responses)
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
+    body = F.col("body")
+    is_object = (
+        F.json_object_keys(body).isNotNull()
+        & F.json_object_keys(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull()
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    )
     reason = (
         F.when(~status_ok(F.col("status")), F.lit(QUARANTINE_FAILED_STATUS))
         .when(F.col("body").isNull(), F.lit(QUARANTINE_NO_BODY))
         .when(~is_object, F.lit(QUARANTINE_UNDECODABLE))
     )
-    return responses.withColumn("reason", reason).withColumn(
+    parsed = responses.withColumn("reason", reason).withColumn(
         "payload",
         F.when(F.col("reason").isNull(), F.from_json(F.col("body"), SEARCH_PAYLOAD_SCHEMA)),
     )
+    too_many = F.size("payload.results") > MAX_RESULTS_PER_RESPONSE
+    return parsed.withColumn("reason", F.when(too_many, F.lit(QUARANTINE_TOO_MANY_RESULTS)).otherwise(F.col("reason")))
 
 
 def used_responses(responses: DataFrame, decoded: bool = False) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be updated in place, so a job that changes the store
 writes its output to fresh folders and then commits by creating the next
-numbered file in `_commits/`.  Creating that file fails if it already exists,
-so of two writers racing for the same version only one wins, and a job that
+numbered file in `_commits/`: a complete draft is renamed, which fails if the
+name is taken, so of two writers racing for the same version only one wins, and a job that
 dies before committing leaves only unreferenced folders behind.  Each commit
 records the whole state:
 
@@ -64,6 +64,22 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _rename_to_new(spark: SparkSession, source, target: str) -> None:
+    """Give a complete file its final name, unless that name is taken."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(source, path, options)
+    except Exception as exc:
+        if "FileAlreadyExistsException" in str(exc):
+            raise CommitConflict(f"{target} was committed by another writer") from exc
+        raise
+
+
 @dataclass(frozen=True)
 class StoreState:
     version: int = 0
@@ -130,15 +146,14 @@ class PostingStore:
     def commit(self, spark: SparkSession, base: StoreState, **changes) -> StoreState:
         """Atomically publish `base` with `changes` as the next version."""
         new = replace(base, version=base.version + 1, **changes)
-        fs, jpath = _fs(spark, self._commit_path(new.version))
-        try:
-            out = fs.create(jpath, False)
-        except Exception as exc:
-            raise CommitConflict(f"store version {new.version} was committed by another writer") from exc
+        target = self._commit_path(new.version)
+        fs, draft = _fs(spark, f"{target}.{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(new.to_json().encode("utf-8")))
         finally:
             out.close()
+        _rename_to_new(spark, draft, target)
         return new
 
     def new_folder(self, kind: str) -> str:
@@ -174,6 +189,10 @@ class PostingStore:
             return spark.createDataFrame([], QUARANTINE_SCHEMA)
         return spark.read.schema(QUARANTINE_SCHEMA).parquet(*state.quarantine)
 
+    def not_yet_quarantined(self, spark: SparkSession, state: StoreState, rows: DataFrame) -> DataFrame:
+        """Set-aside responses that an earlier run has not recorded."""
+        return rows.join(self.quarantine_at(spark, state).select("response_seq"), "response_seq", "left_anti")
+
     def current_postings(self, spark: SparkSession) -> DataFrame:
         return self.postings_at(spark, self.state(spark))
 

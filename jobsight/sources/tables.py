@@ -71,6 +71,18 @@ def legacy_in_current_layout(legacy: DataFrame) -> DataFrame:
     )
 
 
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name (NULL for all files) that a file stream needs to read a whole table.
+
+    A table is a folder of part files or a single file. A missing table is an error.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table {name} in {root}")
+    return (str(path), None) if files.getFileStatus(path).isDirectory() else (root, f"{name}.parquet")
+
+
 def combine_store(stored: DataFrame, legacy: DataFrame) -> DataFrame:
     """stored postings plus migrated legacy postings; stored rows win an id clash.
 

@@ -28,7 +28,7 @@ from jobsight.operators.enrich import earliest_usable_page, enrich_store, filled
 from jobsight.operators.ingest import STREAM_ORDER, apply_ingest, first_sightings, new_postings_from, url_fills
 from jobsight.operators.tagging import skill_rows_from, tag_texts, unprocessed_postings
 from jobsight.schemas import CRAWL_SCHEMA, LANDED_RESPONSE_SCHEMA, POSTING_COLUMNS
-from jobsight.sources.responses import quarantined, sightings
+from jobsight.sources.responses import quarantined, sightings, used_responses
 from jobsight.sources.store import PostingStore, changed_partitions
 from jobsight.sources.tables import STORE_SQL
 from jobsight.operators.enrich import enriched_sql, pages_sql
@@ -100,8 +100,9 @@ def landed_batch_writer(
             if cached is not None:
                 cached.unpersist()
         postings_map = store.postings_after(state, written)
-        quarantine_folder = store.write_quarantine(quarantined(responses))
-        processed_folder = store.write_processed(responses.select("response_seq").distinct())
+        quarantine_folder = store.write_quarantine(store.not_yet_quarantined(spark, state, quarantined(responses)))
+        # A response that failed may land again in good order, so only used ones count as processed.
+        processed_folder = store.write_processed(used_responses(responses).select("response_seq").distinct())
         changes = {
             "quarantine": state.quarantine + (quarantine_folder,),
             "processed": state.processed + (processed_folder,),
