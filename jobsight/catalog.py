@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from jobsight.config import new_work_folder
 from jobsight.operators import enrich as enrich_ops
 from jobsight.operators import ingest as ingest_ops
-from jobsight.operators import cleaning, integrity, reports, tagging
+from jobsight.operators import cleaning, integrity, market, reports, tagging
+from jobsight.operators.options import with_role_option
 from jobsight.plans import jobs
 from jobsight.plans.dashboard import dashboard_panels as _dashboard_panels
 from jobsight.sources import tables
+from jobsight.sources.responses import sightings
 from jobsight.sources.store import PostingStore
 from jobsight.streaming import landed as streams
 
@@ -182,6 +184,18 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.counters_frame(spark, [counters], jobs.WEEKLY_COUNTERS)
 
 
+def refresh_and_report(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly refresh, then the headline figures per role option of the store it wrote."""
+    store = _fresh_store(spark, root, "refresh")
+    responses = tables.read_landed_responses(spark, root)
+    before = store.state(spark)
+    jobs.weekly_refresh(spark, store, responses, tables.read_crawl_pages(spark, root), _latest(responses, "pulled_date"))
+    created = store.current_postings(spark).join(store.postings_at(spark, before).select("id"), "id", "left_anti")
+    created = with_role_option(created.select("search_query")).groupBy("role_option").agg(F.count("*").alias("new_postings"))
+    figures = kpi_summary(spark, store).join(created, "role_option", "left")
+    return figures.withColumn("new_postings", F.coalesce("new_postings", F.lit(0)))
+
+
 def replay_weekly_history(spark: SparkSession, root: str) -> DataFrame:
     """Replay the weekly refresh once per pull week in order; counters per week."""
     store = _fresh_store(spark, root, "replay")
@@ -414,3 +428,28 @@ def normalize_titles_locations(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard panel for every role option, in one long table."""
     return _dashboard_panels(_skills(spark, root), _store(spark, root))
+
+
+# --- the market ------------------------------------------------------------------------------
+
+
+def pages_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """The crawler's next batch: addresses whose postings still wait for full text."""
+    return enrich_ops.pages_to_fetch(_store(spark, root), tables.read_crawl_pages(spark, root))
+
+
+def salary_by_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Median advertised salary bounds per role option and skill."""
+    return market.salary_by_skill(_skills(spark, root), _store(spark, root))
+
+
+def skills_wanted_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which skills employers ask for together, with share and lift."""
+    return market.skills_wanted_together(_skills(spark, root), _store(spark, root))
+
+
+def posting_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """How long each posting stayed on the market and whether it is still open."""
+    stored = tables.read_stored_postings(spark, root).select("source_id", "posted_date", "pulled_date")
+    legacy = tables.legacy_in_current_layout(tables.read_legacy_postings(spark, root)).select(*stored.columns)
+    return market.posting_lifespans(stored.unionByName(legacy), sightings(tables.read_landed_responses(spark, root)))

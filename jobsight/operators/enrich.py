@@ -69,6 +69,29 @@ def earliest_usable_page(crawl: DataFrame, urls: DataFrame | None = None, min_le
     )
 
 
+def pages_to_fetch(store: DataFrame, crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
+    """Worklist addresses without a usable fetch: postings waiting, attempts so far and the latest attempt.
+
+    Markup is judged where it is read and only narrow columns are shuffled; both
+    sides are one row per address before they meet.
+    """
+    waiting = worklist(store).groupBy(F.col("redirect_url").alias("url")).agg(F.count("*").alias("postings"))
+    usable = F.coalesce(fetch_is_usable(F.col("status"), F.col("html"), html_to_text(F.col("html")), min_length), F.lit(False))
+    tried = crawl.select("url", "fetch_id", "fetched_at", "status", usable.alias("usable")).groupBy("url").agg(
+        F.count("*").alias("attempts"),
+        F.max(F.struct("fetched_at", "fetch_id", "status")).alias("last"),
+        F.max("usable").alias("done"),
+    )
+    todo = waiting.join(tried, "url", "left").where(~F.coalesce("done", F.lit(False)))
+    return todo.select(
+        "url",
+        "postings",
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.col("last.fetched_at").alias("last_fetched_at"),
+        F.col("last.status").alias("last_status"),
+    )
+
+
 def page_updates(store: DataFrame, crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
     """(id, redirect_url, full_description) for every worklist posting; NULL text when skipped."""
     work = worklist(store)
@@ -169,3 +192,16 @@ FROM work w LEFT JOIN best b ON b.url = w.redirect_url
 ENRICH_FROM_CRAWL_SQL = "WITH " + STORE_SQL + "," + pages_sql() + enriched_sql() + "\nSELECT * FROM enriched"
 
 STREAM_CRAWL_ENRICHMENT_SQL = "WITH " + STORE_SQL + "," + pages_sql() + enriched_sql() + "\nSELECT id, full_description FROM enriched"
+
+PAGES_TO_FETCH_SQL = "WITH " + STORE_SQL + "," + pages_sql() + """,
+tried AS (
+    SELECT url, count(*) AS attempts, arg_max(fetched_at, (fetched_at, fetch_id)) AS last_fetched_at,
+           arg_max(status, (fetched_at, fetch_id)) AS last_status
+    FROM crawl_pages GROUP BY url
+)
+SELECT w.redirect_url AS url, count(*) AS postings, coalesce(any_value(t.attempts), 0) AS attempts,
+       any_value(t.last_fetched_at) AS last_fetched_at, any_value(t.last_status) AS last_status
+FROM work w LEFT JOIN tried t ON t.url = w.redirect_url
+WHERE w.redirect_url NOT IN (SELECT url FROM usable)
+GROUP BY w.redirect_url
+"""

@@ -10,12 +10,13 @@ takes that seq as its id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.schemas import SEARCH_PAYLOAD_SCHEMA
+from jobsight.schemas import LANDED_RESPONSE_SCHEMA, SEARCH_PAYLOAD_SCHEMA
 
 MAX_RESULTS_PER_RESPONSE = 1000
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 QUARANTINE_FAILED_STATUS = "failed_status"
 QUARANTINE_NO_BODY = "no_body"
@@ -23,6 +24,14 @@ QUARANTINE_UNDECODABLE = "undecodable"
 QUARANTINE_TOO_MANY_RESULTS = "too_many_results"
 
 
+def read_json_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses saved as JSON lines: one object per response, its payload as text in ``body``.
+
+    A payload is text here, so a damaged one costs only its own response.
+    """
+    return spark.read.schema(LANDED_RESPONSE_SCHEMA).option("timestampFormat", JSON_TIMESTAMP).json(folder)
+
+
 def status_ok(status: Column) -> Column:
     return (status >= 200) & (status < 400)
 
