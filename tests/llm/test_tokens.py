@@ -1,5 +1,6 @@
 import math
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from jobsight.config import new_work_folder
 from jobsight.llm.byte_bpe import PairRanks, decode, encode, load_ranks, merge_pieces
 from jobsight.llm.lattice_model import Lattice, Pieces, score_documents
 from jobsight.llm.token_counts import count_tokens
-from jobsight.llm.token_files import build_grammar, expand, read_token_files, write_token_files
+from jobsight.llm.token_files import build_grammar, cut_texts, expand, read_token_files, write_token_files
 from tests.llm.helpers import docs_frame, text
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,3 +106,13 @@ def test_scores_of_documents(spark, ranks):
     assert found[3].base_score == pytest.approx(base)
     assert all(r.score < 0 for r in found.values())
     assert score_documents(spark.createDataFrame([], "doc_id long, text string, held_out boolean"), ranks).count() == 0
+
+
+def test_pieces_cut_from_texts_encode_as_the_whole_text_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = Tokenizer.from_str(file.read())
+    draw, parts = random.Random(5), ["a", "B7", "é", "½", " ", "  ", "\n", " ", "　", " ", "'s", "'", ".", "(", "漢", "д", "🙂", "\x1f"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
+    for text, pieces in zip(texts[5:], cut_texts(pa.array(texts).slice(5)).to_pylist(), strict=True):
+        assert "".join(pieces) == text
+        assert [i for p in pieces for i in tokenizer.encode(p, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
