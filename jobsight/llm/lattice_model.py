@@ -5,6 +5,8 @@ vocabulary, by a forward recursion in log space. Piece scores start from the
 vocabulary's ranks and are re-estimated from the distinct training words. Words
 seen in training also have an edge of their own across the lattice, weighted by
 their count, and the pieces share the mass left for unseen words (Witten-Bell).
+Texts repeat their own words, so each word is also guessed from the words before
+it in its text; that guess weighs more the fewer of those were new.
 
 Corpus counts never gather in one place: documents are kept in chunks, each chunk
 asks for the counts of its distinct words, and the answers come back by a join.
@@ -28,6 +30,7 @@ from jobsight.llm.words import Words, find_words, slices, spans
 CHUNK_BYTES = 8 << 20
 MAX_PIECE_BYTES = 8
 LOCAL_ROUNDS = 2
+NEW_WORD_WEIGHT = 5.0
 _END = 1
 _NEVER = -1e30
 _CHUNK = "chunk long, doc_ids array<bigint>, held_out array<boolean>, texts array<string>"
@@ -136,6 +139,19 @@ def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(words.hashes, return_index=True, return_inverse=True)
 
 
+def _earlier(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word: how often it occurred before in its text, and the number of distinct words before it."""
+    text, at = words.texts(), np.arange(len(words.hashes))
+    order = np.argsort(words.hashes, kind="stable")
+    ranked, owner = words.hashes[order], text[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (ranked[1:] != ranked[:-1]) | (owner[1:] != owner[:-1])
+    same = np.empty(len(order), dtype=np.int64)
+    same[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    distinct = np.append(0, np.cumsum(same == 0))
+    return same, distinct[:-1] - distinct[words.first[text]]
+
+
 def _texts(row: pa.RecordBatch, i: int) -> tuple[pa.Array, np.ndarray]:
     held = row.column("held_out")[i].values.to_numpy(zero_copy_only=False)
     return pc.ascii_lower(row.column("texts")[i].values.fill_null("")), held
@@ -206,17 +222,24 @@ def _score(pieces: Pieces, tokens: int, distinct: int):
                 spelled = np.exp(Lattice(pieces, words.data, words.start[one], words.stop[one]).forward()[0]) if len(found) else np.empty(0)
                 spelled = np.maximum(np.append(spelled, 0.0), 1e-300)
                 base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
-                model = np.log10((counts + max(distinct, 1) * spelled) / (tokens + max(distinct, 1)))
-                text, docs = words.texts(), len(texts)
+                model = (counts + max(distinct, 1) * spelled) / (tokens + max(distinct, 1))
+                text, docs, size = words.texts(), len(texts), np.diff(words.first)
                 add = lambda values: np.bincount(text, values[which], minlength=docs) + values[-1]
+
+                same, new = _earlier(words)
+                before, new = np.arange(len(text)) - words.first[text], new * NEW_WORD_WEIGHT
+                opening = before == 0
+                guess = np.log10((same + np.where(opening, 1, new) * model[which]) / np.where(opening, 1, before + new))
+                unlike = NEW_WORD_WEIGHT * np.bincount(text, same == 0, minlength=docs)
+                end = np.log10(model[-1] * np.where(size == 0, 1, unlike) / np.where(size == 0, 1, size + unlike))
                 columns = [
                     batch.column("doc_ids")[i].values,
                     pa.array(held),
-                    pa.array(np.diff(words.first) + 1),
+                    pa.array(size + 1),
                     pa.array(add((counts > 0).astype(float)).astype(np.int64)),
                     pa.array(np.full(docs, tokens, dtype=np.int64)),
                     pa.array(add(base)),
-                    pa.array(add(model)),
+                    pa.array(np.bincount(text, guess, minlength=docs) + end),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SCORES.split(", ")])
 
@@ -246,4 +269,5 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     pieces.learn(expected[:-1], expected[-1])
 
     answers = words.select("chunk", "place", "word").join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("answers"))
-    return chunks.join(answers, "chunk", "left").mapInArrow(_score(pieces, tokens, distinct), _SCORES)
+    # Hashing the answers spares the texts a sort, which would write them to disk once more.
+    return chunks.join(answers.hint("shuffle_hash"), "chunk", "left").mapInArrow(_score(pieces, tokens, distinct), _SCORES)

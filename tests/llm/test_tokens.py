@@ -108,6 +108,22 @@ def test_scores_of_documents(spark, ranks):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string, held_out boolean"), ranks).count() == 0
 
 
+def test_words_are_also_guessed_from_earlier_words_of_their_text(spark, ranks):
+    long = "the zyx the cat zyx zyx the dog"
+    held = ["", *sorted(set(long.split())), long, long]
+    rows = [(-1, "the cat and the dog", False)] + [(i, t, True) for i, t in enumerate(held)]
+    scores = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), ranks).collect()}
+    end = 10 ** scores[0]
+    alone = {w: 10 ** scores[i] / (5 * end / 6) for i, w in enumerate(held[1:-2], 1)}
+    expected, before = 0.0, []
+    for word in [*long.split(), None]:
+        new = 5 * len(set(before))
+        chance = end if word is None else alone[word]
+        expected += math.log10((before.count(word) + new * chance) / (len(before) + new) if before else chance)
+        before.append(word)
+    assert scores[len(held) - 2] == scores[len(held) - 1] == pytest.approx(expected)
+
+
 def test_pieces_cut_from_texts_encode_as_the_whole_text_does():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = Tokenizer.from_str(file.read())
