@@ -33,7 +33,6 @@ LOCAL_ROUNDS = 2
 NEW_WORD_WEIGHT = 5.0
 _END = 1
 _NEVER = -1e30
-_CHUNK = "chunk long, doc_ids array<bigint>, held_out array<boolean>, texts array<string>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -152,18 +151,22 @@ def _earlier(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return same, distinct[:-1] - distinct[words.first[text]]
 
 
-def _texts(row: pa.RecordBatch, i: int) -> tuple[pa.Array, np.ndarray]:
-    held = row.column("held_out")[i].values.to_numpy(zero_copy_only=False)
-    return pc.ascii_lower(row.column("texts")[i].values.fill_null("")), held
+def _documents(packed: pa.Scalar) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Ids, whether they are held out, and texts of a chunk's documents."""
+    docs = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+    return docs.column(0), docs.column(1).to_numpy(zero_copy_only=False), pc.ascii_lower(docs.column(2).fill_null(""))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for at, part in slices(batch.column(2), CHUNK_BYTES):
-            bounds = pa.array([0, len(part)], pa.int32())
-            lists = [pa.ListArray.from_arrays(bounds, c) for c in (*(batch.column(i).slice(at, len(part)) for i in (0, 1)), part)]
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists], ["chunk", "doc_ids", "held_out", "texts"])
+            docs = batch.slice(at, len(part))
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(docs)
+            columns = [pa.array([number], pa.int64()), pa.array([packed.getvalue().to_pybytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "docs"])
             number += 1
 
 
@@ -171,7 +174,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each chunk, in order, with their count in its training documents; the end comes last."""
     for batch in batches:
         for i in range(len(batch)):
-            texts, held = _texts(batch, i)
+            _, held, texts = _documents(batch.column("docs")[i])
             words = find_words(texts)
             found, _, which = _distinct(words)
             counts = np.bincount(which, ~held[words.texts()], minlength=len(found)).astype(np.int64)
@@ -189,7 +192,7 @@ def _piece_counts(pieces: Pieces):
         total, types = np.zeros(len(pieces.scores)), 0
         for batch in batches:
             for i in range(len(batch)):
-                texts, held = _texts(batch, i)
+                _, held, texts = _documents(batch.column("docs")[i])
                 words = find_words(texts.filter(pa.array(~held)))
                 if len(words.hashes):
                     found, one, _ = _distinct(words)
@@ -211,7 +214,7 @@ def _score(pieces: Pieces, tokens: int, distinct: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                texts, held = _texts(batch, i)
+                ids, held, texts = _documents(batch.column("docs")[i])
                 words = find_words(texts)
                 found, one, which = _distinct(words)
                 counts = np.zeros(len(found) + 1)
@@ -233,7 +236,7 @@ def _score(pieces: Pieces, tokens: int, distinct: int):
                 unlike = NEW_WORD_WEIGHT * np.bincount(text, same == 0, minlength=docs)
                 end = np.log10(model[-1] * np.where(size == 0, 1, unlike) / np.where(size == 0, 1, size + unlike))
                 columns = [
-                    batch.column("doc_ids")[i].values,
+                    ids,
                     pa.array(held),
                     pa.array(size + 1),
                     pa.array(add((counts > 0).astype(float)).astype(np.int64)),
@@ -258,7 +261,7 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     pieces = Pieces(ranks)
     source = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
-    chunks = saved(source.mapInArrow(_chunks, _CHUNK), "lm-chunks")
+    chunks = saved(source.mapInArrow(_chunks, "chunk long, docs binary"), "lm-chunks")
     words = chunks.mapInArrow(_word_counts, "chunk long, place int, word long, n long")
     counts = saved(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "lm-words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
