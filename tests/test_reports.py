@@ -135,3 +135,32 @@ def test_dashboard_panels_agree_with_the_reports(spark, sf001):
     summary = catalog.dataset_summary(spark, sf001).first()
     assert header["postings"][0] == summary.postings and header["last_pull"][1] == summary.last_pull_text
     panels.unpersist()
+
+
+def test_console_report_with_ties_repeats_orphans_and_no_role(spark):
+    skills, store = frames(
+        spark,
+        [posting(1, "a", query="r1"), posting(2, "b", query="r2"), posting(3, "c", query=None)],
+        [
+            skill(1, 1, "SQL"), skill(2, 1, "SQL"), skill(3, 1, "Python"), skill(4, 2, "Python"),
+            skill(5, 3, "AWS", "Cloud"), skill(6, 99, "AWS", "Cloud"), skill(7, 3, "pandas", "Analysis"), skill(8, 3, "Tableau", "Analysis"),
+        ],
+    )
+    got = {(r.section, r.grp, r["rank"]): (r.skill, r.category, r.postings) for r in reports.skills_console_report(skills, store).collect()}
+    assert got == {
+        ("overall", None, 1): ("AWS", "Cloud", 2),
+        ("overall", None, 2): ("Python", "Language", 2),
+        ("overall", None, 3): ("SQL", "Language", 2),
+        ("overall", None, 4): ("Tableau", "Analysis", 1),
+        ("overall", None, 5): ("pandas", "Analysis", 1),
+        ("role", "r1", 1): ("SQL", None, 2),
+        ("role", "r1", 2): ("Python", None, 1),
+        ("role", "r2", 1): ("Python", None, 1),
+        ("category", "Analysis", 1): ("Tableau", "Analysis", 1),
+        ("category", "Analysis", 2): ("pandas", "Analysis", 1),
+        ("category", "Cloud", 1): ("AWS", "Cloud", 2),
+        ("category", "Language", 1): ("Python", "Language", 2),
+        ("category", "Language", 2): ("SQL", "Language", 2),
+    }
+    counts = {(r.search_query, r.skill): r.postings for r in reports.role_skill_counts(skills, store).collect()}
+    assert counts == {("r1", "SQL"): 2, ("r1", "Python"): 1, ("r2", "Python"): 1, (None, "AWS"): 1, (None, "pandas"): 1, (None, "Tableau"): 1}
