@@ -9,11 +9,13 @@ word with an alignment limited to a band around the diagonal.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from jobsight.llm.components import components
 from jobsight.llm.tables import saved
@@ -22,6 +24,8 @@ from jobsight.llm.words import find_words, mix, slices, windows
 RUN_WORDS = 5
 SKETCHES = 32
 MIN_SIMILARITY = 0.8
+BLOCK_DOCUMENTS = 512
+PROFILE_BYTES = 128
 _FAR = np.int32(1 << 29)
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -159,6 +163,77 @@ def _sketches(texts: pa.Array) -> pa.Array:
     return sketch_texts(texts)
 
 
+@F.arrow_udf(BinaryType())
+def _profiles(texts: pa.Array) -> pa.Array:
+    """Number of words of each text (four bytes), then how many fall in each of some buckets (up to 255)."""
+    out = []
+    for _, part in slices(texts):
+        words = find_words(part)
+        bucket = words.texts() * PROFILE_BYTES + (words.hashes >> np.uint64(57)).astype(np.int64)
+        counts = np.bincount(bucket, minlength=len(part) * PROFILE_BYTES).reshape(len(part), PROFILE_BYTES)
+        sizes = np.diff(words.first).astype("<i4").view(np.uint8).reshape(len(part), 4)
+        out += [row.tobytes() for row in np.hstack([sizes, np.minimum(counts, 255).astype(np.uint8)])]
+    return pa.array(out, pa.binary())
+
+
+def _members(block: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, classes, numbers of words and bucket counts of a block's documents."""
+    ids, roots, profiles = block.values.flatten()
+    packed = np.frombuffer(b"".join(profiles.to_pylist()), dtype=np.uint8).reshape(len(ids), 4 + PROFILE_BYTES)
+    sizes = np.ascontiguousarray(packed[:, :4]).view("<i4").ravel().astype(np.int64)
+    return ids.to_numpy(), roots.to_numpy(), sizes, packed[:, 4:].astype(np.int16)
+
+
+def _possible(least: float):
+    """Pairs between two blocks that are in different classes and that their profiles don't rule out.
+
+    An edit changes the number of words by one at most, and moves one word
+    between buckets at most, so no pair within the limit of edits is left out.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                ids, roots, sizes, counts = _members(right)
+                a, b = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+                for one, root, size, count in zip(*_members(left), strict=True):
+                    limit = ((1 - least) * np.maximum(sizes, size) + 1e-9).astype(np.int64)
+                    apart = np.abs(sizes - size)
+                    at = np.flatnonzero((roots != root) & (apart <= limit))
+                    moved = np.abs(counts[at] - count).sum(axis=1, dtype=np.int64)
+                    at = at[moved + apart[at] <= 2 * limit[at]]
+                    a.append(np.maximum(ids[at], one))
+                    b.append(np.minimum(ids[at], one))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    return compare
+
+
+def _unchecked(keyed: DataFrame, hubs: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) with a common sketch that ``links`` leaves in different classes, except pairs with a hub.
+
+    Large groups are dealt out in blocks and compared block by block, so no
+    task holds a whole group and no row stands for a single pair until its
+    profiles agree.
+    """
+    classes = components(links).withColumnRenamed("node", "first")
+    # Among three documents every pair has a hub.
+    members = keyed.join(hubs.where("n > 3").select("key", "n"), "key").join(classes, "first", "left")
+    members = saved(members.select("key", "n", "first", F.coalesce("component", "first").alias("root")), "near-text-members")
+    mixed = members.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    members = members.join(mixed.select("key"), "key", "left_semi")
+    profiles = texts.join(members.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    profiles = saved(profiles.select(F.col("id").alias("first"), _profiles("text").alias("profile")), "near-text-profiles")
+
+    count = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
+    dealt = members.join(profiles, "first").withColumns({"blocks": count, "block": F.pmod(F.xxhash64("first"), count).cast("int")})
+    blocks = dealt.groupBy("key", "blocks", "block").agg(F.collect_list(F.struct("first", "root", "profile")).alias("members"))
+    blocks = saved(blocks, "near-text-blocks")
+    left = blocks.select("key", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"), F.col("members").alias("left"))
+    both = left.join(blocks.select("key", "block", F.col("members").alias("right")), ["key", "block"]).select("left", "right")
+    return both.mapInArrow(_possible(least), "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts align."""
 
@@ -176,10 +251,11 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     """Class of every document: ``doc_id``, ``class_id`` (its smallest doc_id) and ``kept``.
 
     Identical texts are one class from the start and only one of them goes on.
-    In each group of documents with a common sketch, all are paired with the
-    smallest and the largest doc_id, never with each other. Each document is
-    first aligned with the partner of most common sketches; further pairs are
-    aligned only where they could join two classes.
+    In each group of documents with a common sketch, all are first paired with
+    the group's hubs, its smallest and its largest doc_id. Each document is
+    aligned with the partner of most common sketches; further pairs are aligned
+    only where they could join two classes. So are, at last, all pairs without a
+    hub, so every two documents with a common sketch are in one class or differ.
 
     NULL counts as an empty text, and all empty texts are one class. Texts under
     five words match identical texts only. A doc_id that repeats gets one row,
@@ -190,7 +266,7 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     copies = signed.groupBy("digest").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
     copies = saved(copies, "near-text-distinct")
     keyed = copies.select("first", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+    hubs = keyed.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("n")).where("low < high")
     hubs = saved(hubs, "near-text-hubs")
     pairs = keyed.join(hubs, "key").select(F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     pairs = saved(pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).count(), "near-text-pairs")
@@ -204,6 +280,8 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
     rest = rest.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
     links = links.union(_verified(rest, texts, least))
+    others = _unchecked(keyed, hubs, links, texts, least).join(pairs, ["a", "b"], "left_anti")
+    links = links.union(_verified(saved(others, "near-text-others"), texts, least))
 
     same = signed.join(copies.select("digest", "first"), "digest").select("id", "first").where("id <> first")
     classes = components(links.union(same))

@@ -67,6 +67,15 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert {r.class_id for r in near_duplicates(docs_frame(spark, rows)).collect()} == {0}
 
 
+def test_near_copies_of_a_passage_that_longer_documents_quote(spark):
+    passage = words(6, 100)
+    changed = [*passage[:50], "changed", *passage[51:]]
+    rows = [(i, " ".join(passage + words(1000 + i, 40))) for i in range(1300) if i not in (600, 601)]
+    rows += [(600, " ".join(passage)), (601, " ".join(changed))]
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs_frame(spark, rows)).collect()}
+    assert found == {i: i for i in range(1300)} | {601: 600}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     points = rng.standard_normal((3500, 12))
