@@ -1,6 +1,6 @@
 """Near-duplicate documents by order-sensitive MinHash and banded alignment.
 
-Every run of five words is labelled with how often it occurred before in the
+Every run of three words is labelled with how often it occurred before in the
 document. A sketch keeps the two smallest of them under one random order, in
 the order of the text, so that documents share it when they agree in wording
 and in sequence. Documents that share any of the sketches are compared word by
@@ -9,6 +9,7 @@ word with an alignment limited to a band around the diagonal.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,10 @@ from jobsight.llm.components import components
 from jobsight.llm.tables import saved
 from jobsight.llm.words import find_words, mix, slices, windows
 
-RUN_WORDS = 5
-SKETCHES = 32
+RUN_WORDS = 3
 MIN_SIMILARITY = 0.8
+#: Share of the pairs exactly at the least similarity that may have no common sketch.
+MAX_MISSED = 0.001
 BLOCK_DOCUMENTS = 512
 PROFILE_BYTES = 128
 _FAR = np.int32(1 << 29)
@@ -49,8 +51,15 @@ def _smallest(values: np.ndarray, first: np.ndarray, text: np.ndarray) -> np.nda
     return hit[np.searchsorted(text[hit], np.arange(len(first)))]
 
 
-def sketch_texts(texts: pa.Array, sketches: int = SKETCHES) -> pa.Array:
-    """Sketches of each text as a list of longs; empty for texts under five words."""
+def sketches_needed(least: float) -> int:
+    """Sketches by which texts with ``1 - least`` of their words changed at random meet, but for ``MAX_MISSED`` of them."""
+    same = least**RUN_WORDS
+    shared = (same / (2 - same)) ** 2
+    return math.ceil(math.log(MAX_MISSED) / math.log1p(-shared)) if shared < 1 else 1
+
+
+def sketch_texts(texts: pa.Array, sketches: int) -> pa.Array:
+    """Sketches of each text as a list of longs; empty for texts under three words."""
     lists = [np.empty((0, sketches), dtype=np.int64)]
     sizes = [np.zeros(1, dtype=np.int32)]
     for _, part in slices(texts):
@@ -158,11 +167,6 @@ def similar(left: pa.Array, right: pa.Array, least: float = MIN_SIMILARITY) -> n
     return out
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _sketches(texts: pa.Array) -> pa.Array:
-    return sketch_texts(texts)
-
-
 @F.arrow_udf(BinaryType())
 def _profiles(texts: pa.Array) -> pa.Array:
     """Number of words of each text (four bytes), then how many fall in each of some buckets (up to 255)."""
@@ -258,11 +262,17 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     hub, so every two documents with a common sketch are in one class or differ.
 
     NULL counts as an empty text, and all empty texts are one class. Texts under
-    five words match identical texts only. A doc_id that repeats gets one row,
+    three words match identical texts only. A doc_id that repeats gets one row,
     which joins the classes of all its texts; rows without doc_id are left out.
     """
+    count = sketches_needed(least)
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def sketches(texts: pa.Array) -> pa.Array:
+        return sketch_texts(texts, count)
+
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).where("id IS NOT NULL")
-    signed = saved(texts.select("id", F.unhex(F.md5("text")).alias("digest"), _sketches("text").alias("keys")), "near-text-sketches")
+    signed = saved(texts.select("id", F.unhex(F.md5("text")).alias("digest"), sketches("text").alias("keys")), "near-text-sketches")
     copies = signed.groupBy("digest").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
     copies = saved(copies, "near-text-distinct")
     keyed = copies.select("first", F.explode("keys").alias("key"))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from jobsight.llm.components import components
-from jobsight.llm.near_text import near_duplicates, similar, without_near_duplicates
+from jobsight.llm.near_text import MIN_SIMILARITY, near_duplicates, similar, sketch_texts, sketches_needed, without_near_duplicates
 from jobsight.llm.near_vectors import near_vectors
 from tests.llm.helpers import docs_frame, text, words
 
@@ -76,6 +76,19 @@ def test_near_copies_of_a_passage_that_longer_documents_quote(spark):
     assert found == {i: i for i in range(1300)} | {601: 600}
 
 
+def test_texts_at_the_least_similarity_share_a_sketch():
+    rng, texts = random.Random(8), []
+    for i in range(1000):
+        base = words(i, 300)
+        changed = list(base)
+        for at in rng.sample(range(300), 60):
+            changed[at] = f"new{at}"
+        texts += [" ".join(base), " ".join(changed)]
+    assert similar(pa.array(texts[::2]), pa.array(texts[1::2])).all()
+    sketches = np.array(sketch_texts(pa.array(texts), sketches_needed(MIN_SIMILARITY)).to_pylist())
+    assert (sketches[::2] == sketches[1::2]).any(axis=1).mean() >= 0.99
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     points = rng.standard_normal((3500, 12))
