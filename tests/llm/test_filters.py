@@ -81,3 +81,59 @@ def test_licences_by_notice_and_folder(spark):
         "z/e.txt": (None, None),
         "top.txt": (None, None),
     }
+
+
+def test_standard_headers_and_licence_texts(spark):
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE\nWARRANTIES OF MERCHANTABILITY. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM.'
+    mit = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+"""
+    apache = """# Copyright 2020 A. Writer
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+"""
+    bsd = """Copyright (c) 2020, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby\ngranted, provided that the above copyright notice and this permission notice appear in all copies."
+    rows = [("m/LICENSE", mit + warranty), ("m/a.c", "int a;"), ("apache.py", apache + "\nimport os\n"), ("b/LICENSE.txt", bsd), ("b/c/d.c", "int d;"), ("mpl.js", mpl + "\nlet a;\n")]
+    rows += [("spdx.c", "// SPDX-License-Identifier: MIT\nint b;"), ("other.c", "// SPDX-License-Identifier: ISC\nint b;"), ("isc.txt", isc), ("warranty.txt", warranty)]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    expected = {"m/LICENSE": "MIT", "m/a.c": "MIT", "apache.py": "Apache-2.0", "b/LICENSE.txt": "BSD", "b/c/d.c": "BSD", "mpl.js": "MPL-2.0", "spdx.c": "MIT"}
+    assert found == expected | {"other.c": None, "isc.txt": None, "warranty.txt": None}
