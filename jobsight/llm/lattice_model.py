@@ -210,6 +210,12 @@ def _piece_counts(pieces: Pieces):
     return count
 
 
+def _log_sum(counts: np.ndarray, weight: np.ndarray | int, logs: np.ndarray) -> np.ndarray:
+    """Logarithm of ``counts + weight * exp(logs)``, also where the exponential is too small for a float."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(counts), np.log(weight) + logs)
+
+
 def _score(pieces: Pieces, tokens: int, distinct: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,19 +228,20 @@ def _score(pieces: Pieces, tokens: int, distinct: int):
                 if answers.is_valid:
                     place, n = (c.to_numpy() for c in answers.values.flatten())
                     counts[place] = n
-                spelled = np.exp(Lattice(pieces, words.data, words.start[one], words.stop[one]).forward()[0]) if len(found) else np.empty(0)
-                spelled = np.maximum(np.append(spelled, 0.0), 1e-300)
+                spelled = Lattice(pieces, words.data, words.start[one], words.stop[one]).forward()[0] if len(found) else np.empty(0)
+                # Training texts all have an end; without any, it is as likely as the end of a word.
+                spelled = np.append(spelled, -np.inf if tokens else pieces.stop)
                 base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
-                model = (counts + max(distinct, 1) * spelled) / (tokens + max(distinct, 1))
+                model = _log_sum(counts, max(distinct, 1), spelled) - np.log(tokens + max(distinct, 1))
                 text, docs, size = words.texts(), len(texts), np.diff(words.first)
                 add = lambda values: np.bincount(text, values[which], minlength=docs) + values[-1]
 
                 same, new = _earlier(words)
                 before, new = np.arange(len(text)) - words.first[text], new * NEW_WORD_WEIGHT
                 opening = before == 0
-                guess = np.log10((same + np.where(opening, 1, new) * model[which]) / np.where(opening, 1, before + new))
+                guess = _log_sum(same, np.where(opening, 1, new), model[which]) - np.log(np.where(opening, 1, before + new))
                 unlike = NEW_WORD_WEIGHT * np.bincount(text, same == 0, minlength=docs)
-                end = np.log10(model[-1] * np.where(size == 0, 1, unlike) / np.where(size == 0, 1, size + unlike))
+                end = model[-1] + np.log(np.where(size == 0, 1, unlike) / np.where(size == 0, 1, size + unlike))
                 columns = [
                     ids,
                     pa.array(held),
@@ -242,7 +249,7 @@ def _score(pieces: Pieces, tokens: int, distinct: int):
                     pa.array(add((counts > 0).astype(float)).astype(np.int64)),
                     pa.array(np.full(docs, tokens, dtype=np.int64)),
                     pa.array(add(base)),
-                    pa.array(np.bincount(text, guess, minlength=docs) + end),
+                    pa.array((np.bincount(text, guess, minlength=docs) + end) / np.log(10)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SCORES.split(", ")])
 

@@ -124,6 +124,17 @@ def test_words_are_also_guessed_from_earlier_words_of_their_text(spark, ranks):
     assert scores[len(held) - 2] == scores[len(held) - 1] == pytest.approx(expected)
 
 
+def test_long_unseen_words_cost_by_their_length(spark, ranks):
+    # A made-up run of letters without white space.
+    run = "".join(random.Random(4).choices("bcdfghjklmnpqrstvwxz漢字", k=1000))
+    for known in ("the cat and the dog", None):
+        rows = [(0, known, known is None), (1, run, True), (2, run + run, True), (3, run * 4, True)]
+        scores = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), ranks).collect()}
+        assert math.isfinite(scores[0]) and scores[1] < -1000
+        assert scores[2] / scores[1] == pytest.approx(2, rel=0.02)
+        assert scores[3] / scores[1] == pytest.approx(4, rel=0.02)
+
+
 def test_pieces_cut_from_texts_encode_as_the_whole_text_does():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = Tokenizer.from_str(file.read())
