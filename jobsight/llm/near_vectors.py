@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by counting collisions of one-dimensional projections.
 
-Vectors are projected onto fixed random directions. The rows are sorted by a few
-of these projections at a time, which brings possible neighbours into one cell;
-several such tables make sure that a pair at the threshold meets at least once.
+Vectors are projected onto fixed random directions. Those with the same signs on a
+few of these projections share a cell; several such tables make it all but certain
+that a pair at the threshold meets at least once.
 Inside a cell every vector has a window around its own value on each projection.
 Pairs that fall into enough of each other's windows are compared exactly.
 """
