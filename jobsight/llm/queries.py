@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from jobsight.config import new_work_folder
-from jobsight.llm import byte_bpe, decontamination, lattice_model, near_text, near_vectors, quality, substrings, token_files
+from jobsight.llm import (
+    byte_bpe,
+    decontamination,
+    divergence,
+    lattice_model,
+    lexical_search,
+    near_text,
+    near_vectors,
+    piece_bpe,
+    quality,
+    substrings,
+    token_files,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,3 +96,26 @@ def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
     docs = table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return lattice_model.score_documents(docs, byte_bpe.load_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def piece_bpe_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of SentencePiece tokens of every document, with digests of its ids and of the text they decode to."""
+    model = piece_bpe.PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    docs = table(spark, root, "documents").select("doc_id", piece_bpe.encode(F.col("text"), model).alias("ids"))
+    docs = docs.select("doc_id", "ids", piece_bpe.decode(F.col("ids"), model).alias("decoded"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that tell each of them from its language."""
+    return divergence.source_divergence(table(spark, root, "documents"))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each test item best."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
