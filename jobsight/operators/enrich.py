@@ -6,11 +6,13 @@ worklist posting takes the page text of its earliest usable fetch (by
 fetched_at, then fetch_id); without one it keeps NULL and stays on the
 worklist for the next run.
 
-Plan: cheap filters first (status, markup present, URL on the worklist), then
-the HTML regexes on what is left, then one earliest usable page per URL
-(a `min` that combines map-side, so the hot landing URL shared by many
-postings is reduced before any shuffle), and only then the join back to the
-postings, which is many-to-one on url and never pairs postings with fetches.
+Markup is reduced to text where it is read, so raw HTML never crosses the
+network.  Reports take one earliest usable page per URL (a `min` that combines
+map-side, so the hot landing URL shared by many postings is reduced before any
+shuffle).  Jobs keep the texts in the store's page table and strip only fetches
+that it lacks; there, the page of each URL is chosen on narrow columns and only
+the chosen texts are moved.  Either way the join back to the postings is
+many-to-one on url and never pairs postings with fetches.
 """
 
 from __future__ import annotations
@@ -57,18 +59,27 @@ def usable_pages(crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> Da
     )
 
 
-def earliest_usable_page(crawl: DataFrame, urls: DataFrame | None = None, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
-    """(url, text): the earliest usable fetch per URL, optionally only for `urls`."""
-    # Spread the crawl itself: the worklist side must not count toward the decision.
-    candidates = crawl.where((F.col("status") >= 200) & (F.col("status") < 400) & F.col("html").isNotNull())
-    if urls is not None:
-        candidates = candidates.join(urls.select(F.col("redirect_url").alias("url")).distinct(), on="url", how="left_semi")
-    usable = usable_pages(candidates, min_length)
-    return usable.groupBy("url").agg(F.min(F.struct("fetched_at", "fetch_id", "text")).alias("page")).select(
+def stripped_pages(crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
+    """Rows of the page table: every fetch, and its text when that can replace a snippet."""
+    text = html_to_text(F.col("html"))
+    usable = F.coalesce(fetch_is_usable(F.col("status"), F.col("html"), text, min_length), F.lit(False))
+    return crawl.select("fetch_id", "url", "fetched_at", usable.alias("usable"), F.when(usable, text).alias("text"))
+
+
+def earliest_usable_page(crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
+    """(url, text): the earliest usable fetch per URL."""
+    return usable_pages(crawl, min_length).groupBy("url").agg(F.min(F.struct("fetched_at", "fetch_id", "text")).alias("page")).select(
         "url", F.col("page.text").alias("text")
     )
 
 
+def page_table_texts(pages: DataFrame, work: DataFrame) -> DataFrame:
+    """(url, text) of the earliest usable fetch per URL of `work`, from the page table."""
+    first = pages.where("usable").groupBy("url").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("first"))
+    wanted = first.join(work.select(F.col("redirect_url").alias("url")), "url", "left_semi").select("url", "first.fetch_id")
+    return wanted.join(pages.select("fetch_id", "text"), "fetch_id").select("url", "text")
+
+
 def pages_to_fetch(store: DataFrame, crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
     """Worklist addresses without a usable fetch: postings waiting, attempts so far and the latest attempt.
 
@@ -95,7 +106,7 @@ def pages_to_fetch(store: DataFrame, crawl: DataFrame, min_length: int = MIN_PAG
 def page_updates(store: DataFrame, crawl: DataFrame, min_length: int = MIN_PAGE_TEXT_LENGTH) -> DataFrame:
     """(id, redirect_url, full_description) for every worklist posting; NULL text when skipped."""
     work = worklist(store)
-    pages = earliest_usable_page(crawl, work, min_length)
+    pages = earliest_usable_page(crawl, min_length)
     return work.join(pages, work["redirect_url"] == pages["url"], "left").select(
         "id", "redirect_url", F.col("text").alias("full_description")
     )
@@ -106,29 +117,25 @@ def apply_full_descriptions(store: DataFrame, crawl: DataFrame) -> DataFrame:
     return page_updates(store, crawl).where(F.col("full_description").isNotNull()).select("id", "full_description")
 
 
-def enrich_run_stats_from(updates: DataFrame) -> DataFrame:
-    return updates.agg(
-        F.count_if(F.col("full_description").isNotNull()).cast("long").alias("enriched"),
-        F.count_if(F.col("full_description").isNull()).cast("long").alias("skipped"),
-    )
-
-
 def enrich_run_stats(store: DataFrame, crawl: DataFrame) -> DataFrame:
-    return enrich_run_stats_from(page_updates(store, crawl))
+    """Worklist postings with a usable page and without; no text is moved to count them."""
+    urls = stripped_pages(crawl).where("usable").select("url", F.lit(True).alias("found")).distinct()
+    work = worklist(store)
+    return work.join(urls, work["redirect_url"] == urls["url"], "left").agg(
+        F.count_if(F.col("found").isNotNull()).cast("long").alias("enriched"),
+        F.count_if(F.col("found").isNull()).cast("long").alias("skipped"),
+    )
 
 
-def enrich_store(store: DataFrame, crawl: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """The whole store with worklist postings' full_description filled where possible.
+def enrich_store(store: DataFrame, pages: DataFrame) -> DataFrame:
+    """`store` with worklist postings' full_description filled where `pages` (url, text) can.
 
     Rows off the worklist pass through untouched (no shuffle); only worklist
-    rows meet the per-URL pages.  `pages` (url, text) may be passed in when
-    the caller already computed them with `earliest_usable_page`.
+    rows meet the per-URL pages.
     """
     on_worklist = F.col("redirect_url").isNotNull() & F.col("full_description").isNull()
     untouched = store.where(~on_worklist)
     work = store.where(on_worklist)
-    if pages is None:
-        pages = earliest_usable_page(crawl, work.select("redirect_url"))
     filled = work.join(pages, work["redirect_url"] == pages["url"], "left").select(
         *[F.col("text").alias(c) if c == "full_description" else work[c] for c in POSTING_COLUMNS]
     )

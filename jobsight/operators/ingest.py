@@ -91,20 +91,22 @@ def backfill_redirect_urls(responses: DataFrame, store: DataFrame) -> DataFrame:
     return backfills_from(first_sightings(sightings(responses)), store)
 
 
-def apply_ingest(store: DataFrame, firsts: DataFrame, fills: DataFrame | None = None) -> DataFrame:
+def with_ingested(postings: DataFrame, fills: DataFrame, fresh: DataFrame) -> DataFrame:
+    """`postings`, which may be part of the store, with their missing URLs filled, and the new ones."""
+    kept = postings.join(fills.select("id", "filled_url"), on="id", how="left").select(
+        *[F.coalesce(F.col("redirect_url"), F.col("filled_url")).alias(c) if c == "redirect_url" else F.col(c) for c in POSTING_COLUMNS]
+    )
+    return kept.unionByName(fresh)
+
+
+def apply_ingest(store: DataFrame, firsts: DataFrame) -> DataFrame:
     """The store after ingest: backfilled stored rows plus new postings.
 
     Only narrow (id, source_id) columns meet the run's sightings; the wide
     stored rows pick up their backfill in a join by id, which Spark turns into
-    a broadcast join by its own size estimate.  `fills` may be passed in already computed
-    (id, filled_url), e.g. persisted by the caller.
+    a broadcast join by its own size estimate.
     """
-    if fills is None:
-        fills = url_fills(firsts, store)
-    kept = store.join(fills.select("id", "filled_url"), on="id", how="left").select(
-        *[F.coalesce(F.col("redirect_url"), F.col("filled_url")).alias(c) if c == "redirect_url" else F.col(c) for c in POSTING_COLUMNS]
-    )
-    return kept.unionByName(new_postings_from(firsts, store))
+    return with_ingested(store, url_fills(firsts, store), new_postings_from(firsts, store))
 
 
 def url_fills(firsts: DataFrame, store: DataFrame) -> DataFrame:

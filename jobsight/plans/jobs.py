@@ -15,17 +15,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators.enrich import earliest_usable_page, enrich_store, filled_rows, worklist
+from jobsight.operators.enrich import enrich_store, filled_rows, page_table_texts, stripped_pages, worklist
 from jobsight.operators.ingest import (
     BATCH_ORDER,
-    apply_ingest,
     first_sightings,
     ingest_run_stats_from,
     new_postings_from,
     url_fills,
+    with_ingested,
 )
 from jobsight.operators.tagging import retag_all, skill_rows_from, tag_texts, unprocessed_postings
-from jobsight.sources.responses import decode_responses, quarantined, sightings
+from jobsight.sources.responses import decode_responses, quarantined, sightings, used_responses
 from jobsight.schemas import SKILL_SCHEMA
 from jobsight.sources.store import PostingStore, StoreState, changed_partitions
 from jobsight.sources.tables import STORE_SQL
@@ -42,36 +42,75 @@ class JobOutcome:
     stats: dict
 
 
+def decoded_batch(spark: SparkSession, store: PostingStore, state: StoreState, responses: DataFrame) -> DataFrame:
+    """Decoded responses in memory, each used by one landing over all runs of the store."""
+    decoded = decode_responses(responses, store.processed_at(spark, state) if state.processed else None)
+    decoded = decoded.drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    decoded.count()  # fill the cache once, before concurrent stages need it
+    return decoded
+
+
+def response_records(spark: SparkSession, store: PostingStore, state: StoreState, decoded: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The quarantine and processed tables after a run over `decoded`, as changes to commit."""
+    set_aside = store.write_quarantine(store.not_yet_recorded(spark, "quarantine", state, quarantined(decoded, decoded=True)))
+    used = used_responses(decoded, decoded=True).select("response_seq", "landed_at").distinct()
+    used = store.write_processed(store.not_yet_recorded(spark, "processed", state, used))
+    return {
+        "quarantine": store.appended(spark, "quarantine", state.quarantine, set_aside),
+        "processed": store.appended(spark, "processed", state.processed, used),
+    }
+
+
+def add_pages(spark: SparkSession, store: PostingStore, state: StoreState, crawl: DataFrame) -> tuple[str, ...]:
+    """Folders of the page table after adding the fetches of `crawl` that it lacks.
+
+    New fetches are found by id alone, and their range is pushed into the scan.
+    Where old ones lie between them, their texts are dropped after stripping, so
+    that no markup is shuffled.
+    """
+    known = store.pages_at(spark, state).select("fetch_id")
+    low, high = crawl.select("fetch_id").join(known, "fetch_id", "left_anti").agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    if low is None:
+        return state.pages
+    between = F.col("fetch_id").between(low, high)
+    texts, old = stripped_pages(crawl.where(between)), known.where(between)
+    folder = store.new_folder("pages")
+    if old.isEmpty():
+        texts.write.mode("errorifexists").parquet(folder)
+    else:
+        texts = texts.persist(StorageLevel.MEMORY_AND_DISK)
+        texts.join(old, "fetch_id", "left_anti").select(texts.columns).write.mode("errorifexists").parquet(folder)
+        texts.unpersist()
+    return store.appended(spark, "pages", state.pages, folder)
+
+
 def ingest_job(spark: SparkSession, store: PostingStore, responses: DataFrame, state: StoreState | None = None, order=BATCH_ORDER) -> JobOutcome:
     """Flatten, keep first sightings, backfill URLs, assign ids, commit a new snapshot.
 
-    Failed and undecodable responses are written to the quarantine table.
+    Failed and undecodable responses are written to the quarantine table, and the
+    landings that were used to the processed table, so that a response landing
+    again later counts for nothing.  Of the stored postings, all partitions are
+    searched for ids but only those that change are read whole.
     stats: fetched, new_postings and `per_query` rows (search_query, fetched, new).
     """
     state = state or store.state(spark)
     base = store.postings_at(spark, state)
     # Payloads are parsed once; sightings, counters and quarantine share them.
-    decoded = decode_responses(responses).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-    decoded.count()  # fill the cache once, before concurrent stages need it
+    decoded = decoded_batch(spark, store, state, responses)
     firsts = first_sightings(sightings(decoded, decoded=True), order).persist(StorageLevel.MEMORY_AND_DISK)
     fills = url_fills(firsts, base).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = new_postings_from(firsts, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = new_postings_from(firsts, base)
         per_query = [r.asDict() for r in ingest_run_stats_from(decoded, fresh, decoded=True).collect()]
-        after = apply_ingest(base, firsts, fills)
-        if state.postings is None:
-            written = store.write_postings(after)
-        else:
+        if state.postings is not None:
             changed = changed_partitions(fills.select("pulled_date").unionByName(fresh.select("pulled_date")))
-            written = store.write_postings(after, only=changed)
-        quarantine_folder = store.write_quarantine(store.not_yet_quarantined(spark, state, quarantined(decoded, decoded=True)))
+            base = store.postings_at(spark, state, only=changed)
+        written = store.write_postings(with_ingested(base, fills, fresh))
+        records = response_records(spark, store, state, decoded)
     finally:
-        fills.unpersist()
-        firsts.unpersist()
-        decoded.unpersist()
-    new_state = store.commit(
-        spark, state, postings=store.postings_after(state, written), quarantine=state.quarantine + (quarantine_folder,)
-    )
+        for cached in (fresh, fills, firsts, decoded):
+            cached.unpersist()
+    new_state = store.commit(spark, state, postings=store.postings_after(state, written), **records)
     total = next(r for r in per_query if r["search_query"] is None)
     return JobOutcome(new_state, {"fetched": total["fetched"], "new_postings": total["new"], "per_query": per_query})
 
@@ -79,18 +118,19 @@ def ingest_job(spark: SparkSession, store: PostingStore, responses: DataFrame, s
 def enrich_job(spark: SparkSession, store: PostingStore, crawl: DataFrame, state: StoreState | None = None) -> JobOutcome:
     """Fill full text of worklist postings from the crawl history and commit.
 
+    The crawl's new fetches join the store's page table first; texts come from there.
     stats: enriched (worklist postings that got text) and skipped (the rest,
     which stay on the worklist).
     """
     state = state or store.state(spark)
     base = store.postings_at(spark, state)
-    pages = earliest_usable_page(crawl, worklist(base)).persist(StorageLevel.MEMORY_AND_DISK)
+    page_folders = add_pages(spark, store, state, crawl)
+    pages = page_table_texts(store.pages_at(spark, replace(state, pages=page_folders)), worklist(base)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        after = enrich_store(base, crawl, pages)
-        if state.postings is None:
-            parts = store.write_postings(after)
-        else:
-            parts = store.write_postings(after, only=changed_partitions(filled_rows(base, pages)))
+        changing = base
+        if state.postings is not None:
+            changing = store.postings_at(spark, state, only=changed_partitions(filled_rows(base, pages)))
+        parts = store.write_postings(enrich_store(changing, pages))
     finally:
         pages.unpersist()
     postings = store.postings_after(state, parts)
@@ -101,7 +141,7 @@ def enrich_job(spark: SparkSession, store: PostingStore, crawl: DataFrame, state
         .groupBy("k").count().collect()
     )
     before, remaining = sizes.get("before", 0), sizes.get("after", 0)
-    new_state = store.commit(spark, state, postings=postings)
+    new_state = store.commit(spark, state, postings=postings, pages=page_folders)
     return JobOutcome(new_state, {"enriched": before - remaining, "skipped": remaining})
 
 
@@ -127,7 +167,7 @@ def tag_job(spark: SparkSession, store: PostingStore, run_date: dt.date, state:
     by_kind = {r["k"]: r for r in counts}
     scanned = by_kind["scan"]["n"] if "scan" in by_kind else 0
     rows, tagged = (by_kind["row"]["n"], by_kind["row"]["d"]) if "row" in by_kind else (0, 0)
-    new_state = store.commit(spark, state, skills=state.skills + (folder,))
+    new_state = store.commit(spark, state, skills=store.appended(spark, "skills", state.skills, folder))
     return JobOutcome(new_state, {"scanned": scanned, "skill_rows": rows, "tagged": tagged})
 
 
@@ -165,8 +205,8 @@ def migrate_job(spark: SparkSession, store: PostingStore, state: StoreState | No
 def quarantine_job(spark: SparkSession, store: PostingStore, responses: DataFrame, state: StoreState | None = None) -> JobOutcome:
     """Write responses that yield nothing to the quarantine table."""
     state = state or store.state(spark)
-    folder = store.write_quarantine(store.not_yet_quarantined(spark, state, quarantined(responses)))
-    return JobOutcome(store.commit(spark, state, quarantine=state.quarantine + (folder,)), {})
+    folder = store.write_quarantine(store.not_yet_recorded(spark, "quarantine", state, quarantined(responses)))
+    return JobOutcome(store.commit(spark, state, quarantine=store.appended(spark, "quarantine", state.quarantine, folder)), {})
 
 
 WEEKLY_COUNTERS = ["fetched", "new_postings", "enriched", "skipped", "scanned", "skill_rows", "tagged"]

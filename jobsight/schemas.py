@@ -106,3 +106,6 @@ SEARCH_RESULT_SCHEMA = T.StructType(
 )
 
 SEARCH_PAYLOAD_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(SEARCH_RESULT_SCHEMA))])
+
+# Text of fetched pages; `usable` says whether it can replace a snippet, and only then is `text` kept.
+PAGE_TEXT_SCHEMA = "fetch_id bigint, url string, fetched_at timestamp, usable boolean, text string"

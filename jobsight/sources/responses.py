@@ -6,6 +6,10 @@ fixed schema, never inferred, and numbered from 0 in payload order.  A result's
 `seq` is `response_seq * 1000 + position`, which orders sightings by request
 and then by position without a global sort; a posting created from a sighting
 takes that seq as its id.
+
+A response can land several times, and later landings may differ.  Only its
+earliest usable landing is used, or the one that an earlier run used already;
+the others are marked as superseded, so that no two results share a seq.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ QUARANTINE_FAILED_STATUS = "failed_status"
 QUARANTINE_NO_BODY = "no_body"
 QUARANTINE_UNDECODABLE = "undecodable"
 QUARANTINE_TOO_MANY_RESULTS = "too_many_results"
+SUPERSEDED = "superseded"
 
 
 def read_json_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +41,29 @@ def status_ok(status: Column) -> Column:
     return (status >= 200) & (status < 400)
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def _mark_superseded(decoded: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """Give usable landings that are not the one to use the reason `superseded`.
+
+    The landing is chosen on narrow columns; only the few responses with more than
+    one landing meet the payloads, which Spark does by a broadcast when they are few.
+    """
+    usable = decoded.where(F.col("reason").isNull())
+    chosen = usable.groupBy("response_seq").agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    chosen = chosen.withColumn("use", F.col("first"))
+    if taken is not None:
+        before = taken.groupBy("response_seq").agg(F.min("landed_at").alias("taken"))
+        chosen = chosen.join(before, "response_seq", "left").withColumn("use", F.coalesce("taken", "first"))
+    several = chosen.where("first < use OR last > use").select("response_seq", "use")
+    spare = F.col("reason").isNull() & F.col("use").isNotNull() & (F.col("landed_at") != F.col("use"))
+    marked = decoded.join(several, "response_seq", "left").withColumn("reason", F.when(spare, F.lit(SUPERSEDED)).otherwise(F.col("reason")))
+    return marked.select(decoded.columns)
+
+
+def decode_responses(responses: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Adds `payload` (the fixed-schema struct) and `reason` (NULL when used).
 
+    `taken` holds the landings (response_seq, landed_at) that earlier runs used.
+
     JSON validity is checked on its own (`json_object_keys` is NULL for text
     that is not a JSON object), so a result field of an unexpected type only
     nulls that field instead of discarding the response.  That check stops at
@@ -63,7 +88,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNull(), F.from_json(F.col("body"), SEARCH_PAYLOAD_SCHEMA)),
     )
     too_many = F.size("payload.results") > MAX_RESULTS_PER_RESPONSE
-    return parsed.withColumn("reason", F.when(too_many, F.lit(QUARANTINE_TOO_MANY_RESULTS)).otherwise(F.col("reason")))
+    parsed = parsed.withColumn("reason", F.when(too_many, F.lit(QUARANTINE_TOO_MANY_RESULTS)).otherwise(F.col("reason")))
+    return _mark_superseded(parsed, taken)
 
 
 def used_responses(responses: DataFrame, decoded: bool = False) -> DataFrame:
@@ -82,7 +108,7 @@ def quarantined(responses: DataFrame, decoded: bool = False) -> DataFrame:
     per_seq = rows.groupBy("response_seq").agg(
         F.min("landed_at").alias("landed_at"),
         F.min_by(F.struct("status", "reason"), F.col("landed_at")).alias("first"),
-        F.max(F.col("reason").isNull().cast("int")).alias("any_used"),
+        F.max((F.col("reason").isNull() | (F.col("reason") == SUPERSEDED)).cast("int")).alias("any_used"),
     )
     return per_seq.where(F.col("any_used") == 0).select(
         "response_seq", "landed_at", F.col("first.status").alias("status"), F.col("first.reason").alias("reason")
@@ -109,7 +135,7 @@ SIGHTING_COLUMNS = [
 
 
 def sightings(responses: DataFrame, keep=("landed_at",), decoded: bool = False) -> DataFrame:
-    """One row per result of a used response (copies of a response repeat).
+    """One row per result of a used response (equal copies of a landing repeat).
 
     source_id is the result's id as text, with a missing or null id written
     'None', so all id-less results share one posting.

@@ -11,7 +11,8 @@ records the whole state:
     skills       folders of appended skill batches
     seed_skills  whether the seed's skill rows still belong to the table
     quarantine   folders of set-aside responses
-    processed    folders of response_seqs consumed by streaming ingest
+    processed    folders of the landings (response_seq, landed_at) that ingest used
+    pages        folders of page texts, one row per fetch that was stripped
     streams      last committed micro-batch id per streaming query
 
 Postings are kept per pull-date partition.  A job rewrites only the
@@ -22,7 +23,10 @@ store writes every partition.
 
 A store may start from a seed folder of tables (stored_postings,
 legacy_postings, stored_skills), which are read in place and never changed.
-Nothing in the store is ever overwritten or deleted.
+Nothing in the store is ever overwritten or deleted.  Tables that grow by a
+folder per run merge them as they go: eight folders of one size become one of
+the next size, so a table never has more than a few dozen.  `unused_folders`
+lists what the newest versions no longer name.
 """
 
 from __future__ import annotations
@@ -35,10 +39,13 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.schemas import POSTING_SCHEMA, SKILL_SCHEMA
+from jobsight.schemas import PAGE_TEXT_SCHEMA, POSTING_SCHEMA, SKILL_SCHEMA
 from jobsight.sources.tables import combine_store, read_legacy_postings, read_stored_postings, read_stored_skills
 
-PROCESSED_SCHEMA = "response_seq bigint"
+PROCESSED_SCHEMA = "response_seq bigint, landed_at timestamp"
+QUARANTINE_SCHEMA = "response_seq bigint, landed_at timestamp, status int, reason string"
+APPENDED_TABLES = {"skills": SKILL_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "processed": PROCESSED_SCHEMA, "pages": PAGE_TEXT_SCHEMA}
+MERGE_AT = 8
 PARTITION_COLUMN = "pull_partition"
 NO_PULL_DATE = "none"
 
@@ -51,7 +58,12 @@ def partition_key(pulled_date: str = "pulled_date"):
 def changed_partitions(rows: DataFrame, pulled_date: str = "pulled_date") -> list[str]:
     """Distinct partitions of `rows` (bounded by the number of pull weeks)."""
     return sorted(r[0] for r in rows.select(partition_key(pulled_date)).distinct().collect())
-QUARANTINE_SCHEMA = "response_seq bigint, landed_at timestamp, status int, reason string"
+
+
+def _merges(folder: str) -> int:
+    """How many merges an appended folder has behind it (the start of its name)."""
+    level = folder.rsplit("/", 1)[1].partition("-")[0]
+    return int(level) if level.isdigit() else 0
 
 
 class CommitConflict(RuntimeError):
@@ -87,6 +99,7 @@ class StoreState:
     skills: tuple[str, ...] = ()
     quarantine: tuple[str, ...] = ()
     processed: tuple[str, ...] = ()
+    pages: tuple[str, ...] = ()
     streams: dict = field(default_factory=dict)
     seed_skills: bool = True
 
@@ -98,6 +111,7 @@ class StoreState:
                 "skills": list(self.skills),
                 "quarantine": list(self.quarantine),
                 "processed": list(self.processed),
+                "pages": list(self.pages),
                 "streams": self.streams,
                 "seed_skills": self.seed_skills,
             },
@@ -113,6 +127,7 @@ class StoreState:
             skills=tuple(d["skills"]),
             quarantine=tuple(d["quarantine"]),
             processed=tuple(d["processed"]),
+            pages=tuple(d.get("pages", ())),
             streams=dict(d["streams"]),
             seed_skills=bool(d.get("seed_skills", True)),
         )
@@ -128,14 +143,19 @@ class PostingStore:
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
-    def state(self, spark: SparkSession) -> StoreState:
+    def versions(self, spark: SparkSession) -> list[int]:
+        """Numbers of all committed versions, in order."""
         fs, jdir = _fs(spark, f"{self.root}/_commits")
-        if not fs.exists(jdir):
-            return StoreState()
-        names = sorted(s.getPath().getName() for s in fs.listStatus(jdir) if s.getPath().getName().endswith(".json"))
-        if not names:
+        names = [s.getPath().getName() for s in fs.listStatus(jdir)] if fs.exists(jdir) else []
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+
+    def state(self, spark: SparkSession, version: int | None = None) -> StoreState:
+        """The newest version, or a given one; version 0 is the seed."""
+        if version is None:
+            version = max(self.versions(spark), default=0)
+        if version == 0:
             return StoreState()
-        fs, jpath = _fs(spark, f"{self.root}/_commits/{names[-1]}")
+        fs, jpath = _fs(spark, self._commit_path(version))
         stream = fs.open(jpath)
         try:
             text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -156,16 +176,47 @@ class PostingStore:
         _rename_to_new(spark, draft, target)
         return new
 
-    def new_folder(self, kind: str) -> str:
-        return f"{self.root}/{kind}/{uuid.uuid4().hex}"
+    def new_folder(self, kind: str, merges: int = 0) -> str:
+        return f"{self.root}/{kind}/{merges}-{uuid.uuid4().hex}"
+
+    def appended(self, spark: SparkSession, kind: str, folders: tuple[str, ...], new: str) -> tuple[str, ...]:
+        """The folders of an appended table with a new one; eight of one size are merged into one of the next."""
+        folders, merges = (*folders, new), 0
+        while len(folders) >= MERGE_AT and all(_merges(f) == merges for f in folders[-MERGE_AT:]):
+            merges += 1
+            target = self.new_folder(kind, merges)
+            rows = spark.read.schema(APPENDED_TABLES[kind]).parquet(*folders[-MERGE_AT:])
+            rows.hint("rebalance").write.mode("errorifexists").parquet(target)
+            folders = (*folders[:-MERGE_AT], target)
+        return folders
+
+    def unused_folders(self, spark: SparkSession, keep_versions: int = 10) -> list[str]:
+        """Folders that none of the newest versions names: left by failed runs, or replaced since.
+
+        Nothing is removed here.  A run that is still writing has folders that no
+        version names yet, so remove them only while no job runs.
+        """
+        used = set()
+        for version in self.versions(spark)[-keep_versions:]:
+            state = self.state(spark, version)
+            used.update(f.rsplit("/", 1)[0] for f in (state.postings or {}).values())
+            used.update(f for kind in APPENDED_TABLES for f in getattr(state, kind))
+        found = []
+        for kind in ("postings", *APPENDED_TABLES):
+            fs, jdir = _fs(spark, f"{self.root}/{kind}")
+            if fs.exists(jdir):
+                found += [f"{self.root}/{kind}/{s.getPath().getName()}" for s in fs.listStatus(jdir)]
+        return sorted(set(found) - used)
 
     # --- readers ----------------------------------------------------------------
 
-    def postings_at(self, spark: SparkSession, state: StoreState) -> DataFrame:
+    def postings_at(self, spark: SparkSession, state: StoreState, only: list[str] | None = None) -> DataFrame:
+        """Postings of a version; with `only`, just those pull-date partitions are opened."""
         if state.postings is not None:
-            if not state.postings:
+            folders = [state.postings[k] for k in sorted(state.postings) if only is None or k in only]
+            if not folders:
                 return spark.createDataFrame([], POSTING_SCHEMA)
-            return spark.read.schema(POSTING_SCHEMA).parquet(*[state.postings[k] for k in sorted(state.postings)])
+            return spark.read.schema(POSTING_SCHEMA).parquet(*folders)
         if self.seed is None:
             return spark.createDataFrame([], POSTING_SCHEMA)
         return combine_store(read_stored_postings(spark, self.seed), read_legacy_postings(spark, self.seed))
@@ -185,13 +236,24 @@ class PostingStore:
         return spark.read.schema(PROCESSED_SCHEMA).parquet(*state.processed)
 
     def quarantine_at(self, spark: SparkSession, state: StoreState) -> DataFrame:
+        """Responses that yielded nothing, without those of which a later landing was used."""
         if not state.quarantine:
             return spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return spark.read.schema(QUARANTINE_SCHEMA).parquet(*state.quarantine)
-
-    def not_yet_quarantined(self, spark: SparkSession, state: StoreState, rows: DataFrame) -> DataFrame:
-        """Set-aside responses that an earlier run has not recorded."""
-        return rows.join(self.quarantine_at(spark, state).select("response_seq"), "response_seq", "left_anti")
+        rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(*state.quarantine)
+        return rows.join(self.processed_at(spark, state).select("response_seq"), "response_seq", "left_anti")
+
+    def pages_at(self, spark: SparkSession, state: StoreState) -> DataFrame:
+        if not state.pages:
+            return spark.createDataFrame([], PAGE_TEXT_SCHEMA)
+        return spark.read.schema(PAGE_TEXT_SCHEMA).parquet(*state.pages)
+
+    def not_yet_recorded(self, spark: SparkSession, kind: str, state: StoreState, rows: DataFrame) -> DataFrame:
+        """Rows of responses that the table `kind` (quarantine or processed) does not hold yet."""
+        folders = getattr(state, kind)
+        if not folders:
+            return rows
+        known = spark.read.schema(APPENDED_TABLES[kind]).parquet(*folders)
+        return rows.join(known.select("response_seq"), "response_seq", "left_anti")
 
     def current_postings(self, spark: SparkSession) -> DataFrame:
         return self.postings_at(spark, self.state(spark))
@@ -201,16 +263,10 @@ class PostingStore:
 
     # --- writers (data only; visible after commit) ---------------------------------
 
-    def write_postings(self, df: DataFrame, only: list[str] | None = None) -> dict:
-        """Write postings per pull-date partition; returns partition -> folder.
-
-        With `only`, just those partitions are written (the caller carries the
-        others over from the previous state).
-        """
+    def write_postings(self, df: DataFrame) -> dict:
+        """Write postings per pull-date partition; returns partition -> folder."""
         folder = self.new_folder("postings")
         keyed = df.select(*[F.col(f.name).cast(f.dataType) for f in POSTING_SCHEMA.fields], partition_key().alias(PARTITION_COLUMN))
-        if only is not None:
-            keyed = keyed.where(F.col(PARTITION_COLUMN).isin(list(only)))
         # Rebalance on the partition key so each pull week lands in a few
         # well-sized files (AQE merges small and splits skewed partitions)
         # instead of one file per task per week.
@@ -244,5 +300,5 @@ class PostingStore:
 
     def write_processed(self, rows: DataFrame) -> str:
         folder = self.new_folder("processed")
-        rows.select("response_seq").write.mode("errorifexists").parquet(folder)
+        rows.select("response_seq", "landed_at").write.mode("errorifexists").parquet(folder)
         return folder

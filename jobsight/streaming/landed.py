@@ -12,9 +12,9 @@ query checkpoint makes a restart resume after the last committed batch.
 Arrival order is (landed_at, response_seq, position): a posting is created
 from its first-arriving result, a NULL redirect_url takes the first later
 sighting with one, a response landing after its postings were stored loses to
-them, and a copy of an already processed response_seq is dropped against the
-store's processed-responses table (kept in the store, so it survives
-restarts and never expires the way watermark state would).
+them, and a later landing of a response that was used already counts for nothing
+(the landings used are kept in the store, so they survive restarts and never
+expire the way watermark state would).
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators.enrich import earliest_usable_page, enrich_store, filled_rows, worklist
-from jobsight.operators.ingest import STREAM_ORDER, apply_ingest, first_sightings, new_postings_from, url_fills
+from jobsight.operators.enrich import enrich_store, filled_rows, page_table_texts, worklist
+from jobsight.operators.ingest import STREAM_ORDER, first_sightings, new_postings_from, url_fills, with_ingested
 from jobsight.operators.tagging import skill_rows_from, tag_texts, unprocessed_postings
 from jobsight.schemas import CRAWL_SCHEMA, LANDED_RESPONSE_SCHEMA, POSTING_COLUMNS
-from jobsight.sources.responses import quarantined, sightings, used_responses
+from jobsight.plans.jobs import add_pages, decoded_batch, response_records
+from jobsight.sources.responses import sightings
 from jobsight.sources.store import PostingStore, changed_partitions
 from jobsight.sources.tables import STORE_SQL
 from jobsight.operators.enrich import enriched_sql, pages_sql
@@ -77,43 +78,32 @@ def landed_batch_writer(
         state = store.state(spark)
         if state.streams.get(stream_name, -1) >= batch_id:
             return
-        seen = store.processed_at(spark, state)
-        responses = batch.join(seen, on="response_seq", how="left_anti").persist()
+        decoded = decoded_batch(spark, store, state, batch)
         base = store.postings_at(spark, state)
-        firsts = first_sightings(sightings(responses), STREAM_ORDER).persist()
-        fills = url_fills(firsts, base).persist()
-        ingested = apply_ingest(base, firsts, fills)
-        changed = fills.select("pulled_date").unionByName(new_postings_from(firsts, base).select("pulled_date"))
-        pages = None
+        firsts = first_sightings(sightings(decoded, decoded=True), STREAM_ORDER).persist()
+        fills, fresh = url_fills(firsts, base).persist(), new_postings_from(firsts, base).persist()
+        changes = {"streams": {**state.streams, stream_name: batch_id}}
+        changed, pages = fills.select("pulled_date").unionByName(fresh.select("pulled_date")), None
         if crawl is not None:
             # Enrichment reads the ingested rows lazily: one store write per batch.
-            pages = earliest_usable_page(crawl, worklist(ingested)).persist()
+            ingested = with_ingested(base, fills, fresh)
+            changes["pages"] = add_pages(spark, store, state, crawl)
+            pages = page_table_texts(store.pages_at(spark, replace(state, pages=changes["pages"])), worklist(ingested)).persist()
             changed = changed.unionByName(filled_rows(ingested, pages).select("pulled_date"))
-            postings = enrich_store(ingested, crawl, pages)
-        else:
-            postings = ingested
-        if state.postings is None:
-            written = store.write_postings(postings)
-        else:
-            written = store.write_postings(postings, only=changed_partitions(changed))
-        for cached in (firsts, fills, pages):
+        if state.postings is not None:
+            base = store.postings_at(spark, state, only=changed_partitions(changed))
+        postings = with_ingested(base, fills, fresh)
+        written = store.write_postings(postings if pages is None else enrich_store(postings, pages))
+        postings_map = store.postings_after(state, written)
+        changes |= response_records(spark, store, state, decoded)
+        for cached in (firsts, fills, fresh, pages, decoded):
             if cached is not None:
                 cached.unpersist()
-        postings_map = store.postings_after(state, written)
-        quarantine_folder = store.write_quarantine(store.not_yet_quarantined(spark, state, quarantined(responses)))
-        # A response that failed may land again in good order, so only used ones count as processed.
-        processed_folder = store.write_processed(used_responses(responses).select("response_seq").distinct())
-        changes = {
-            "quarantine": state.quarantine + (quarantine_folder,),
-            "processed": state.processed + (processed_folder,),
-            "streams": {**state.streams, stream_name: batch_id},
-        }
         if run_date is not None:
             enriched = store.postings_at(spark, replace(state, postings=postings_map))
             todo = unprocessed_postings(enriched, store.skills_at(spark, state))
             skills_folder = store.write_skills(skill_rows_from(tag_texts(todo), run_date))
-            changes["skills"] = state.skills + (skills_folder,)
-        responses.unpersist()
+            changes["skills"] = store.appended(spark, "skills", state.skills, skills_folder)
         store.commit(spark, state, postings=postings_map, **changes)
 
     return process
@@ -129,20 +119,19 @@ def crawl_batch_writer(store: PostingStore, stream_name: str):
             return
         base = store.postings_at(spark, state)
         streams = {**state.streams, stream_name: batch_id}
-        pages = earliest_usable_page(batch, worklist(base)).persist()
+        page_folders = add_pages(spark, store, state, batch)
+        pages = page_table_texts(store.pages_at(spark, replace(state, pages=page_folders)), worklist(base)).persist()
         filled = filled_rows(base, pages)
         if filled.isEmpty():
             # Nothing to fill: record the batch without rewriting the store.
             pages.unpersist()
-            store.commit(spark, state, streams=streams)
+            store.commit(spark, state, pages=page_folders, streams=streams)
             return
-        after = enrich_store(base, batch, pages)
-        if state.postings is None:
-            written = store.write_postings(after)
-        else:
-            written = store.write_postings(after, only=changed_partitions(filled))
+        if state.postings is not None:
+            base = store.postings_at(spark, state, only=changed_partitions(filled))
+        written = store.write_postings(enrich_store(base, pages))
         pages.unpersist()
-        store.commit(spark, state, postings=store.postings_after(state, written), streams=streams)
+        store.commit(spark, state, postings=store.postings_after(state, written), pages=page_folders, streams=streams)
 
     return process
 
