@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to a fresh work folder and read it back, for results that several plans share."""
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/jobsight/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.dates import display_date, iso_date_prefix
 from jobsight.functions.labels import role_label
-from jobsight.operators.options import option_names, role_options, with_role_option
+from jobsight.operators.options import ALL_ROLES, option_names, role_options, with_role_option
 from jobsight.sources.tables import OPTIONS_SQL, SKILL_POSTINGS_SQL, STORE_SQL
 
 NO_SKILL = "—"  # em dash shown when an option has no skill rows
@@ -120,9 +120,27 @@ def role_labels(store: DataFrame) -> DataFrame:
 # --- distinct-posting reports per role option ---------------------------------
 
 
-def option_skill_postings(skills: DataFrame, store: DataFrame, by: list[str] = ("skill",)) -> DataFrame:
-    """Distinct postings per (role_option, *by) among joined skill rows."""
+def shared_skill_counts(skills: DataFrame, store: DataFrame) -> DataFrame:
+    """Distinct postings per role and skill, per role, skill and category, and per role and category.
+
+    One join of skills and postings answers for all reports on both.  `level` names
+    the columns that a row counts by; the others are NULL.
+    """
+    levels = [("skill",), ("skill", "category"), ("category",)]
+    column = lambda name, level: (F.col(name) if name in level else F.lit(None).cast("string")).alias(name)
+    entries = [F.struct(F.lit("+".join(level)).alias("level"), column("skill", level), column("category", level)) for level in levels]
+    rows = skills_with_postings(skills, store).select("posting_id", "search_query", F.explode(F.array(*entries)).alias("e"))
+    rows = rows.select("posting_id", "search_query", "e.*").distinct()
+    return rows.groupBy("level", "search_query", "skill", "category").agg(F.count(F.lit(1)).alias("postings"))
+
+
+def option_skill_postings(skills: DataFrame, store: DataFrame, by: list[str] = ("skill",), counts: DataFrame | None = None) -> DataFrame:
+    """Distinct postings per (role_option, *by) among joined skill rows; `counts` are `shared_skill_counts`, if made already."""
     by = list(by)
+    if counts is not None:
+        # A posting has one role, so the roles add up to all postings.
+        own = with_role_option(counts.where(F.col("level") == "+".join(by)))
+        return own.groupBy("role_option", *by).agg(F.sum("postings").alias("postings"))
     pairs = skills_with_postings(skills, store).select("posting_id", "search_query", *by).dropDuplicates(["posting_id", *by])
     return with_role_option(pairs).groupBy("role_option", *by).agg(F.count(F.lit(1)).alias("postings"))
 
@@ -138,44 +156,41 @@ def top_skill(skills: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(skills: DataFrame, store: DataFrame) -> DataFrame:
+def kpi_summary(skills: DataFrame, store: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     # Postings per (option, company), then per option: the sum is the option's
     # postings and the non-NULL groups are its distinct companies.
     optioned = with_role_option(store.select("search_query", "company"))
     per_company = optioned.groupBy("role_option", "company").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_company.groupBy("role_option").agg(
+    # Every option has postings, but for 'All roles' of an empty store.
+    none = store.sparkSession.createDataFrame([(ALL_ROLES, None, 0)], "role_option string, company string, n long")
+    totals = per_company.unionByName(none).groupBy("role_option").agg(
         F.sum("n").alias("total_postings"), F.count("company").alias("unique_companies")
     )
-    counts = option_skill_postings(skills, store)
+    counts = option_skill_postings(skills, store, counts=counts)
     skill_side = counts.groupBy("role_option").agg(
         F.count(F.lit(1)).alias("skills_tracked"),
         F.min(F.struct((-F.col("postings")).alias("neg_postings"), F.col("skill").alias("skill"))).alias("best"),
     )
-    return (
-        option_names(store)
-        .join(totals, "role_option", "left")
-        .join(skill_side, "role_option", "left")
-        .select(
-            "role_option",
-            F.coalesce(F.col("total_postings"), F.lit(0)).cast("long").alias("total_postings"),
-            F.coalesce(F.col("unique_companies"), F.lit(0)).cast("long").alias("unique_companies"),
-            F.coalesce(F.col("skills_tracked"), F.lit(0)).cast("long").alias("skills_tracked"),
-            F.coalesce(F.col("best.skill"), F.lit(NO_SKILL)).alias("top_skill"),
-        )
+    return totals.join(skill_side, "role_option", "left").select(
+        "role_option",
+        "total_postings",
+        "unique_companies",
+        F.coalesce(F.col("skills_tracked"), F.lit(0)).cast("long").alias("skills_tracked"),
+        F.coalesce(F.col("best.skill"), F.lit(NO_SKILL)).alias("top_skill"),
     )
 
 
-def top_skills_for_role(skills: DataFrame, store: DataFrame, n: int = DEFAULT_BAR_CHART_SIZE) -> DataFrame:
+def top_skills_for_role(skills: DataFrame, store: DataFrame, n: int = DEFAULT_BAR_CHART_SIZE, counts: DataFrame | None = None) -> DataFrame:
     if n not in BAR_CHART_SIZES:
         raise ValueError(f"n must be one of {BAR_CHART_SIZES}")
-    counts = option_skill_postings(skills, store, by=["skill", "category"])
+    counts = option_skill_postings(skills, store, by=["skill", "category"], counts=counts)
     return ranked(counts, ["role_option"], [F.desc("postings"), "skill", "category"], n).select(
         "role_option", "rank", "skill", "category", "postings"
     )
 
 
-def category_breakdown(skills: DataFrame, store: DataFrame) -> DataFrame:
-    counts = option_skill_postings(skills, store, by=["category"])
+def category_breakdown(skills: DataFrame, store: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    counts = option_skill_postings(skills, store, by=["category"], counts=counts)
     total = F.sum("postings").over(Window.partitionBy("role_option"))
     return counts.select("role_option", "category", "postings", (F.col("postings") / total).alias("share"))
 
@@ -202,31 +217,25 @@ def top_skill_names(skills: DataFrame, store: DataFrame, k: int = HEATMAP_SKILLS
     )
 
 
-def role_skill_heatmap(skills: DataFrame, store: DataFrame, k: int = HEATMAP_SKILLS) -> DataFrame:
+def role_skill_heatmap(skills: DataFrame, store: DataFrame, k: int = HEATMAP_SKILLS, counts: DataFrame | None = None) -> DataFrame:
     """Distinct postings per (role, top skill), zero-filled, in long form.
 
-    The top skills are a bounded list (k names) taken as a scalar subquery;
-    each role's counts become a map and are read out over that list, so the
-    zero-fill needs no cross join.
+    Skills meet postings once.  Each skill's counts by role then become a map, the k
+    skills with the most postings stay, and their maps are read out over all roles.
     """
-    top = top_skill_names(skills, store, k).select("skill")
-    names = top.select(F.array_sort(F.collect_list("skill"))).scalar()
-    joined = skills_with_postings(skills, store).where(F.col("search_query").isNotNull())
-    pairs = joined.join(F.broadcast(top), "skill", "left_semi").select("posting_id", "search_query", "skill").distinct()
-    counts = pairs.groupBy("search_query", "skill").agg(F.count(F.lit(1)).alias("postings"))
-    per_role = counts.groupBy(F.col("search_query").alias("role")).agg(
-        F.map_from_entries(F.collect_list(F.struct("skill", "postings"))).alias("cells")
-    ).withColumn("names", names)
-    cells = per_role.select(
-        "role",
-        F.explode(
-            F.transform(
-                F.col("names"),
-                lambda s: F.struct(s.alias("skill"), F.coalesce(F.col("cells")[s], F.lit(0).cast("long")).alias("postings")),
-            )
-        ).alias("cell"),
-    )
-    return cells.select("role", role_label(F.col("role")).alias("label"), "cell.skill", "cell.postings")
+    if counts is None:
+        pairs = skills_with_postings(skills, store).select("posting_id", "search_query", "skill").distinct()
+        counts = pairs.groupBy("search_query", "skill").agg(F.count(F.lit(1)).alias("postings"))
+    else:
+        counts = counts.where(F.col("level") == "skill")
+    cell = F.when(F.col("search_query").isNotNull(), F.struct("search_query", "postings"))
+    per_skill = counts.groupBy("skill").agg(F.sum("postings").alias("total"), F.map_from_entries(F.collect_list(cell)).alias("cells"))
+    top = ranked(per_skill, [], [F.desc("total"), "skill"], k)
+    roles = F.array_distinct(F.flatten(F.collect_list(F.map_keys("cells"))))
+    table = top.agg(roles.alias("roles"), F.collect_list(F.struct("skill", "cells")).alias("skills"))
+    cells = table.select(F.explode("roles").alias("role"), "skills").select("role", F.explode("skills").alias("s"))
+    postings = F.coalesce(F.col("s.cells")[F.col("role")], F.lit(0).cast("long"))
+    return cells.select("role", role_label(F.col("role")).alias("label"), "s.skill", postings.alias("postings"))
 
 
 def role_skill_heatmap_wide(skills: DataFrame, store: DataFrame, k: int = HEATMAP_SKILLS) -> DataFrame:

@@ -3,7 +3,8 @@
 One row per panel entry: panel, role_option (NULL for the header; the role
 for heatmap cells), rank (for ranked panels), item (what the entry is about),
 detail (a secondary label), value and share.  Refreshing every option at once
-lets a dashboard serve any selection from one small precomputed table.
+lets a dashboard serve any selection from one small precomputed table.  Skills
+meet postings once; the panels on both share the counts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.config import written
 from jobsight.operators import reports
 
 PANEL_COLUMNS = ["panel", "role_option", "rank", "item", "detail", "value", "share"]
@@ -40,7 +42,8 @@ def dashboard_panels(skills: DataFrame, store: DataFrame, top_n: int = reports.D
         .unionByName(_panel(summary.withColumn("item", F.lit("roles")), "header", item="item", value="roles"))
         .unionByName(_panel(summary.withColumn("item", F.lit("last_pull")), "header", item="item", detail="last_pull_text"))
     )
-    kpi = reports.kpi_summary(skills, store)
+    counts = written(reports.shared_skill_counts(skills, store), "skill-counts")
+    kpi = reports.kpi_summary(skills, store, counts)
     kpis = None
     for metric in ("total_postings", "unique_companies", "skills_tracked"):
         part = _panel(kpi.withColumn("item", F.lit(metric)), "kpi", role_option="role_option", item="item", value=metric)
@@ -49,7 +52,7 @@ def dashboard_panels(skills: DataFrame, store: DataFrame, top_n: int = reports.D
         _panel(kpi.withColumn("item", F.lit("top_skill")), "kpi", role_option="role_option", item="item", detail="top_skill")
     )
     bars = _panel(
-        reports.top_skills_for_role(skills, store, top_n),
+        reports.top_skills_for_role(skills, store, top_n, counts),
         "top_skills",
         role_option="role_option",
         rank="rank",
@@ -58,10 +61,10 @@ def dashboard_panels(skills: DataFrame, store: DataFrame, top_n: int = reports.D
         value="postings",
     )
     heatmap = _panel(
-        reports.role_skill_heatmap(skills, store), "heatmap", role_option="role", item="skill", detail="label", value="postings"
+        reports.role_skill_heatmap(skills, store, counts=counts), "heatmap", role_option="role", item="skill", detail="label", value="postings"
     )
     categories = _panel(
-        reports.category_breakdown(skills, store), "categories", role_option="role_option", item="category", value="postings", share="share"
+        reports.category_breakdown(skills, store, counts), "categories", role_option="role_option", item="category", value="postings", share="share"
     )
     companies = _panel(
         reports.top_companies(store), "companies", role_option="role_option", rank="rank", item="company", value="postings"
