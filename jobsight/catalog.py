@@ -8,7 +8,7 @@ the store run against a fresh store seeded from `root` (the seed tables are
 only read) under the session's shared checkpoint folder, commit there, and
 return what they committed, read back.
 
-Run dates: the weekly jobs tag with the date of the newest pull they see
+Run dates: the jobs tag with the date of the newest pull they see
 (the Monday of that run) so that results do not depend on the wall clock.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jobsight.config import new_work_folder
 from jobsight.operators import enrich as enrich_ops
 from jobsight.operators import ingest as ingest_ops
-from jobsight.operators import cleaning, integrity, market, reports, tagging
+from jobsight.operators import cleaning, integrity, labelled, market, reports, skill_model, tagging
 from jobsight.operators.options import with_role_option
 from jobsight.plans import jobs
 from jobsight.plans.dashboard import dashboard_panels as _dashboard_panels
@@ -49,9 +49,8 @@ def _fresh_store(spark: SparkSession, root: str, purpose: str) -> PostingStore:
 
 
 def _latest(df: DataFrame, column: str) -> dt.date:
-    """Newest date in `column` (one aggregate row), or today when there is none."""
-    value = df.agg(F.max(column)).first()[0]
-    return value or dt.date.today()
+    """Newest date in `column` (one aggregate row), or a fixed early day when there is none."""
+    return df.agg(F.max(column)).first()[0] or dt.date(1970, 1, 1)
 
 
 # --- enrichment -------------------------------------------------------------------
@@ -133,6 +132,34 @@ def retag_all_postings(spark: SparkSession, root: str) -> DataFrame:
     return store.skills_at(spark, outcome.state).select("posting_id", "skill", "category", "extracted_date")
 
 
+def retag_enriched_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich, replace the skill rows of enriched postings and return the skill table."""
+    store = _fresh_store(spark, root, "retag-enriched")
+    run_date = _latest(store.current_postings(spark), "pulled_date")
+    outcome = jobs.retag_enriched_job(spark, store, tables.read_crawl_pages(spark, root), run_date)
+    return store.skills_at(spark, outcome.state).select("posting_id", "skill", "category", "extracted_date")
+
+
+def skill_tagging_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the skill patterns, against what human readers noted."""
+    return labelled.skill_tagging_quality(_store(spark, root), tables.read_labelled_postings(spark, root))
+
+
+def vocabulary_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Words that give away a skill where the patterns miss it."""
+    return labelled.vocabulary_gaps(_store(spark, root), tables.read_labelled_postings(spark, root))
+
+
+def model_skill_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Skills of every posting by a tagger trained on what human readers noted."""
+    return skill_model.model_skill_extraction(_store(spark, root), tables.read_labelled_postings(spark, root))
+
+
+def skill_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the trained tagger and of the patterns on held-out postings."""
+    return skill_model.skill_model_quality(_store(spark, root), tables.read_labelled_postings(spark, root))
+
+
 # --- ingest ---------------------------------------------------------------------------
 
 
@@ -425,6 +452,11 @@ def normalize_titles_locations(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.normalize_titles_locations(_store(spark, root))
 
 
+def board_titles_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and places of the second board's postings, which employers typed, in one form."""
+    return cleaning.board_titles_locations(tables.read_board_postings(spark, root))
+
+
 def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard panel for every role option, in one long table."""
     return _dashboard_panels(_skills(spark, root), _store(spark, root))
@@ -438,6 +470,11 @@ def pages_to_fetch(spark: SparkSession, root: str) -> DataFrame:
     return enrich_ops.pages_to_fetch(_store(spark, root), tables.read_crawl_pages(spark, root))
 
 
+def employer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Who is hiring: one profile per employer, with the spellings of its name merged."""
+    return market.employer_profiles(_skills(spark, root), _store(spark, root))
+
+
 def salary_by_skill(spark: SparkSession, root: str) -> DataFrame:
     """Median advertised salary bounds per role option and skill."""
     return market.salary_by_skill(_skills(spark, root), _store(spark, root))

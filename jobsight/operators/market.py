@@ -6,12 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.dates import iso_date_prefix
+from jobsight.functions.text import WHITESPACE
 from jobsight.operators.ingest import SIGHTINGS_SQL
 from jobsight.operators.options import with_role_option
 from jobsight.operators.reports import distinct_posting_skills, skills_with_postings
 from jobsight.sources.tables import STORE_SQL
 
 
+def employer_profiles(skills: DataFrame, store: DataFrame) -> DataFrame:
+    """One row per employer: its usual name, postings, roles, active period and most wanted skill.
+
+    Spellings that differ only in white space and case are one employer; postings
+    without a company are left out. Equal counts go to the smaller name.
+    """
+    tidy = F.trim(F.regexp_replace("company", f"{WHITESPACE}+", " "))
+    own = store.select("id", "search_query", "pulled_date", tidy.alias("name")).where("name <> ''").withColumn("employer", F.lower("name"))
+    spelled = own.groupBy("employer", "name", "search_query").agg(
+        F.count("*").alias("n"), F.min("pulled_date").alias("first_pull"), F.max("pulled_date").alias("last_pull")
+    )
+    spelled = spelled.groupBy("employer", "name").agg(
+        F.sum("n").alias("n"), F.min("first_pull").alias("first_pull"), F.max("last_pull").alias("last_pull"), F.collect_list("search_query").alias("roles")
+    )
+    profiles = spelled.groupBy("employer").agg(
+        F.min(F.struct(-F.col("n"), "name")).alias("usual"),
+        F.sum("n").alias("postings"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("roles")))).cast("long").alias("roles"),
+        F.min("first_pull").alias("first_pull"),
+        F.max("last_pull").alias("last_pull"),
+    )
+    wanted = skills.select(F.col("posting_id").alias("id"), "skill").distinct().join(own.select("id", "employer"), "id")
+    wanted = wanted.groupBy("employer", "skill").agg(F.count("*").alias("n")).groupBy("employer").agg(F.min(F.struct(-F.col("n"), "skill")).alias("best"))
+    return profiles.join(wanted, "employer", "left").select(
+        "employer", "usual.name", "postings", "roles", "first_pull", "last_pull", F.col("best.skill").alias("top_skill")
+    )
+
+
 def salary_by_skill(skills: DataFrame, store: DataFrame) -> DataFrame:
     """Distinct postings and median advertised salary bounds per role option and skill.
 
@@ -106,3 +135,21 @@ spans AS (
 )
 SELECT *, CAST(last_pull - posted_day AS INTEGER) AS days, last_pull = (SELECT max(last_pull) FROM spans) AS open FROM spans
 """
+
+EMPLOYER_PROFILES_SQL = "WITH " + STORE_SQL + f""",
+own AS (
+    SELECT id, search_query, pulled_date, name, lower(name) AS employer
+    FROM (SELECT *, trim(regexp_replace(company, '{WHITESPACE}+', ' ', 'g')) AS name FROM store) WHERE name <> ''
+),
+names AS (
+    SELECT employer, name, count(*) AS n FROM own GROUP BY employer, name
+    QUALIFY row_number() OVER (PARTITION BY employer ORDER BY count(*) DESC, name) = 1
+),
+wanted AS (
+    SELECT o.employer, k.skill FROM own o JOIN stored_skills k ON k.posting_id = o.id GROUP BY o.employer, k.skill
+    QUALIFY row_number() OVER (PARTITION BY o.employer ORDER BY count(DISTINCT o.id) DESC, k.skill) = 1
+)
+SELECT o.employer, any_value(n.name) AS name, count(*) AS postings, count(DISTINCT o.search_query) AS roles,
+       min(o.pulled_date) AS first_pull, max(o.pulled_date) AS last_pull, any_value(w.skill) AS top_skill
+FROM own o JOIN names n ON n.employer = o.employer LEFT JOIN wanted w ON w.employer = o.employer GROUP BY o.employer
+"""

@@ -29,7 +29,7 @@ from jobsight.sources.responses import decode_responses, quarantined, sightings,
 from jobsight.schemas import SKILL_SCHEMA
 from jobsight.sources.store import PostingStore, StoreState, changed_partitions
 from jobsight.sources.tables import STORE_SQL
-from jobsight.functions.skills import skill_list_sql
+from jobsight.functions.skills import skill_categories_sql, skill_list_sql
 from jobsight.operators.enrich import enriched_sql, pages_sql
 from jobsight.operators.ingest import SIGHTINGS_SQL, ingested_sql
 from jobsight.operators.tagging import texts_sql
@@ -115,14 +115,11 @@ def ingest_job(spark: SparkSession, store: PostingStore, responses: DataFrame, s
     return JobOutcome(new_state, {"fetched": total["fetched"], "new_postings": total["new"], "per_query": per_query})
 
 
-def enrich_job(spark: SparkSession, store: PostingStore, crawl: DataFrame, state: StoreState | None = None) -> JobOutcome:
-    """Fill full text of worklist postings from the crawl history and commit.
+def enriched_state(spark: SparkSession, store: PostingStore, crawl: DataFrame, state: StoreState) -> StoreState:
+    """`state` with full text filled from the crawl history, written but not committed.
 
     The crawl's new fetches join the store's page table first; texts come from there.
-    stats: enriched (worklist postings that got text) and skipped (the rest,
-    which stay on the worklist).
     """
-    state = state or store.state(spark)
     base = store.postings_at(spark, state)
     page_folders = add_pages(spark, store, state, crawl)
     pages = page_table_texts(store.pages_at(spark, replace(state, pages=page_folders)), worklist(base)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -133,15 +130,25 @@ def enrich_job(spark: SparkSession, store: PostingStore, crawl: DataFrame, state
         parts = store.write_postings(enrich_store(changing, pages))
     finally:
         pages.unpersist()
-    postings = store.postings_after(state, parts)
-    written = store.postings_at(spark, replace(state, postings=postings))
+    return replace(state, postings=store.postings_after(state, parts), pages=page_folders)
+
+
+def enrich_job(spark: SparkSession, store: PostingStore, crawl: DataFrame, state: StoreState | None = None) -> JobOutcome:
+    """Fill full text of worklist postings from the crawl history and commit.
+
+    stats: enriched (worklist postings that got text) and skipped (the rest,
+    which stay on the worklist).
+    """
+    state = state or store.state(spark)
+    after = enriched_state(spark, store, crawl, state)
+    base, written = store.postings_at(spark, state), store.postings_at(spark, after)
     # Both worklist sizes in one job.
     sizes = dict(
         worklist(base).select(F.lit("before").alias("k")).unionByName(worklist(written).select(F.lit("after").alias("k")))
         .groupBy("k").count().collect()
     )
     before, remaining = sizes.get("before", 0), sizes.get("after", 0)
-    new_state = store.commit(spark, state, postings=postings, pages=page_folders)
+    new_state = store.commit(spark, state, postings=after.postings, pages=after.pages)
     return JobOutcome(new_state, {"enriched": before - remaining, "skipped": remaining})
 
 
@@ -179,6 +186,24 @@ def retag_job(spark: SparkSession, store: PostingStore, run_date: dt.date, state
     return JobOutcome(new_state, {"skill_rows": spark.read.parquet(folder).count()})
 
 
+def retag_enriched_job(
+    spark: SparkSession, store: PostingStore, crawl: DataFrame, run_date: dt.date, state: StoreState | None = None, vocabulary=SKILLS
+) -> JobOutcome:
+    """Enrich, and replace the skill rows that enriched postings had from their snippets.
+
+    Texts and skill rows are committed together: after a failed run, the same
+    postings are still on the worklist with their old rows.
+    """
+    state = state or store.state(spark)
+    after = enriched_state(spark, store, crawl, state)
+    filled = store.postings_at(spark, after).where("full_description IS NOT NULL").join(worklist(store.postings_at(spark, state)).select("id"), "id", "left_semi")
+    skills = store.skills_at(spark, state).select("posting_id", "skill", "category", "extracted_date")
+    kept = skills.join(filled.select(F.col("id").alias("posting_id")), "posting_id", "left_anti")
+    folder = store.write_skills(kept.unionByName(retag_all(filled, run_date, vocabulary)))
+    new_state = store.commit(spark, state, postings=after.postings, pages=after.pages, skills=(folder,), seed_skills=False)
+    return JobOutcome(new_state, {"skill_rows": spark.read.parquet(folder).count()})
+
+
 def compact_skills_job(spark: SparkSession, store: PostingStore, state: StoreState | None = None) -> JobOutcome:
     """Rewrite the appended skill batches as one folder (same rows) and commit.
 
@@ -263,7 +288,23 @@ def replay_weekly_history(
     return counters_frame(spark, rows, WEEKLY_COUNTERS, extra=[("pull_week", "date")])
 
 
-# --- reference SQL (DuckDB) for the weekly refresh's counters ---
+# --- reference SQL (DuckDB) for the jobs above ---
+
+RETAG_ENRICHED_POSTINGS_SQL = (
+    "WITH "
+    + STORE_SQL
+    + ","
+    + pages_sql()
+    + f""",
+filled AS (SELECT w.id, b.text FROM work w JOIN best b ON b.url = w.redirect_url),
+{skill_categories_sql()},
+tagged AS (SELECT id, unnest({skill_list_sql('text')}) AS skill FROM filled)
+SELECT posting_id, skill, category, extracted_date FROM stored_skills
+WHERE posting_id IS NULL OR posting_id NOT IN (SELECT id FROM filled)
+UNION ALL
+SELECT t.id, v.skill, v.category, (SELECT max(pulled_date) FROM store) FROM tagged t JOIN vocab v ON v.skill = t.skill
+"""
+)
 
 # The run date is the newest pull date among the landed responses.
 WEEKLY_REFRESH_SQL = (

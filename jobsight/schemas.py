@@ -109,3 +109,7 @@ SEARCH_PAYLOAD_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(SEARC
 
 # Text of fetched pages; `usable` says whether it can replace a snippet, and only then is `text` kept.
 PAGE_TEXT_SCHEMA = "fetch_id bigint, url string, fetched_at timestamp, usable boolean, text string"
+
+# Skills that human readers noted for postings, and postings of a second board as employers typed them.
+LABELLED_SCHEMA = "posting_id bigint, skills array<string>, held_out boolean"
+BOARD_SCHEMA = "id bigint, title string, location string"

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.dates import strict_iso_date
 from jobsight.schemas import (
+    BOARD_SCHEMA,
     CRAWL_SCHEMA,
+    LABELLED_SCHEMA,
     LANDED_RESPONSE_SCHEMA,
     LEGACY_READ_SCHEMA,
     POSTING_COLUMNS,
@@ -53,6 +55,14 @@ def read_crawl_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crawl_pages", CRAWL_SCHEMA)
 
 
+def read_labelled_postings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "labelled_postings", LABELLED_SCHEMA)
+
+
+def read_board_postings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "board_postings", BOARD_SCHEMA)
+
+
 def legacy_in_current_layout(legacy: DataFrame) -> DataFrame:
     """Pre-migration rows in the current layout.
 

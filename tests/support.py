@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["search_responses", "crawl_pages", "stored_postings", "legacy_postings", "stored_skills"]
+TABLES = ["search_responses", "crawl_pages", "stored_postings", "legacy_postings", "stored_skills", "labelled_postings"]
 
 
 def data_dir(scale: str) -> str:
