@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ SPLIT_PATTERN = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 
+#: Pieces that are encoded at a time, and pieces whose ids a task remembers.
+SLICE_PIECES = 1 << 20
+KNOWN_PIECES = 1 << 19
+
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a file of base64 tokens with ranks."""
@@ -150,6 +155,42 @@ def ids_of_pieces(pieces: pa.ListArray, encode_distinct) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(flat.astype(np.int32)[source]))
 
 
+def remembering(encode_distinct, most: int = KNOWN_PIECES):
+    """``encode_distinct`` for one task after another slice: pieces that it saw before are looked up.
+
+    What is remembered is bounded by ``most`` pieces and starts anew beyond that.
+    """
+    known: list = []
+
+    def look_up(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces = pieces.cast(pa.large_string())
+        if not known:
+            known.extend([pieces[:0], *encode_distinct(pieces[:0])])
+        seen, flat, sizes = known
+        place = pc.index_in(pieces, value_set=seen)
+        new = pieces.filter(place.is_null())
+        new_flat, new_sizes = encode_distinct(new)
+        place = np.array(place.fill_null(-1))
+        place[place < 0] = len(seen) + np.arange(len(new))
+        flat, sizes = np.concatenate([flat, new_flat]), np.concatenate([sizes, new_sizes])
+        known[:] = [pa.concat_arrays([seen, new]), flat, sizes] if len(sizes) <= most else [new, new_flat, new_sizes]
+        count = sizes[place]
+        ends = np.cumsum(count)
+        return flat[np.repeat((np.cumsum(sizes) - sizes)[place] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)], count
+
+    return look_up
+
+
+def list_slices(lists: pa.ListArray, most: int = SLICE_PIECES) -> Iterator[pa.ListArray]:
+    """Runs of whole rows with at most ``most`` values in all; a longer row stands alone."""
+    ends = np.cumsum(np.asarray(lists.value_lengths().fill_null(0)), dtype=np.int64)
+    at = 0
+    while at < len(lists):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        yield lists.slice(at, end - at)
+        at = end
+
+
 def split_pieces(text: Column) -> Column:
     """Pieces of a text by the split pattern; NULL counts as empty."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
@@ -159,9 +200,12 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of whole texts, without special tokens. NULL and empty texts have none."""
     pair_ranks = PairRanks(ranks)
 
+    encode_distinct = remembering(lambda distinct: merge_pieces(distinct, pair_ranks))
+
     @F.arrow_udf(ArrayType(IntegerType()))
     def merged(pieces: pa.Array) -> pa.Array:
-        return ids_of_pieces(pieces, lambda distinct: merge_pieces(distinct, pair_ranks))
+        parts = [ids_of_pieces(part, encode_distinct) for part in list_slices(pieces)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
 
     return merged(split_pieces(text))
 

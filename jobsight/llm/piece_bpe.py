@@ -21,12 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from jobsight.llm.byte_bpe import ids_of_pieces
+from jobsight.llm.byte_bpe import ids_of_pieces, remembering
 from jobsight.llm.words import slices
 
 SPACE = "▁"
 #: Long runs of one character merge one pair at a time; after this many rounds a queue finishes such words.
 MAX_ROUNDS = 256
+SLICE_BYTES = 4 << 20
 _NONE = np.int32(np.iinfo(np.int32).max)
 _CHARACTERS = 0x110000
 
@@ -205,23 +206,25 @@ def cut_words(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts, bounds).astype(np.int32)), words)
 
 
-def encode_texts(texts: pa.Array, model: PieceModel) -> pa.Array:
-    """Token ids of whole texts."""
+def word_encoder(model: PieceModel):
+    """Function for the ids of distinct words."""
 
     def merged(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         points = np.frombuffer("".join(words.to_pylist()).replace(" ", SPACE).encode("utf-32-le"), dtype=np.int32)
         return merge_words(points, np.asarray(pc.utf8_length(words)), model)
 
-    parts = [ids_of_pieces(cut_words(part, model), merged) for _, part in slices(texts)]
-    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
+    return remembering(merged)
 
 
 def encode(text: Column, model: PieceModel) -> Column:
     """Token ids of whole texts, without ids for begin and end. NULL and empty texts have none."""
 
+    encode_words = word_encoder(model)
+
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, model)
+        parts = [ids_of_pieces(cut_words(part, model), encode_words) for _, part in slices(texts, SLICE_BYTES)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
 
     return ids(text)
 
