@@ -2,7 +2,8 @@
 
 A word's probability is summed over all ways to cut it into pieces of an existing
 vocabulary, by a forward recursion in log space. Piece scores start from the
-vocabulary's ranks and are re-estimated from the distinct training words. Words
+vocabulary's ranks and are re-estimated over all distinct training words, a few
+times over, so that each word teaches as much as any other. Words
 seen in training also have an edge of their own across the lattice, weighted by
 their count, and the pieces share the mass left for unseen words (Witten-Bell).
 Texts repeat their own words, so each word is also guessed from the words before
@@ -15,7 +16,6 @@ asks for the counts of its distinct words, and the answers come back by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 from jobsight.llm.tables import saved
 from jobsight.llm.words import Words, find_words, slices, spans
 
-CHUNK_BYTES = 8 << 20
-MAX_PIECE_BYTES = 8
-LOCAL_ROUNDS = 2
+CHUNK_BYTES = 16 << 20
+LEARNING_ROUNDS = 3
 NEW_WORD_WEIGHT = 5.0
 _END = 1
 _NEVER = -1e30
@@ -51,7 +50,7 @@ class Pieces:
         scores = -np.log(np.arange(len(order)) + 2.0)
         self.scores = (scores - np.log(np.exp(scores).sum() * 2))[by_hash]
         self.stop = np.log(0.5)
-        self.longest = int(min(self.lengths.max(), MAX_PIECE_BYTES))
+        self.longest = int(self.lengths.max())
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
 
@@ -83,21 +82,19 @@ class Lattice:
         self.start = np.cumsum(self.size) - self.size
         source = np.repeat(start[self.order] - self.start, self.size) + np.arange(self.size.sum())
         own = data[source].astype(np.uint64) + np.uint64(1)
-        self.found = []
-        for length in range(1, pieces.longest + 1):
-            at = np.arange(max(len(own) - length + 1, 0))
+        # Pieces of each length are only looked up in the words that are long enough, which come last.
+        self.found, self.skipped = [], []
+        for length in range(1, min(pieces.longest, int(self.size.max(initial=0))) + 1):
+            first = int(self.start[np.searchsorted(self.size, length)])
+            at = np.arange(first, len(own) - length + 1)
             self.found.append(pieces.find(spans(own, at, at + length)))
-        self.use(pieces)
-
-    def use(self, pieces: Pieces) -> None:
-        """Weigh the pieces by the scores they have now."""
-        self.scores = pieces.scores
+            self.skipped.append(first)
 
     def _edges(self, end: int):
         """Pieces that end at position ``end``, by length: their words, counted from the last, the length and the pieces."""
         first = int(np.searchsorted(self.size, end))
         for length in range(1, min(end, self.pieces.longest) + 1):
-            piece = self.found[length - 1][self.start[first:] + end - length]
+            piece = self.found[length - 1][self.start[first:] + end - length - self.skipped[length - 1]]
             at = np.flatnonzero(piece >= 0)
             if len(at):
                 yield at - len(piece), length, piece[at]
@@ -108,7 +105,7 @@ class Lattice:
         for end in range(1, int(self.size.max(initial=0)) + 1):
             total = np.full(len(self.size) - int(np.searchsorted(self.size, end)), _NEVER)
             for words, length, piece in self._edges(end):
-                total[words] = np.logaddexp(total[words], rows[end - length][words] + self.scores[piece])
+                total[words] = np.logaddexp(total[words], rows[end - length][words] + self.pieces.scores[piece])
             rows.append(total)
         out = np.empty(len(self.size))
         ends = np.array([rows[n][i - len(self.size)] for i, n in enumerate(self.size.tolist())])
@@ -121,14 +118,14 @@ class Lattice:
         total = total[self.order] - self.pieces.stop
         longest = len(rows) - 1
         back = [np.full(len(r), _NEVER) for r in rows]
-        counts = np.zeros(len(self.scores))
+        counts = np.zeros(len(self.pieces.scores))
         for end in range(longest, 0, -1):
             whole = int(np.searchsorted(self.size, end + 1) - np.searchsorted(self.size, end))
             back[end][:whole] = 0.0
             for words, length, piece in self._edges(end):
                 source = back[end - length]
-                step = back[end][words] + self.scores[piece]
-                np.add.at(counts, piece, np.exp(rows[end - length][words] + step - total[words]))
+                step = back[end][words] + self.pieces.scores[piece]
+                counts += np.bincount(piece, np.exp(rows[end - length][words] + step - total[words]), minlength=len(counts))
                 source[words] = np.logaddexp(source[words], step)
         return counts
 
@@ -170,39 +167,54 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
+def _spellings(words: Words, one: np.ndarray) -> pa.Array:
+    """Bytes of some words."""
+    size = words.stop[one] - words.start[one]
+    ends = np.cumsum(size)
+    data = words.data[np.repeat(words.start[one] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+    bounds = np.append(0, ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each chunk, in order, with their count in its training documents; the end comes last."""
+    """Distinct words of each chunk's training documents with their counts, the end among them."""
     for batch in batches:
         for i in range(len(batch)):
             _, held, texts = _documents(batch.column("docs")[i])
-            words = find_words(texts)
-            found, _, which = _distinct(words)
-            counts = np.bincount(which, ~held[words.texts()], minlength=len(found)).astype(np.int64)
-            found, counts = np.append(found.view(np.int64), _END), np.append(counts, (~held).sum())
+            hashes, times, spellings = [np.array([_END], dtype=np.uint64)], [np.array([(~held).sum()])], [pa.array([b""], pa.binary())]
+            for _, part in slices(texts.filter(pa.array(~held))):
+                words = find_words(part)
+                found, one, which = _distinct(words)
+                hashes.append(found)
+                times.append(np.bincount(which, minlength=len(found)))
+                spellings.append(_spellings(words, one))
+            found, one, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            counts = np.bincount(which, np.concatenate(times)).astype(np.int64)
+            columns = [pa.array(found.view(np.int64)), pa.concat_arrays(spellings).take(pa.array(one)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "spelling", "n"])
+
+
+def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of each chunk with their places in order; the end comes last."""
+    for batch in batches:
+        for i in range(len(batch)):
+            found = np.append(_distinct_hashes(_documents(batch.column("docs")[i])[2]).view(np.int64), _END)
             chunk = np.full(len(found), batch.column("chunk")[i].as_py())
-            place = np.arange(len(found), dtype=np.int32)
-            columns = [pa.array(c) for c in (chunk, place, found, counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "place", "word", "n"])
+            columns = [pa.array(c) for c in (chunk, np.arange(len(found), dtype=np.int32), found)]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "place", "word"])
 
 
 def _piece_counts(pieces: Pieces):
-    """Expected piece counts over each chunk's distinct training words, after a few rounds on the chunk alone."""
+    """Expected piece counts over distinct training words; the number of words has the piece -1."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, types = np.zeros(len(pieces.scores)), 0
         for batch in batches:
-            for i in range(len(batch)):
-                _, held, texts = _documents(batch.column("docs")[i])
-                words = find_words(texts.filter(pa.array(~held)))
-                if len(words.hashes):
-                    found, one, _ = _distinct(words)
-                    local = copy(pieces)
-                    lattice = Lattice(local, words.data, words.start[one], words.stop[one])
-                    for _ in range(LOCAL_ROUNDS):
-                        counts = lattice.expected_counts()
-                        local.learn(counts, len(found))
-                        lattice.use(local)
-                    total, types = total + counts, types + len(found)
+            words = batch.column(0).cast(pa.large_binary())
+            _, bounds, data = words.buffers()
+            bounds = np.frombuffer(bounds, dtype=np.int64)[words.offset : words.offset + len(words) + 1]
+            total += Lattice(pieces, np.frombuffer(data or b"", dtype=np.uint8), bounds[:-1], bounds[1:]).expected_counts()
+            types += len(words)
         used = np.flatnonzero(total)
         columns = [pa.array(np.append(used, -1)), pa.array(np.append(total[used], types))]
         yield pa.RecordBatch.from_arrays(columns, ["piece", "n"])
@@ -216,42 +228,49 @@ def _log_sum(counts: np.ndarray, weight: np.ndarray | int, logs: np.ndarray) ->
         return np.logaddexp(np.log(counts), np.log(weight) + logs)
 
 
+def _distinct_hashes(texts: pa.Array) -> np.ndarray:
+    """Hashes of the distinct words of all texts, in order."""
+    return np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *(np.unique(find_words(part).hashes) for _, part in slices(texts))]))
+
+
 def _score(pieces: Pieces, tokens: int, distinct: int):
+    def score_slice(texts: pa.Array, known: np.ndarray, counts: np.ndarray, spelled: np.ndarray) -> list[np.ndarray]:
+        """Columns for some documents of a chunk, whose distinct words ``known`` have these counts and spelling scores."""
+        words = find_words(texts)
+        found, one, which = _distinct(words)
+        place = np.append(np.searchsorted(known, found), len(known))
+        new = np.flatnonzero(np.isnan(spelled[place[:-1]]))
+        if len(new):
+            spelled[place[new]] = Lattice(pieces, words.data, words.start[one[new]], words.stop[one[new]]).forward()[0]
+        counts, spelled = counts[place], spelled[place]
+        base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        model = _log_sum(counts, max(distinct, 1), spelled) - np.log(tokens + max(distinct, 1))
+        text, docs, size = words.texts(), len(texts), np.diff(words.first)
+        add = lambda values: np.bincount(text, values[which], minlength=docs) + values[-1]
+
+        same, new = _earlier(words)
+        before, new = np.arange(len(text)) - words.first[text], new * NEW_WORD_WEIGHT
+        opening = before == 0
+        guess = _log_sum(same, np.where(opening, 1, new), model[which]) - np.log(np.where(opening, 1, before + new))
+        unlike = NEW_WORD_WEIGHT * np.bincount(text, same == 0, minlength=docs)
+        end = model[-1] + np.log(np.where(size == 0, 1, unlike) / np.where(size == 0, 1, size + unlike))
+        return [size + 1, add((counts > 0).astype(float)).astype(np.int64), np.full(docs, tokens, dtype=np.int64), add(base), (np.bincount(text, guess, minlength=docs) + end) / np.log(10)]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 ids, held, texts = _documents(batch.column("docs")[i])
-                words = find_words(texts)
-                found, one, which = _distinct(words)
-                counts = np.zeros(len(found) + 1)
+                known = _distinct_hashes(texts)
+                counts, spelled = np.zeros(len(known) + 1), np.full(len(known) + 1, np.nan)
                 answers = batch.column("answers")[i]
                 if answers.is_valid:
                     place, n = (c.to_numpy() for c in answers.values.flatten())
                     counts[place] = n
-                spelled = Lattice(pieces, words.data, words.start[one], words.stop[one]).forward()[0] if len(found) else np.empty(0)
                 # Training texts all have an end; without any, it is as likely as the end of a word.
-                spelled = np.append(spelled, -np.inf if tokens else pieces.stop)
-                base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
-                model = _log_sum(counts, max(distinct, 1), spelled) - np.log(tokens + max(distinct, 1))
-                text, docs, size = words.texts(), len(texts), np.diff(words.first)
-                add = lambda values: np.bincount(text, values[which], minlength=docs) + values[-1]
-
-                same, new = _earlier(words)
-                before, new = np.arange(len(text)) - words.first[text], new * NEW_WORD_WEIGHT
-                opening = before == 0
-                guess = _log_sum(same, np.where(opening, 1, new), model[which]) - np.log(np.where(opening, 1, before + new))
-                unlike = NEW_WORD_WEIGHT * np.bincount(text, same == 0, minlength=docs)
-                end = model[-1] + np.log(np.where(size == 0, 1, unlike) / np.where(size == 0, 1, size + unlike))
-                columns = [
-                    ids,
-                    pa.array(held),
-                    pa.array(size + 1),
-                    pa.array(add((counts > 0).astype(float)).astype(np.int64)),
-                    pa.array(np.full(docs, tokens, dtype=np.int64)),
-                    pa.array(add(base)),
-                    pa.array((np.bincount(text, guess, minlength=docs) + end) / np.log(10)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SCORES.split(", ")])
+                spelled[-1] = -np.inf if tokens else pieces.stop
+                for at, part in slices(texts):
+                    columns = [ids.slice(at, len(part)), pa.array(held[at : at + len(part)]), *map(pa.array, score_slice(part, known, counts, spelled))]
+                    yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SCORES.split(", ")])
 
     return score
 
@@ -269,15 +288,18 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     pieces = Pieces(ranks)
     source = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
     chunks = saved(source.mapInArrow(_chunks, "chunk long, docs binary"), "lm-chunks")
-    words = chunks.mapInArrow(_word_counts, "chunk long, place int, word long, n long")
-    counts = saved(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "lm-words")
+    words = chunks.mapInArrow(_word_counts, "word long, spelling binary, n long")
+    counts = saved(words.groupBy("word", "spelling").agg(F.sum("n").alias("n")).where("n > 0"), "lm-words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    used = chunks.mapInArrow(_piece_counts(pieces), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
-    expected = np.zeros(len(pieces.scores) + 1)
-    expected[used.column("piece").to_numpy()] = used.column("n").to_numpy()
-    pieces.learn(expected[:-1], expected[-1])
+    for _ in range(LEARNING_ROUNDS):
+        used = counts.where(F.col("word") != _END).select("spelling").mapInArrow(_piece_counts(pieces), "piece long, n double")
+        used = used.groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        expected = np.zeros(len(pieces.scores) + 1)
+        expected[used.column("piece").to_numpy()] = used.column("n").to_numpy()
+        pieces.learn(expected[:-1], expected[-1])
 
-    answers = words.select("chunk", "place", "word").join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("answers"))
+    questions = chunks.mapInArrow(_questions, "chunk long, place int, word long")
+    answers = questions.join(counts.select("word", "n"), "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("answers"))
     # Hashing the answers spares the texts a sort, which would write them to disk once more.
     return chunks.join(answers.hint("shuffle_hash"), "chunk", "left").mapInArrow(_score(pieces, tokens, distinct), _SCORES)
