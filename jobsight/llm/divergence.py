@@ -30,7 +30,7 @@ TOP_TERMS = 200
 UNIT = 1_000_000_000
 SLICE_BYTES = 8 << 20
 #: Cells (terms times sources) that one comparison task holds.
-BLOCK_CELLS = 1 << 21
+BLOCK_CELLS = 1 << 17
 LEFT_SOURCES = 256
 _HELD_TERMS = 1 << 17
 _TERM_BYTES = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])

@@ -8,13 +8,20 @@ summaries then adds what a document had in earlier blocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 from pyspark.sql.window import Window
 
+from jobsight.llm.tables import saved
+
+BLOCK_BYTES = 1 << 20
+
 
 def count_tokens(blocks: DataFrame, separator: int, id_bytes: int = 2) -> DataFrame:
     """Documents of flat token files: ``file``, ``position``, ``start`` and ``n_tokens``.
@@ -32,20 +39,40 @@ def count_tokens(blocks: DataFrame, separator: int, id_bytes: int = 2) -> DataFr
         return pa.array(found, pa.list_(pa.int64()))
 
     size = (F.coalesce(F.octet_length("tokens"), F.lit(0)) / id_bytes).cast("long")
-    found = blocks.select("file", "block", size.alias("size"), ends("tokens").alias("ends"))
+    found = saved(blocks.select("file", "block", size.alias("size"), ends("tokens").alias("ends")), "token-ends")
+    # Only one short row for each block is put in order; the blocks themselves stay spread.
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("file")
-    found = found.withColumns(
-        {"at": F.coalesce(F.sum("size").over(before), F.lit(0)), "earlier": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0))}
-    )
-    last_end = F.when(F.size("ends") > 0, F.col("at") + F.element_at("ends", -1) + 1)
-    found = found.withColumn("last_end", last_end)
-    found = found.withColumn("open_from", F.coalesce(F.max("last_end").over(before), F.lit(0)))
-    found = found.withColumns({"file_size": F.sum("size").over(whole), "file_end": F.coalesce(F.max("last_end").over(whole), F.lit(0))})
+    short = found.select("file", "block", "size", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
+    short = short.withColumns({"at": F.coalesce(F.sum("size").over(before), F.lit(0)), "earlier": F.coalesce(F.sum("n").over(before), F.lit(0))})
+    short = short.withColumn("next", F.col("at") + F.col("last") + 1)
+    short = short.withColumn("open_from", F.coalesce(F.max("next").over(before), F.lit(0)))
+    parts = found.select("file", "block", "ends").join(short.select("file", "block", "at", "earlier", "open_from"), ["file", "block"])
     stops = F.transform("ends", lambda e: e + F.col("at"))
     starts = F.concat(F.array("open_from"), F.transform("ends", lambda e: e + F.col("at") + 1))
-    docs = found.select("file", "earlier", "open_from", F.posexplode(F.arrays_zip(stops.alias("stop"), F.slice(starts, F.lit(1), F.size("ends")).alias("start"))))
+    docs = parts.select("file", "earlier", F.posexplode(F.arrays_zip(stops.alias("stop"), F.slice(starts, F.lit(1), F.size("ends")).alias("start"))))
     docs = docs.select("file", (F.col("earlier") + F.col("pos")).alias("position"), F.col("col.start").alias("start"), (F.col("col.stop") - F.col("col.start")).alias("n_tokens"))
-    rest = found.groupBy("file").agg(F.sum(F.size("ends")).alias("position"), F.max("file_end").alias("start"), F.max("file_size").alias("file_size"))
+    rest = short.groupBy("file").agg(F.sum("n").alias("position"), F.coalesce(F.max("next"), F.lit(0)).alias("start"), F.sum("size").alias("file_size"))
     rest = rest.where("file_size > start").select("file", "position", "start", (F.col("file_size") - F.col("start")).alias("n_tokens"))
     return docs.union(rest)
+
+
+def read_flat_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Flat token files as blocks for ``count_tokens``: ``file``, ``block`` and ``tokens``.
+
+    Spark lists the files; each task opens them at its own byte ranges, so that one
+    large file is read by many tasks. ``block_bytes`` must be a multiple of the size
+    of an id. Executors open the files with pyarrow (local, HDFS or S3 addresses).
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                system, place = FileSystem.from_uri(name)
+                with system.open_input_file(place) as file:
+                    tokens = file.read_at(block_bytes, block * block_bytes)
+                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([block], pa.int32()), pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+
+    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
+    last = F.floor((F.col("length") - 1) / block_bytes).cast("int")
+    blocks = files.select("path", F.explode(F.sequence(F.lit(0), last)).alias("block")).repartition("path", "block")
+    return blocks.mapInArrow(read, "file string, block int, tokens binary")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobsight.config import new_work_folder
-from jobsight.llm.byte_bpe import PairRanks, decode, encode, load_ranks, merge_pieces
+from jobsight.llm.byte_bpe import PairRanks, decode, encode, load_ranks, merge_pieces, remembering
 from jobsight.llm.lattice_model import Lattice, Pieces, score_documents
-from jobsight.llm.token_counts import count_tokens
-from jobsight.llm.token_files import build_grammar, cut_texts, expand, read_token_files, write_token_files
+from jobsight.llm.token_counts import count_tokens, read_flat_files
+from jobsight.llm.token_files import build_grammar, cut_texts, expand, read_passages, read_token_files, write_token_files
 from tests.llm.helpers import docs_frame, text
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,6 +68,40 @@ def test_token_files_read_back_in_order(spark):
         want = reference.encode(t or "", add_special_tokens=False).ids + [0]
         assert (found[i].start, found[i].ids) == (at, want)
         at += len(want)
+    # Passages are decoded without the rest of their document.
+    places = [(2, 3, 7), (5, 100, 19990), (5, 0, 1), (8, -5, 4), (8, 40, 10**6), (0, 5, 9), (8, 7, 7), (99, 0, 3)]
+    wanted = spark.createDataFrame(places, "doc_id long, start long, stop long")
+    passages = read_passages(spark.read.parquet(path), wanted).collect()
+    assert sorted(tuple(r)[:3] for r in passages) == sorted(places[:-1])
+    for r in passages:
+        assert r.ids == found[r.doc_id].ids[max(r.start, 0) : r.stop]
+
+
+def test_pieces_seen_before_are_looked_up():
+    asked = []
+
+    def lengths(pieces):
+        asked.append(pieces.to_pylist())
+        size = np.array([len(p) for p in pieces.to_pylist()], dtype=np.int64)
+        return np.repeat(size, size), size
+
+    look_up = remembering(lengths, most=4)
+    for pieces in (["a", "bb", ""], ["bb", "ccc", "a"], ["dddd", "bb"], ["bb"], []):
+        ids, sizes = look_up(pa.array(pieces, pa.string()))
+        assert sizes.tolist() == [len(p) for p in pieces]
+        assert ids.tolist() == [len(p) for p in pieces for _ in p]
+    assert asked == [[], ["a", "bb", ""], ["ccc"], ["dddd"], ["bb"], []]
+
+
+def test_flat_files_are_read_by_byte_range(spark, tmp_path):
+    ids = np.array([4, 4, 9, 9, 1, 2, 3, 9, 5], dtype="<u2")
+    (tmp_path / "one.bin").write_bytes(ids.tobytes())
+    (tmp_path / "two.bin").write_bytes(ids[:3].tobytes())
+    (tmp_path / "none.bin").write_bytes(b"")
+    blocks = read_flat_files(spark, str(tmp_path), block_bytes=4)
+    assert blocks.count() == 7
+    found = sorted((r.file.rsplit("/", 1)[1], r.position, r.start, r.n_tokens) for r in count_tokens(blocks, 9).collect())
+    assert found == [("one.bin", 0, 0, 2), ("one.bin", 1, 3, 0), ("one.bin", 2, 4, 3), ("one.bin", 3, 8, 1), ("two.bin", 0, 0, 2)]
 
 
 def test_counts_over_blocks_that_cut_documents(spark):
