@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from jobsight.llm.components import components
+from jobsight.llm.components import components, local_roots
 from jobsight.llm.tables import saved
 from jobsight.llm.words import find_words, mix, slices, windows
 
@@ -27,7 +28,9 @@ MIN_SIMILARITY = 0.8
 #: Share of the pairs exactly at the least similarity that may have no common sketch.
 MAX_MISSED = 0.001
 BLOCK_DOCUMENTS = 512
+BLOCK_WORDS = 1 << 20
 PROFILE_BYTES = 128
+WORD_BUCKETS = 2048
 _FAR = np.int32(1 << 29)
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -133,38 +136,52 @@ def _shared_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.minimum(*count).sum())
 
 
+def _close(pairs: list[tuple[np.ndarray, np.ndarray]], least: float) -> np.ndarray:
+    """Whether the word edits are at most ``1 - least`` of the longer side's words, pair by pair."""
+    out = np.zeros(len(pairs), dtype=bool)
+    open_pairs = []
+    for i, (a, b) in enumerate(pairs):
+        limit = int((1 - least) * max(len(a), len(b)) + 1e-9)
+        a, b = _trimmed(a, b)
+        longest = max(len(a), len(b))
+        if longest <= limit:
+            out[i] = True
+        elif longest - _shared_words(a, b) <= limit:
+            open_pairs.append((limit, len(a), i, a, b))
+    band = 16
+    while open_pairs:
+        open_pairs.sort(key=lambda p: p[1])
+        later = []
+        while open_pairs:
+            size = max(1, (1 << 17) // (2 * band + 1))
+            now, open_pairs = open_pairs[-size:], open_pairs[:-size]
+            for p, edits in zip(now, _edits([p[3:] for p in now], band), strict=True):
+                if edits <= band:
+                    out[p[2]] = edits <= p[0]
+                elif band < p[0]:
+                    later.append(p)
+        open_pairs, band = later, band * 4
+    return out
+
+
+def _word_ids(texts: pa.Array) -> list[np.ndarray]:
+    """The words of each text as 31-bit numbers."""
+    words = find_words(texts)
+    short = (words.hashes >> np.uint64(33)).astype(np.int32)
+    return [short[i:j] for i, j in zip(words.first[:-1], words.first[1:], strict=True)]
+
+
 def similar(left: pa.Array, right: pa.Array, least: float = MIN_SIMILARITY) -> np.ndarray:
     """Whether the word edits are at most ``1 - least`` of the longer text's words, pair by pair."""
-    out = np.zeros(len(left), dtype=bool)
+    found = [np.empty(0, dtype=bool)]
     for at, part in slices(left):
-        sides = []
-        for texts in (part, right.slice(at, len(part))):
-            words = find_words(texts)
-            short = (words.hashes >> np.uint64(33)).astype(np.int32)
-            sides.append([short[i:j] for i, j in zip(words.first[:-1], words.first[1:], strict=True)])
-        open_pairs = []
-        for i, (a, b) in enumerate(zip(*sides, strict=True)):
-            limit = int((1 - least) * max(len(a), len(b)) + 1e-9)
-            a, b = _trimmed(a, b)
-            longest = max(len(a), len(b))
-            if longest <= limit:
-                out[at + i] = True
-            elif longest - _shared_words(a, b) <= limit:
-                open_pairs.append((limit, len(a), i, a, b))
-        band = 16
-        while open_pairs:
-            open_pairs.sort(key=lambda p: p[1])
-            later = []
-            while open_pairs:
-                size = max(1, (1 << 17) // (2 * band + 1))
-                now, open_pairs = open_pairs[-size:], open_pairs[:-size]
-                for p, edits in zip(now, _edits([p[3:] for p in now], band), strict=True):
-                    if edits <= band:
-                        out[at + p[2]] = edits <= p[0]
-                    elif band < p[0]:
-                        later.append(p)
-            open_pairs, band = later, band * 4
-    return out
+        found.append(_close(list(zip(_word_ids(part), _word_ids(right.slice(at, len(part))), strict=True)), least))
+    return np.concatenate(found)
+
+
+@F.arrow_udf(BinaryType())
+def _packed_words(texts: pa.Array) -> pa.Array:
+    return pa.array([ids.astype("<i4").tobytes() for _, part in slices(texts) for ids in _word_ids(part)], pa.binary())
 
 
 @F.arrow_udf(BinaryType())
@@ -172,53 +189,134 @@ def _profiles(texts: pa.Array) -> pa.Array:
     """Number of words of each text (four bytes), then how many fall in each of some buckets (up to 255)."""
     out = []
     for _, part in slices(texts):
-        words = find_words(part)
-        bucket = words.texts() * PROFILE_BYTES + (words.hashes >> np.uint64(57)).astype(np.int64)
-        counts = np.bincount(bucket, minlength=len(part) * PROFILE_BYTES).reshape(len(part), PROFILE_BYTES)
-        sizes = np.diff(words.first).astype("<i4").view(np.uint8).reshape(len(part), 4)
-        out += [row.tobytes() for row in np.hstack([sizes, np.minimum(counts, 255).astype(np.uint8)])]
+        ids = _word_ids(part)
+        sizes = np.array([len(i) for i in ids], dtype="<i4").view(np.uint8).reshape(len(part), 4)
+        counts = np.minimum(_bucket_counts(ids, PROFILE_BYTES), 255).astype(np.uint8)
+        out += [row.tobytes() for row in np.hstack([sizes, counts])]
     return pa.array(out, pa.binary())
 
 
-def _members(block: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, classes, numbers of words and bucket counts of a block's documents."""
-    ids, roots, profiles = block.values.flatten()
-    packed = np.frombuffer(b"".join(profiles.to_pylist()), dtype=np.uint8).reshape(len(ids), 4 + PROFILE_BYTES)
-    sizes = np.ascontiguousarray(packed[:, :4]).view("<i4").ravel().astype(np.int64)
-    return ids.to_numpy(), roots.to_numpy(), sizes, packed[:, 4:].astype(np.int16)
-
-
-def _possible(least: float):
-    """Pairs between two blocks that are in different classes and that their profiles don't rule out.
+def _bucket_counts(ids: list[np.ndarray], buckets: int) -> np.ndarray:
+    """How many words of each text fall in each bucket."""
+    text = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
+    at = text * buckets + np.concatenate(ids) % buckets
+    return np.bincount(at, minlength=len(ids) * buckets).reshape(len(ids), buckets)
+
+
+class _Members(NamedTuple):
+    """Documents of a block: id, class, earlier groups, number of words, bucket counts and, if sent, words."""
+
+    ids: np.ndarray
+    roots: np.ndarray
+    earlier: pa.ListArray
+    sizes: np.ndarray
+    counts: np.ndarray
+    words: list[np.ndarray]
+
+
+def _members(block: pa.Scalar, whole: bool) -> _Members:
+    ids, roots, earlier, packed = block.values.flatten()
+    if whole:
+        words = [np.frombuffer(p, dtype="<i4") for p in packed.to_pylist()]
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        counts = np.minimum(_bucket_counts(words, WORD_BUCKETS), 1 << 14)
+    else:
+        words = []
+        rows = np.frombuffer(b"".join(packed.to_pylist()), dtype=np.uint8).reshape(len(ids), 4 + PROFILE_BYTES)
+        sizes = np.ascontiguousarray(rows[:, :4]).view("<i4").ravel().astype(np.int64)
+        counts = rows[:, 4:]
+    return _Members(ids.to_numpy(), roots.to_numpy(), earlier, sizes, counts.astype(np.int16), words)
+
+
+def _meet_earlier(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """For each document on the left and on the right, whether they share an earlier group."""
+    sides = [(side.value_parent_indices().to_numpy(), side.flatten().to_numpy()) for side in (left, right)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    for at in range(0, len(common), BLOCK_DOCUMENTS):
+        part, flags = common[at : at + BLOCK_DOCUMENTS], []
+        for count, (row, key) in zip((len(left), len(right)), sides, strict=True):
+            column = np.minimum(np.searchsorted(part, key), len(part) - 1)
+            hit = part[column] == key
+            flag = np.zeros((count, len(part)), dtype=np.float32)
+            flag[row[hit], column[hit]] = 1
+            flags.append(flag)
+        shared += flags[0] @ flags[1].T
+    return shared > 0
+
+
+def _open_pairs(left: _Members, right: _Members, own: bool, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs to compare: first met here, in different classes, and not ruled out by their counts.
 
     An edit changes the number of words by one at most, and moves one word
     between buckets at most, so no pair within the limit of edits is left out.
     """
+    wanted = (left.roots[:, None] != right.roots) & ~_meet_earlier(left.earlier, right.earlier)
+    if own:
+        wanted = np.triu(wanted, 1)
+    a, b = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    for i in np.flatnonzero(wanted.any(axis=1)):
+        at = np.flatnonzero(wanted[i])
+        limit = ((1 - least) * np.maximum(right.sizes[at], left.sizes[i]) + 1e-9).astype(np.int64)
+        apart = np.abs(right.sizes[at] - left.sizes[i])
+        near = apart <= limit
+        at, limit, apart = at[near], limit[near], apart[near]
+        moved = np.abs(right.counts[at] - left.counts[i]).sum(axis=1, dtype=np.int64)
+        at = at[moved + apart <= 2 * limit]
+        a.append(np.full(len(at), i))
+        b.append(at)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _links(left: _Members, right: _Members, a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the pairs that align; pairs whose classes have met through others meanwhile are passed over."""
+    roots, at = np.unique(np.concatenate([left.roots, right.roots]), return_inverse=True)
+    found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
+    while len(a):
+        one, two = a[:BLOCK_DOCUMENTS], b[:BLOCK_DOCUMENTS]
+        same = _close([(left.words[i], right.words[j]) for i, j in zip(one, two, strict=True)], least)
+        one, two = one[same], two[same]
+        found.append((left.ids[one], right.ids[two]))
+        at = local_roots(at[one], at[len(left.ids) + two], len(roots))[at]
+        a, b = a[BLOCK_DOCUMENTS:], b[BLOCK_DOCUMENTS:]
+        apart = at[a] != at[len(left.ids) + b]
+        a, b = a[apart], b[apart]
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
+def _compared(members: DataFrame, packed: str, blocks: Column, least: float, align: bool) -> DataFrame:
+    """Compare the members of each group block by block: the links found, or else the members with open pairs.
+
+    Each group is dealt out in ``blocks`` blocks, so no task holds a whole group, and
+    the pairs exist only inside the tasks.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                ids, roots, sizes, counts = _members(right)
-                a, b = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-                for one, root, size, count in zip(*_members(left), strict=True):
-                    limit = ((1 - least) * np.maximum(sizes, size) + 1e-9).astype(np.int64)
-                    apart = np.abs(sizes - size)
-                    at = np.flatnonzero((roots != root) & (apart <= limit))
-                    moved = np.abs(counts[at] - count).sum(axis=1, dtype=np.int64)
-                    at = at[moved + apart[at] <= 2 * limit[at]]
-                    a.append(np.maximum(ids[at], one))
-                    b.append(np.minimum(ids[at], one))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-
-    return compare
-
-
-def _unchecked(keyed: DataFrame, hubs: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) with a common sketch that ``links`` leaves in different classes, except pairs with a hub.
-
-    Large groups are dealt out in blocks and compared block by block, so no
-    task holds a whole group and no row stands for a single pair until its
-    profiles agree.
+            for key, own, *sides in zip(*batch.columns, strict=True):
+                left, right = (_members(side, align) for side in sides)
+                a, b = _open_pairs(left, right, own.as_py(), least)
+                if align:
+                    a, b = _links(left, right, a, b, least)
+                else:
+                    b = np.unique(np.concatenate([left.ids[a], right.ids[b]]))
+                    a = np.full(len(b), key.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    dealt = members.withColumn("blocks", blocks.cast("int")).withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
+    row = F.struct("first", "root", "earlier", packed)
+    dealt = saved(dealt.groupBy("key", "blocks", "block").agg(F.collect_list(row).alias("members")), "near-text-blocks")
+    left = dealt.select("key", F.col("block").alias("from"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"), F.col("members").alias("left"))
+    both = left.join(dealt.select("key", "block", F.col("members").alias("right")), ["key", "block"])
+    return both.select("key", F.expr("from = block"), "left", "right").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _other_links(keyed: DataFrame, hubs: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between documents with a common sketch that ``links`` leaves in different classes.
+
+    A pair is compared in the largest group that both are in. Word counts tell
+    first which documents have an open pair in a group; only their words are
+    sent there to be aligned.
     """
     classes = components(links).withColumnRenamed("node", "first")
     # Among three documents every pair has a hub.
@@ -226,16 +324,21 @@ def _unchecked(keyed: DataFrame, hubs: DataFrame, links: DataFrame, texts: DataF
     members = saved(members.select("key", "n", "first", F.coalesce("component", "first").alias("root")), "near-text-members")
     mixed = members.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     members = members.join(mixed.select("key"), "key", "left_semi")
-    profiles = texts.join(members.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    profiles = saved(profiles.select(F.col("id").alias("first"), _profiles("text").alias("profile")), "near-text-profiles")
-
-    count = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
-    dealt = members.join(profiles, "first").withColumns({"blocks": count, "block": F.pmod(F.xxhash64("first"), count).cast("int")})
-    blocks = dealt.groupBy("key", "blocks", "block").agg(F.collect_list(F.struct("first", "root", "profile")).alias("members"))
-    blocks = saved(blocks, "near-text-blocks")
-    left = blocks.select("key", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"), F.col("members").alias("left"))
-    both = left.join(blocks.select("key", "block", F.col("members").alias("right")), ["key", "block"]).select("left", "right")
-    return both.mapInArrow(_possible(least), "a long, b long").distinct()
+    groups = members.groupBy("first", "root").agg(F.sort_array(F.collect_set(F.struct((-F.col("n")).alias("order"), "key"))).alias("groups"))
+    groups = saved(groups.join(texts, F.col("first") == F.col("id")).select("first", "root", "groups", _profiles("text").alias("profile")), "near-text-groups")
+    members = groups.select("*", F.posexplode("groups").alias("at", "group")).select(
+        "first", "root", "profile", "group.key", (-F.col("group.order")).alias("n"), F.slice("groups.key", F.lit(1), F.col("at")).alias("earlier")
+    )
+    still_open = _compared(members, "profile", F.ceil(F.col("n") / BLOCK_DOCUMENTS), least, align=False)
+    still_open = saved(still_open.toDF("key", "first"), "near-text-open")
+
+    words = texts.join(still_open.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    words = saved(words.select(F.col("id").alias("first"), _packed_words("text").alias("words")), "near-text-words")
+    members = still_open.join(members.select("key", "first", "root", "earlier"), ["key", "first"])
+    size = F.length("words") / 4
+    totals = still_open.join(words.select("first", size.alias("size")), "first").groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("size") / BLOCK_WORDS, F.lit(1)))
+    return saved(_compared(members.join(totals, "key").join(words, "first"), "words", blocks, least, align=True), "near-text-links")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -259,7 +362,7 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     the group's hubs, its smallest and its largest doc_id. Each document is
     aligned with the partner of most common sketches; further pairs are aligned
     only where they could join two classes. So are, at last, all pairs without a
-    hub, so every two documents with a common sketch are in one class or differ.
+    hub, inside the tasks that compare blocks of a group, so every two documents with a common sketch are in one class or differ.
 
     NULL counts as an empty text, and all empty texts are one class. Texts under
     three words match identical texts only. A doc_id that repeats gets one row,
@@ -290,8 +393,7 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
     rest = rest.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
     links = links.union(_verified(rest, texts, least))
-    others = _unchecked(keyed, hubs, links, texts, least).join(pairs, ["a", "b"], "left_anti")
-    links = links.union(_verified(saved(others, "near-text-others"), texts, least))
+    links = links.union(_other_links(keyed, hubs, links, texts, least))
 
     same = signed.join(copies.select("digest", "first"), "digest").select("id", "first").where("id <> first")
     classes = components(links.union(same))

@@ -76,6 +76,26 @@ def test_near_copies_of_a_passage_that_longer_documents_quote(spark):
     assert found == {i: i for i in range(1300)} | {601: 600}
 
 
+def test_classes_around_the_threshold_equal_brute_force(spark):
+    """Documents that share a passage of about four fifths: some pairs are just near enough, most are not."""
+    rng, passage = random.Random(11), words(7, 44)
+    texts = [passage[: rng.randint(36, 44)] + words(2000 + i, rng.randint(8, 16)) for i in range(70)]
+    for i in range(20):
+        copy = list(texts[rng.randrange(70)])
+        for at in rng.sample(range(len(copy)), rng.randint(1, 8)):
+            copy[at] = f"other{i}x{at}"
+        texts.append(copy)
+    root = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if root[i] != root[j] and edit_distance(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs_frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    assert found == dict(enumerate(root))
+    assert 10 < len(set(root)) < 80
+
+
 def test_texts_at_the_least_similarity_share_a_sketch():
     rng, texts = random.Random(8), []
     for i in range(1000):
