@@ -80,7 +80,8 @@ NOTICES = [
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 NOTICE_LINE = "licen[sc]e|copyright|redistribut|permission is hereby granted|creative commons"
-LICENCE_FILE = r"(?i)^(licen[sc]e|copying)(\.\w+)?$"
+#: Names such as LICENSE, COPYING.md, LICENSE-MIT and LICENSE-Apache-2.0.txt.
+LICENCE_FILE = r"(?i)^(licen[sc]e|copying)(\.\w+|[-_][\w-]+(\.\d+)*(\.(txt|md|rst))?)?$"
 #: The end of a paragraph: a line without letters and digits, such as the bare marks of a comment.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 TERM = "[a-z]+"
@@ -129,6 +130,8 @@ def file_licences(files: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     inherits; all three are NULL for files without any licence. Of several
     licence files in a folder the closest match counts. Paths use ``/``; a path
     that repeats gets one row from all its texts, and rows without path are left out.
+    NULL and empty texts hold no notice, so such files can only inherit one. Columns
+    other than ``path`` and ``text`` are ignored.
     """
     own = saved(notice_matches(files, least), "file-licences")
     folder = F.regexp_replace("path", "/?[^/]*$", "")

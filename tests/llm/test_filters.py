@@ -83,6 +83,16 @@ def test_licences_by_notice_and_folder(spark):
     }
 
 
+def test_licence_files_named_after_their_licence(spark):
+    """Extra columns with the names of the result, NULL and empty texts, and an empty table."""
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    rows = [("m/LICENSE-MIT", mit), ("m/a.c", None), ("p/LICENSE-Apache-2.0.txt", apache), ("p/q/b.c", ""), ("n/license-checker.js", mit), ("n/c.js", "let c;")]
+    files = spark.createDataFrame([(*row, "x", 1.0, "y") for row in rows], "path string, text string, licence string, cosine double, folder string")
+    found = {r.path: r.licence for r in file_licences(files).collect()}
+    assert found == {"m/LICENSE-MIT": "MIT", "m/a.c": "MIT", "p/LICENSE-Apache-2.0.txt": "Apache-2.0", "p/q/b.c": "Apache-2.0", "n/license-checker.js": "MIT", "n/c.js": None}
+    assert file_licences(files.limit(0)).count() == 0
+
+
 def test_standard_headers_and_licence_texts(spark):
     warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE\nWARRANTIES OF MERCHANTABILITY. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM.'
     mit = """MIT License
