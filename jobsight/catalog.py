@@ -24,7 +24,7 @@ from jobsight.operators import enrich as enrich_ops
 from jobsight.operators import ingest as ingest_ops
 from jobsight.operators import cleaning, integrity, labelled, market, reports, skill_model, tagging
 from jobsight.operators.options import with_role_option
-from jobsight.plans import jobs
+from jobsight.plans import history, jobs
 from jobsight.plans.dashboard import dashboard_panels as _dashboard_panels
 from jobsight.sources import tables
 from jobsight.sources.responses import sightings
@@ -231,6 +231,13 @@ def replay_weekly_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def report_store_history(spark: SparkSession, root: str) -> DataFrame:
+    """One refresh per pull date, then the headline figures of every store version that they left."""
+    store = _fresh_store(spark, root, "history")
+    history.refresh_per_pull_date(spark, store, tables.read_landed_responses(spark, root), tables.read_crawl_pages(spark, root))
+    return history.version_figures(spark, store)
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 

@@ -238,10 +238,10 @@ WEEKLY_COUNTERS = ["fetched", "new_postings", "enriched", "skipped", "scanned",
 
 
 def weekly_refresh(
-    spark: SparkSession, store: PostingStore, responses: DataFrame, crawl: DataFrame, run_date: dt.date
+    spark: SparkSession, store: PostingStore, responses: DataFrame, crawl: DataFrame, run_date: dt.date, state: StoreState | None = None
 ) -> tuple[StoreState, dict]:
     """Ingest, then enrich, then tag; each stage commits before the next starts."""
-    ingest = ingest_job(spark, store, responses)
+    ingest = ingest_job(spark, store, responses, state)
     enrich = enrich_job(spark, store, crawl, ingest.state)
     tag = tag_job(spark, store, run_date, enrich.state)
     counters = {

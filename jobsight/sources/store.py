@@ -14,6 +14,7 @@ records the whole state:
     processed    folders of the landings (response_seq, landed_at) that ingest used
     pages        folders of page texts, one row per fetch that was stripped
     streams      last committed micro-batch id per streaming query
+    run_date     pull date of the weekly run that committed this version, if one did
 
 Postings are kept per pull-date partition.  A job rewrites only the
 partitions that hold rows it changes (new postings, filled URLs, filled
@@ -102,6 +103,7 @@ class StoreState:
     pages: tuple[str, ...] = ()
     streams: dict = field(default_factory=dict)
     seed_skills: bool = True
+    run_date: str | None = None
 
     def to_json(self) -> str:
         return json.dumps(
@@ -114,6 +116,7 @@ class StoreState:
                 "pages": list(self.pages),
                 "streams": self.streams,
                 "seed_skills": self.seed_skills,
+                "run_date": self.run_date,
             },
             sort_keys=True,
         )
@@ -130,6 +133,7 @@ class StoreState:
             pages=tuple(d.get("pages", ())),
             streams=dict(d["streams"]),
             seed_skills=bool(d.get("seed_skills", True)),
+            run_date=d.get("run_date"),
         )
 
 
@@ -165,7 +169,7 @@ class PostingStore:
 
     def commit(self, spark: SparkSession, base: StoreState, **changes) -> StoreState:
         """Atomically publish `base` with `changes` as the next version."""
-        new = replace(base, version=base.version + 1, **changes)
+        new = replace(base, **{"version": base.version + 1, "run_date": None, **changes})
         target = self._commit_path(new.version)
         fs, draft = _fs(spark, f"{target}.{uuid.uuid4().hex}.draft")
         out = fs.create(draft, False)
