@@ -9,7 +9,6 @@ also finds passages whose parts were moved around.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +23,8 @@ from jobsight.llm.words import find_words, slices, windows
 MIN_TILE = 5
 MIN_COVERAGE = 0.5
 ITEM_BYTES = 8 << 20
+#: Stands between stretches of words that don't follow each other.
+_NOWHERE = np.uint64(0x5BD1E995C0FFEE11)
 
 _MATCHES = ArrayType(
     StructType(
@@ -37,34 +38,66 @@ _MATCHES = ArrayType(
 )
 
 
-def tile(doc_at: np.ndarray, item_at: np.ndarray) -> list[int]:
-    """Lengths of the tiles that greedy marking picks, from the positions of all shared runs."""
-    order = np.lexsort((item_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    breaks = np.flatnonzero((np.diff(doc_at) != 1) | (np.diff(item_at) != 1)) + 1
-    starts = np.append(0, breaks)
-    lengths = np.diff(np.append(starts, len(doc_at))) + MIN_TILE - 1
-    open_matches = [(-int(n), int(doc_at[s]), int(item_at[s])) for s, n in zip(starts, lengths, strict=True)]
-    heapq.heapify(open_matches)
-    base = int(doc_at.min())
-    doc_used = np.zeros(int(doc_at.max()) - base + MIN_TILE, dtype=bool)
-    item_used = np.zeros(int(item_at.max()) + MIN_TILE, dtype=bool)
-    tiles = []
-    while open_matches:
-        length, doc, item = heapq.heappop(open_matches)
-        length, doc = -length, doc - base
-        used = doc_used[doc : doc + length] | item_used[item : item + length]
-        if not used.any():
-            doc_used[doc : doc + length] = item_used[item : item + length] = True
-            tiles.append(length)
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[True], used, [True]])))
-        for start, stop in zip(edges[0::2], edges[1::2], strict=True):
-            if stop - start >= MIN_TILE:
-                heapq.heappush(open_matches, (int(start - stop), int(doc + base + start), int(item + start)))
+def _free(used: np.ndarray, length: int) -> np.ndarray:
+    """Starts of the runs of ``length`` words without a marked word; no marked tile may be shorter."""
+    return np.flatnonzero(~(used[: len(used) - length + 1] | used[length - 1 :]))
+
+
+def tile(doc: np.ndarray, item: np.ndarray) -> list[int]:
+    """Lengths of the tiles that greedy marking picks, from the word hashes of both sides.
+
+    The longest common run of unmarked words is marked first; of equally long
+    ones, the first in the document and then in the item. Memory grows with the
+    words, not with their pairs, however often a word repeats.
+    """
+    used = np.zeros(len(doc), dtype=bool), np.zeros(len(item), dtype=bool)
+
+    def common(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Common unmarked runs: starts in the document, their hashes, and the starts in the item by hash."""
+        ours, theirs = _free(used[0], length), _free(used[1], length)
+        ours_runs, theirs_runs = windows(doc, length)[ours], windows(item, length)
+        hit = np.isin(ours_runs, theirs_runs[theirs])
+        return ours[hit], ours_runs[hit], theirs[np.argsort(theirs_runs[theirs], kind="stable")]
+
+    tiles, most = [], min(len(doc), len(item))
+    while most >= MIN_TILE and len(common(MIN_TILE)[0]):
+        length = MIN_TILE
+        while length < most:
+            middle = (length + most + 1) // 2
+            length, most = (middle, most) if len(common(middle)[0]) else (length, middle - 1)
+        starts, runs, places = common(length)
+        ranked = windows(item, length)[places]
+        first, end = np.searchsorted(ranked, runs, "left"), np.searchsorted(ranked, runs, "right")
+        following = {}
+        for start, group, stop in zip(starts.tolist(), first.tolist(), end.tolist(), strict=True):
+            if used[0][start] or used[0][start + length - 1]:
+                continue
+            at = following.get(group, group)
+            while at < stop and (used[1][places[at]] or used[1][places[at] + length - 1]):
+                at += 1
+            following[group] = at
+            if at < stop:
+                used[0][start : start + length] = used[1][places[at] : places[at] + length] = True
+                tiles.append(length)
+        most = length - 1
     return tiles
 
 
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges ``low:high``, one range after the other."""
+    count = high - low
+    return np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _stretches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The words of the runs at ``starts``, with a word that occurs nowhere else after each stretch."""
+    cuts = np.flatnonzero(np.diff(starts) > MIN_TILE)
+    low, high = starts[np.append(0, cuts + 1)], starts[np.append(cuts, len(starts) - 1)] + MIN_TILE
+    out = hashes[np.minimum(_ranges(low, high + 1), len(hashes) - 1)]
+    out[np.cumsum(high + 1 - low) - 1] = _NOWHERE
+    return out
+
+
 def _item_blocks(items: DataFrame) -> Iterator[list]:
     """The test items in lists of at most about ``ITEM_BYTES`` of text."""
     rows, size = [], 0
@@ -83,7 +116,10 @@ def _matcher(rows: list, least: float):
     runs, owner = windows(words.hashes, MIN_TILE), words.texts()
     whole = np.flatnonzero(owner[: len(runs)] == owner[MIN_TILE - 1 :]) if len(runs) else np.empty(0, dtype=np.int64)
     order = whole[np.argsort(runs[whole], kind="stable")]
-    seeds, owner, place = runs[order], owner[order], (np.arange(len(owner)) - words.first[owner])[order]
+    # Each run once per item, with the number of places where it starts there.
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(runs[order]) != 0) | (np.diff(owner[order]) != 0)
+    seeds, items, places = runs[order][new], owner[order][new], np.diff(np.append(np.flatnonzero(new), len(order)))
     sizes, ids = np.diff(words.first), np.array([r[0] for r in rows], dtype=np.int64)
     maybe = np.zeros(1 << 20, dtype=bool)
     maybe[(seeds >> np.uint64(44)).astype(np.int64)] = True
@@ -94,23 +130,29 @@ def _matcher(rows: list, least: float):
         runs, text = windows(found.hashes, MIN_TILE), found.texts()
         at = np.flatnonzero(maybe[(runs >> np.uint64(44)).astype(np.int64)])
         at = at[text[at] == text[at + MIN_TILE - 1]]
-        low, high = np.searchsorted(seeds, runs[at], "left"), np.searchsorted(seeds, runs[at], "right")
-        count = high - low
-        at = np.repeat(at, count)
-        seed = np.repeat(low, count) + np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
-        order = np.lexsort((owner[seed], text[at]))
-        at, seed = at[order], seed[order]
-        pair = text[at] * len(sizes) + owner[seed]
-        cuts = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(at))
+        at = at[np.isin(runs[at], seeds)]
+        # Each run once per text, with the range of its starts in ``at``.
+        at = at[np.lexsort((runs[at], text[at]))]
+        begin = np.flatnonzero(np.append(True, (np.diff(runs[at]) != 0) | (np.diff(text[at]) != 0))[: len(at)])
+        end = np.append(begin[1:], len(at))[: len(begin)]
+        low, high = np.searchsorted(seeds, runs[at[begin]], "left"), np.searchsorted(seeds, runs[at[begin]], "right")
+        run, seed = np.repeat(np.arange(len(begin)), high - low), _ranges(low, high)
+        order = np.lexsort((items[seed], text[at[begin[run]]]))
+        run, seed = run[order], seed[order]
+        pair = text[at[begin[run]]] * len(sizes) + items[seed]
+        cuts = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
         for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-            item = owner[seed[start]]
-            if (stop - start) * MIN_TILE < least * sizes[item]:
+            item = items[seed[start]]
+            if places[seed[start:stop]].sum() * MIN_TILE < least * sizes[item]:
+                continue
+            starts = np.sort(at[_ranges(begin[run[start:stop]], end[run[start:stop]])])
+            if len(starts) * MIN_TILE < least * sizes[item]:
                 continue
-            doc = text[at[start]]
-            tiles = tile(at[start:stop] - found.first[doc], place[seed[start:stop]])
+            tiles = tile(_stretches(found.hashes, starts), words.hashes[words.first[item] : words.first[item + 1]])
             coverage = sum(tiles) / sizes[item]
             if coverage >= least:
-                out[doc].append({"item_id": ids[item], "coverage": coverage, "tiles": len(tiles), "longest_tile": max(tiles)})
+                matched = {"item_id": ids[item], "coverage": coverage, "tiles": len(tiles), "longest_tile": max(tiles)}
+                out[text[starts[0]]].append(matched)
         return out
 
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32()), ("longest_tile", pa.int32())]))

@@ -1,6 +1,9 @@
 import collections
+import random
 
-from jobsight.llm.decontamination import leaked_items, without_leaks
+import numpy as np
+
+from jobsight.llm.decontamination import MIN_TILE, leaked_items, tile, without_leaks
 from jobsight.llm.licences import file_licences
 from jobsight.llm.quality import keep_good, kth_largest, resample
 from jobsight.llm.substrings import cut_repeats
@@ -41,6 +44,48 @@ def test_leaks_are_found_in_any_order(spark):
     assert without_leaks(docs.limit(0), items).count() == 0
 
 
+def tiles_by_brute_force(doc, item):
+    doc, item, tiles = list(doc), list(item), []
+    while True:
+        best = (MIN_TILE - 1, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best
+        if n < MIN_TILE:
+            return tiles
+        doc[-i : n - i], item[-j : n - j] = [None] * n, [None] * n
+        tiles.append(n)
+
+
+def test_tiles_equal_brute_force():
+    rng = random.Random(5)
+    for letters in (1, 2, 2, 2, 3, 3, 4):
+        for _ in range(12):
+            doc, item = ([rng.randrange(letters) for _ in range(rng.randint(0, 70))] for _ in range(2))
+            assert tile(np.array(doc, dtype=np.uint64), np.array(item, dtype=np.uint64)) == tiles_by_brute_force(doc, item)
+
+
+def test_leaks_equal_brute_force_also_on_repetitive_texts(spark):
+    rng = random.Random(6)
+    items = [[rng.choice("abc") for _ in range(rng.randint(3, 40))] for _ in range(12)] + [["a"] * 2000]
+    rows = [[rng.choice("abcde") for _ in range(rng.randint(0, 90))] for _ in range(25)]
+    rows += [item + ["e"] + item[::-1] for item in items[:12]]
+    found = leaked_items(docs_frame(spark, [(i, " ".join(r)) for i, r in enumerate([*rows, ["a"] * 50_000])]), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    found = {(r.doc_id, r.item_id): (r.coverage, r.tiles, r.longest_tile) for r in found.collect()}
+    assert found.pop((len(rows), 12)) == (1.0, 1, 2000)
+    expected = {}
+    for i, row in enumerate(rows):
+        for j, item in enumerate(items[:12]):
+            tiles = tiles_by_brute_force(row, item)
+            if sum(tiles) >= 0.5 * len(item):
+                expected[i, j] = (sum(tiles) / len(item), len(tiles), max(tiles))
+    assert {k: v for k, v in found.items() if k[0] < len(rows)} == expected
+
+
 def test_quality_filter_on_held_out_documents(spark):
     # Insults are made up; half of the documents have labels.
     good = [text(i, 80) for i in range(600)]
