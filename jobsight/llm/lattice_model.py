@@ -190,8 +190,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spellings.append(_spellings(words, one))
             found, one, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
             counts = np.bincount(which, np.concatenate(times)).astype(np.int64)
-            columns = [pa.array(found.view(np.int64)), pa.concat_arrays(spellings).take(pa.array(one)), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "spelling", "n"])
+            columns = [pa.concat_arrays(spellings).take(pa.array(one)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["spelling", "n"])
+
+
+def _bytes_of(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of some spellings and the bounds between them."""
+    spellings = spellings.cast(pa.large_binary())
+    _, bounds, data = spellings.buffers()
+    return np.frombuffer(data or b"", dtype=np.uint8), np.frombuffer(bounds, dtype=np.int64)[spellings.offset : spellings.offset + len(spellings) + 1]
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spellings and counts with the hash of each word; the empty spelling is the end."""
+    for batch in batches:
+        data, bounds = _bytes_of(batch.column(0))
+        data, bounds = data[bounds[0] : bounds[-1]].astype(np.uint64) + np.uint64(1), bounds - bounds[0]
+        hashes = np.where(np.diff(bounds) == 0, np.uint64(_END), spans(data, bounds[:-1], bounds[1:]))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *batch.columns], ["word", "spelling", "n"])
 
 
 def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,11 +226,9 @@ def _piece_counts(pieces: Pieces):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, types = np.zeros(len(pieces.scores)), 0
         for batch in batches:
-            words = batch.column(0).cast(pa.large_binary())
-            _, bounds, data = words.buffers()
-            bounds = np.frombuffer(bounds, dtype=np.int64)[words.offset : words.offset + len(words) + 1]
-            total += Lattice(pieces, np.frombuffer(data or b"", dtype=np.uint8), bounds[:-1], bounds[1:]).expected_counts()
-            types += len(words)
+            data, bounds = _bytes_of(batch.column(0))
+            total += Lattice(pieces, data, bounds[:-1], bounds[1:]).expected_counts()
+            types += len(batch)
         used = np.flatnonzero(total)
         columns = [pa.array(np.append(used, -1)), pa.array(np.append(total[used], types))]
         yield pa.RecordBatch.from_arrays(columns, ["piece", "n"])
@@ -262,10 +276,9 @@ def _score(pieces: Pieces, tokens: int, distinct: int):
                 ids, held, texts = _documents(batch.column("docs")[i])
                 known = _distinct_hashes(texts)
                 counts, spelled = np.zeros(len(known) + 1), np.full(len(known) + 1, np.nan)
-                answers = batch.column("answers")[i]
-                if answers.is_valid:
-                    place, n = (c.to_numpy() for c in answers.values.flatten())
-                    counts[place] = n
+                places, times = (batch.column(c)[i] for c in ("places", "times"))
+                if places.is_valid:
+                    counts[places.values.to_numpy()] = times.values.to_numpy()
                 # Training texts all have an end; without any, it is as likely as the end of a word.
                 spelled[-1] = -np.inf if tokens else pieces.stop
                 for at, part in slices(texts):
@@ -288,8 +301,8 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     pieces = Pieces(ranks)
     source = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
     chunks = saved(source.mapInArrow(_chunks, "chunk long, docs binary"), "lm-chunks")
-    words = chunks.mapInArrow(_word_counts, "word long, spelling binary, n long")
-    counts = saved(words.groupBy("word", "spelling").agg(F.sum("n").alias("n")).where("n > 0"), "lm-words")
+    words = chunks.mapInArrow(_word_counts, "spelling binary, n long").groupBy("spelling").agg(F.sum("n").alias("n")).where("n > 0")
+    counts = saved(words.mapInArrow(_hashed, "word long, spelling binary, n long"), "lm-words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     for _ in range(LEARNING_ROUNDS):
@@ -300,6 +313,7 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         pieces.learn(expected[:-1], expected[-1])
 
     questions = chunks.mapInArrow(_questions, "chunk long, place int, word long")
-    answers = questions.join(counts.select("word", "n"), "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("answers"))
+    # Both lists are gathered row by row, so they are in the same order; plain numbers take less room than structs.
+    answers = questions.join(counts.select("word", "n"), "word").groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("times"))
     # Hashing the answers spares the texts a sort, which would write them to disk once more.
     return chunks.join(answers.hint("shuffle_hash"), "chunk", "left").mapInArrow(_score(pieces, tokens, distinct), _SCORES)
