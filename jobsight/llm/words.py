@@ -18,13 +18,22 @@ SLICE_BYTES = 1 << 21
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_KNOWN_POWERS: dict[int, np.ndarray] = {}
 _WORD_BYTES = np.ones(256, dtype=bool)
 _WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
 _LETTER_BYTES = _WORD_BYTES.copy()
 _LETTER_BYTES[[b for b in range(128) if not chr(b).isalnum()]] = False
 
 
+class _Powers(dict):
+    """Powers by base. They are 8 MB each and every process makes its own, so they never travel with a function."""
+
+    def __reduce__(self):
+        return _Powers, ()
+
+
+_KNOWN_POWERS = _Powers()
+
+
 class Words(NamedTuple):
     """Words of some texts: text ``i`` has the words ``first[i]:first[i + 1]``."""
 

@@ -6,12 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobsight.config import new_work_folder
 from jobsight.llm.byte_bpe import PairRanks, decode, encode, load_ranks, merge_pieces, remembering
-from jobsight.llm.lattice_model import Lattice, Pieces, score_documents
+from jobsight.llm.lattice_model import Lattice, Pieces, _score, score_documents
 from jobsight.llm.token_counts import count_tokens, read_flat_files
 from jobsight.llm.token_files import build_grammar, cut_texts, expand, read_passages, read_token_files, write_token_files
 from tests.llm.helpers import docs_frame, text
@@ -177,3 +178,7 @@ def test_pieces_cut_from_texts_encode_as_the_whole_text_does():
     for text, pieces in zip(texts[5:], cut_texts(pa.array(texts).slice(5)).to_pylist(), strict=True):
         assert "".join(pieces) == text
         assert [i for p in pieces for i in tokenizer.encode(p, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_functions_sent_to_tasks_are_small(ranks):
+    assert len(CloudPickleSerializer().dumps(_score(Pieces(ranks), 1, 1))) < 4 << 20
