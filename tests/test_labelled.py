@@ -36,6 +36,15 @@ def test_the_model_learns_words_that_the_patterns_lack(spark):
     assert {r.id: r.skills for r in tag(extra, model, vocabulary).collect()} == {1: ["SQL", "Kubernetes"], 2: [], 3: []}
 
 
+def test_postings_are_tagged_without_listing_their_cues(spark):
+    model = train(judged(spark, 100, 1))
+    texts = spark.createDataFrame([(1, "k8s and sql"), (1, "likes data"), (2, "sql")], "id long, text string")
+    found = tag(texts, model)
+    # Common words become cues of many skills as labels grow, so lists of them would outgrow the texts.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    assert sorted((r.id, "SQL" in r.skills) for r in found.collect()) == [(1, True), (1, True), (2, True)]
+
+
 def test_training_without_labels_finds_nothing(spark):
     model = train(judged(spark, 3, 1).withColumn("noted", F.array().cast("array<string>")))
     assert [r.skills for r in tag(judged(spark, 3, 1).select("id", "text"), model).collect()] == [[], [], []]
