@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.skills import folded, matched_skill_entries, matched_skills, skill_categories_sql, skill_list_sql
@@ -20,16 +20,16 @@ from jobsight.sources.tables import STORE_SQL
 from jobsight.vocabulary import SKILLS
 
 
-def best_descriptions(store: DataFrame) -> DataFrame:
-    """(id, text) for every posting with page text or a snippet."""
+def best_descriptions(store: DataFrame, keep=()) -> DataFrame:
+    """(id, text, *keep) for every posting with page text or a snippet."""
     text = F.coalesce(F.col("full_description"), F.col("description"))
-    return store.select("id", text.alias("text")).where(F.col("text").isNotNull())
+    return store.select("id", text.alias("text"), *keep).where(F.col("text").isNotNull())
 
 
-def unprocessed_postings(store: DataFrame, skills: DataFrame) -> DataFrame:
-    """(id, text) of postings with best text and no skill row."""
+def unprocessed_postings(store: DataFrame, skills: DataFrame, keep=()) -> DataFrame:
+    """(id, text, *keep) of postings with best text and no skill row."""
     tagged = skills.select(F.col("posting_id").alias("id")).where(F.col("id").isNotNull())
-    return best_descriptions(store).join(tagged, on="id", how="left_anti")
+    return best_descriptions(store, keep).join(tagged, on="id", how="left_anti")
 
 
 def _with_folded(texts: DataFrame) -> DataFrame:
@@ -41,26 +41,27 @@ def extract_skills(texts: DataFrame, vocabulary=SKILLS) -> DataFrame:
     return _with_folded(texts).select("id", matched_skills(F.col("text"), F.col("_folded"), vocabulary).alias("skills"))
 
 
-def tag_texts(texts: DataFrame, vocabulary=SKILLS) -> DataFrame:
-    """(id, entries): array of (skill, category) structs per text."""
+def tag_texts(texts: DataFrame, vocabulary=SKILLS, keep=()) -> DataFrame:
+    """(id, entries, *keep): array of (skill, category) structs per text."""
     return _with_folded(texts).select(
-        "id", matched_skill_entries(F.col("text"), F.col("_folded"), vocabulary).alias("entries")
+        "id", matched_skill_entries(F.col("text"), F.col("_folded"), vocabulary).alias("entries"), *keep
     )
 
 
-def skill_rows_from(tagged: DataFrame, run_date: dt.date) -> DataFrame:
-    """One (posting_id, skill, category, extracted_date) row per match.
+def skill_rows_from(tagged: DataFrame, run_date: dt.date | Column, keep=()) -> DataFrame:
+    """One (posting_id, skill, category, extracted_date, *keep) row per match.
 
     explode_outer plus a filter on the generated column: a plain explode lets
     the optimizer infer `size(entries) > 0` and push it below the repartition,
     which would run the whole matching twice.
     """
-    exploded = tagged.select(F.col("id").alias("posting_id"), F.explode_outer("entries").alias("e"))
+    exploded = tagged.select(F.col("id").alias("posting_id"), F.explode_outer("entries").alias("e"), *keep)
     return exploded.where(F.col("e").isNotNull()).select(
         "posting_id",
         F.col("e.skill").alias("skill"),
         F.col("e.category").alias("category"),
         F.lit(run_date).cast("date").alias("extracted_date"),
+        *keep,
     )
 
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.config import new_work_folder
+from jobsight.config import written
 from jobsight.operators.options import ALL_ROLES
 from jobsight.operators.reports import kpi_summary
-from jobsight.plans import jobs
+from jobsight.plans.runs import refresh_runs
 from jobsight.sources.responses import SUPERSEDED, decode_responses
 from jobsight.sources.store import PostingStore, StoreState
 
@@ -21,14 +20,6 @@ VERSION_FIGURES_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class DraftStore(PostingStore):
-    """A store whose jobs build on each other's states without committing any of them."""
-
-    def commit(self, spark: SparkSession, base: StoreState, **changes) -> StoreState:
-        return replace(base, **changes)
-
-
 def refresh_per_pull_date(spark: SparkSession, store: PostingStore, responses: DataFrame, crawl: DataFrame) -> StoreState:
     """One weekly refresh per pull date of `responses`, in date order, each committed as one version.
 
@@ -37,23 +28,13 @@ def refresh_per_pull_date(spark: SparkSession, store: PostingStore, responses: D
     once, by its earliest usable landing, whatever pull date its other landings
     carry; responses without a pull date belong to no run.
     """
-    # Written by pull date, so that each run opens only its own folder.
-    dealt = new_work_folder(spark, "responses-by-pull-date")
-    once = decode_responses(responses).where(~F.col("reason").eqNullSafe(SUPERSEDED)).select(responses.columns)
-    once.where("pulled_date IS NOT NULL").hint("rebalance", "pulled_date").write.partitionBy("pulled_date").parquet(dealt)
-    once = spark.read.schema(responses.schema).parquet(dealt).select(responses.columns)
-
-    draft = DraftStore(store.root, store.seed)
     state = store.state(spark)
-    if state.postings is None:
-        state = jobs.migrate_job(spark, draft, state).state
-    for day in sorted(r.pulled_date for r in once.select("pulled_date").distinct().collect()):
-        arrived = once.where(F.col("pulled_date") == F.lit(day))
-        after, counters = jobs.weekly_refresh(spark, draft, arrived, crawl, day, state)
-        if after.postings != state.postings or counters["skill_rows"]:
-            after = store.commit(spark, after, run_date=day.isoformat())
-        state = after
-    return state
+    decoded = decode_responses(responses, store.processed_at(spark, state) if state.processed else None).drop("body")
+    decoded = decoded.where(~F.col("reason").eqNullSafe(SUPERSEDED) & F.col("pulled_date").isNotNull())
+    decoded = written(decoded, "decoded-responses")
+    days = sorted(r.pulled_date for r in decoded.select("pulled_date").distinct().collect())
+    run = F.array_position(F.array(*map(F.lit, days)), F.col("pulled_date")) if days else F.lit(0)
+    return refresh_runs(spark, store, decoded.withColumn("run", run.cast("int")), crawl, F.lit(1), days)[0]
 
 
 def version_figures(spark: SparkSession, store: PostingStore) -> DataFrame:

@@ -97,21 +97,21 @@ def used_responses(responses: DataFrame, decoded: bool = False) -> DataFrame:
     return (responses if decoded else decode_responses(responses)).where(F.col("reason").isNull())
 
 
-def quarantined(responses: DataFrame, decoded: bool = False) -> DataFrame:
-    """Responses that yield nothing, one row per response_seq with the reason.
+def quarantined(responses: DataFrame, decoded: bool = False, by=()) -> DataFrame:
+    """Responses that yield nothing, one row per response_seq (and `by`) with the reason.
 
     Copies of a response_seq collapse to one row with the earliest landing; a
     response_seq with any usable copy is used and never listed.  Only narrow
     columns are shuffled, the payloads never.
     """
-    rows = (responses if decoded else decode_responses(responses)).select("response_seq", "landed_at", "status", "reason")
-    per_seq = rows.groupBy("response_seq").agg(
+    rows = (responses if decoded else decode_responses(responses)).select("response_seq", "landed_at", "status", "reason", *by)
+    per_seq = rows.groupBy("response_seq", *by).agg(
         F.min("landed_at").alias("landed_at"),
         F.min_by(F.struct("status", "reason"), F.col("landed_at")).alias("first"),
         F.max((F.col("reason").isNull() | (F.col("reason") == SUPERSEDED)).cast("int")).alias("any_used"),
     )
     return per_seq.where(F.col("any_used") == 0).select(
-        "response_seq", "landed_at", F.col("first.status").alias("status"), F.col("first.reason").alias("reason")
+        "response_seq", "landed_at", F.col("first.status").alias("status"), F.col("first.reason").alias("reason"), *by
     )
 
 
@@ -168,8 +168,8 @@ def sightings(responses: DataFrame, keep=("landed_at",), decoded: bool = False)
     )
 
 
-def result_counts(responses: DataFrame, decoded: bool = False) -> DataFrame:
-    """(response_seq, search_query, results) per used response, copies once.
+def result_counts(responses: DataFrame, decoded: bool = False, by=()) -> DataFrame:
+    """(response_seq, *by, search_query, results) per used response, copies once.
 
     The dedup shuffles only these three narrow columns, never the payloads.
     """
@@ -177,8 +177,9 @@ def result_counts(responses: DataFrame, decoded: bool = False) -> DataFrame:
         "response_seq",
         "search_query",
         F.when(F.col("payload.results").isNull(), F.lit(0)).otherwise(F.size(F.col("payload.results"))).alias("results"),
+        *by,
     )
-    return used.groupBy("response_seq").agg(
+    return used.groupBy("response_seq", *by).agg(
         F.min("search_query").alias("search_query"),
         F.max("results").alias("results"),
     )

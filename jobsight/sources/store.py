@@ -15,6 +15,7 @@ records the whole state:
     pages        folders of page texts, one row per fetch that was stripped
     streams      last committed micro-batch id per streaming query
     run_date     pull date of the weekly run that committed this version, if one did
+    as_of        run whose rows count, where postings were written for several runs at once
 
 Postings are kept per pull-date partition.  A job rewrites only the
 partitions that hold rows it changes (new postings, filled URLs, filled
@@ -39,6 +40,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsight.schemas import PAGE_TEXT_SCHEMA, POSTING_SCHEMA, SKILL_SCHEMA
 from jobsight.sources.tables import combine_store, read_legacy_postings, read_stored_postings, read_stored_skills
@@ -48,6 +50,8 @@ QUARANTINE_SCHEMA = "response_seq bigint, landed_at timestamp, status int, reaso
 APPENDED_TABLES = {"skills": SKILL_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "processed": PROCESSED_SCHEMA, "pages": PAGE_TEXT_SCHEMA}
 MERGE_AT = 8
 PARTITION_COLUMN = "pull_partition"
+#: Runs between which a posting row was current, in folders written for several runs at once.
+VALIDITY_SCHEMA = "valid_from int, valid_to int"
 NO_PULL_DATE = "none"
 
 
@@ -67,6 +71,12 @@ def _merges(folder: str) -> int:
     return int(level) if level.isdigit() else 0
 
 
+def _written_folder(folder: str) -> str:
+    """The folder that one write made, for it or for one of its partitions."""
+    above, name = folder.rsplit("/", 1)
+    return above if "=" in name else folder
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed the same store version first."""
 
@@ -77,6 +87,13 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """Value of `column` -> folder, for a table written by that column."""
+    fs, jdir = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(jdir) if s.isDirectory()]
+    return {unquote(n[len(column) + 1 :]): f"{folder}/{n}" for n in names if n.startswith(column + "=")}
+
+
 def _rename_to_new(spark: SparkSession, source, target: str) -> None:
     """Give a complete file its final name, unless that name is taken."""
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
@@ -104,6 +121,7 @@ class StoreState:
     streams: dict = field(default_factory=dict)
     seed_skills: bool = True
     run_date: str | None = None
+    as_of: int | None = None
 
     def to_json(self) -> str:
         return json.dumps(
@@ -117,6 +135,7 @@ class StoreState:
                 "streams": self.streams,
                 "seed_skills": self.seed_skills,
                 "run_date": self.run_date,
+                "as_of": self.as_of,
             },
             sort_keys=True,
         )
@@ -134,6 +153,7 @@ class StoreState:
             streams=dict(d["streams"]),
             seed_skills=bool(d.get("seed_skills", True)),
             run_date=d.get("run_date"),
+            as_of=d.get("as_of"),
         )
 
 
@@ -203,8 +223,8 @@ class PostingStore:
         used = set()
         for version in self.versions(spark)[-keep_versions:]:
             state = self.state(spark, version)
-            used.update(f.rsplit("/", 1)[0] for f in (state.postings or {}).values())
-            used.update(f for kind in APPENDED_TABLES for f in getattr(state, kind))
+            named = [*(state.postings or {}).values(), *(f for kind in APPENDED_TABLES for f in getattr(state, kind))]
+            used.update(_written_folder(f) for f in named)
         found = []
         for kind in ("postings", *APPENDED_TABLES):
             fs, jdir = _fs(spark, f"{self.root}/{kind}")
@@ -220,7 +240,12 @@ class PostingStore:
             folders = [state.postings[k] for k in sorted(state.postings) if only is None or k in only]
             if not folders:
                 return spark.createDataFrame([], POSTING_SCHEMA)
-            return spark.read.schema(POSTING_SCHEMA).parquet(*folders)
+            if state.as_of is None:
+                return spark.read.schema(POSTING_SCHEMA).parquet(*folders)
+            # Partitions that were rewritten since have no such columns: their rows all count.
+            rows = spark.read.schema(StructType([*POSTING_SCHEMA.fields, *StructType.fromDDL(VALIDITY_SCHEMA).fields])).parquet(*folders)
+            current = F.coalesce(F.col("valid_from") <= state.as_of, F.lit(True)) & F.coalesce(F.col("valid_to") > state.as_of, F.lit(True))
+            return rows.where(current).select(*POSTING_SCHEMA.names)
         if self.seed is None:
             return spark.createDataFrame([], POSTING_SCHEMA)
         return combine_store(read_stored_postings(spark, self.seed), read_legacy_postings(spark, self.seed))
@@ -268,22 +293,24 @@ class PostingStore:
     # --- writers (data only; visible after commit) ---------------------------------
 
     def write_postings(self, df: DataFrame) -> dict:
-        """Write postings per pull-date partition; returns partition -> folder."""
+        """Write postings per pull-date partition, with the runs they are valid for if `df` has them; returns partition -> folder."""
         folder = self.new_folder("postings")
-        keyed = df.select(*[F.col(f.name).cast(f.dataType) for f in POSTING_SCHEMA.fields], partition_key().alias(PARTITION_COLUMN))
+        validity = [c for c in StructType.fromDDL(VALIDITY_SCHEMA).names if c in df.columns]
+        keyed = df.select(*[F.col(f.name).cast(f.dataType) for f in POSTING_SCHEMA.fields], *validity, partition_key().alias(PARTITION_COLUMN))
         # Rebalance on the partition key so each pull week lands in a few
         # well-sized files (AQE merges small and splits skewed partitions)
         # instead of one file per task per week.
         keyed = keyed.hint("rebalance", PARTITION_COLUMN)
         keyed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(folder)
-        spark = df.sparkSession
-        fs, jdir = _fs(spark, folder)
-        written = {}
-        for status in fs.listStatus(jdir):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(PARTITION_COLUMN + "="):
-                written[unquote(name[len(PARTITION_COLUMN) + 1 :])] = f"{folder}/{name}"
-        return written
+        return _partitions(df.sparkSession, folder, PARTITION_COLUMN)
+
+    def write_by_run(self, kind: str, rows: DataFrame) -> dict[int, str]:
+        """Write rows of an appended table for several runs at once; returns `run` -> folder."""
+        folder = self.new_folder(kind)
+        schema = APPENDED_TABLES[kind]
+        keyed = rows.select(*(StructType.fromDDL(schema) if isinstance(schema, str) else schema).names, "run")
+        keyed.hint("rebalance", "run").write.mode("errorifexists").partitionBy("run").parquet(folder)
+        return {int(run): path for run, path in _partitions(rows.sparkSession, folder, "run").items()}
 
     def postings_after(self, state: StoreState, written: dict) -> dict:
         """Partition map of the next version: `written` replaces its partitions."""

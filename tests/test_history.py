@@ -53,3 +53,22 @@ def test_no_responses_leave_only_the_seed(spark, tmp_path):
     store = PostingStore(str(tmp_path / "store"), seed=seed)
     history.refresh_per_pull_date(spark, store, read_landed_responses(spark, seed), read_crawl_pages(spark, seed))
     assert _figures(spark, store) == [(0, None, 0, None, 0, 0, "—", 0, 0)]
+
+
+def _jobs_of(spark, tmp_path, days):
+    """Spark jobs that a refresh over some pull dates starts."""
+    name = f"dates-{len(days)}"
+    rows = [response(1000 * i, [result(f"p{i}", description="SQL")], pulled=day) for i, day in enumerate(days, 1)]
+    store = PostingStore(str(tmp_path / name), seed=write_seed(spark, str(tmp_path / f"{name}-seed"), responses=rows))
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        history.refresh_per_pull_date(spark, store, read_landed_responses(spark, store.seed), read_crawl_pages(spark, store.seed))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(store.versions(spark)) == len(days)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_more_runs_take_no_more_jobs(spark, tmp_path):
+    few, many = (_jobs_of(spark, tmp_path, [D1 + dt.timedelta(days=7 * i) for i in range(n)]) for n in (1, 6))
+    assert many <= few + 5
