@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsight.config import written
 from jobsight.operators.enrich import enrich_store, filled_rows, page_table_texts, stripped_pages, worklist
 from jobsight.operators.ingest import (
     BATCH_ORDER,
@@ -25,6 +26,7 @@ from jobsight.operators.ingest import (
     with_ingested,
 )
 from jobsight.operators.tagging import retag_all, skill_rows_from, tag_texts, unprocessed_postings
+from jobsight.plans.runs import refresh_runs, run_by_time
 from jobsight.sources.responses import decode_responses, quarantined, sightings, used_responses
 from jobsight.schemas import SKILL_SCHEMA
 from jobsight.sources.store import PostingStore, StoreState, changed_partitions
@@ -267,24 +269,17 @@ def replay_weekly_history(
     The run for pull week W happens on Monday W and sees what had arrived
     before the next run: responses that landed before W + 7 days and fetches
     made before then (the last run sees everything left).  Each run tags with
-    run date W, so tagging only sees the text that run would have had.  The
-    loop is over pull weeks (about 52 a year); each run is a set of Spark jobs.
+    run date W, so tagging only sees the text that run would have had.  All
+    runs are worked out together, and each commits one version.
     Returns one counters row per week.
     """
     weeks = sorted(r.pulled_date for r in responses.select("pulled_date").distinct().collect() if r.pulled_date)
-    rows = []
-    previous_cut = None
-    for i, week in enumerate(weeks):
-        last = i == len(weeks) - 1
-        cut = dt.datetime.combine(week + dt.timedelta(days=7), dt.time(), tzinfo=dt.timezone.utc)
-        window = F.lit(True) if previous_cut is None else F.col("landed_at") >= F.lit(previous_cut)
-        if not last:
-            window = window & (F.col("landed_at") < F.lit(cut))
-        arrived = responses.where(window)
-        fetched = crawl if last else crawl.where(F.col("fetched_at") < F.lit(cut))
-        _, counters = weekly_refresh(spark, store, arrived, fetched, week)
-        rows.append({"pull_week": week, **counters})
-        previous_cut = cut
+    cuts = [dt.datetime.combine(week + dt.timedelta(days=7), dt.time(), tzinfo=dt.timezone.utc) for week in weeks[:-1]]
+    state = store.state(spark)
+    decoded = decode_responses(responses, store.processed_at(spark, state) if state.processed else None).drop("body")
+    decoded = written(decoded.withColumn("run", run_by_time("landed_at", cuts)), "decoded-responses")
+    _, counters = refresh_runs(spark, store, decoded, crawl, run_by_time("fetched_at", cuts), weeks, idle=True)
+    rows = [{"pull_week": week, **counted} for week, counted in zip(weeks, counters, strict=True)]
     return counters_frame(spark, rows, WEEKLY_COUNTERS, extra=[("pull_week", "date")])
 
 
