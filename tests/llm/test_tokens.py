@@ -64,6 +64,8 @@ def test_token_files_read_back_in_order(spark):
     reference, path, at = Tokenizer.from_str(tokenizer), new_work_folder(spark, "token-test"), 0
     write_token_files(docs_frame(spark, list(enumerate(TEXTS))[::-1] + [(None, "x")]), tokenizer, path)
     found = {r.doc_id: r for r in read_token_files(spark.read.parquet(path)).collect()}
+    packed = {r.doc_id: r.ids for r in read_token_files(spark.read.parquet(path), packed=True).collect()}
+    assert packed == {doc: np.array(r.ids, dtype="<u4").tobytes() for doc, r in found.items()}
     assert len(found) == len(TEXTS)
     for i, t in enumerate(TEXTS):
         want = reference.encode(t or "", add_special_tokens=False).ids + [0]
