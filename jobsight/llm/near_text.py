@@ -341,6 +341,12 @@ def _other_links(keyed: DataFrame, hubs: DataFrame, links: DataFrame, texts: Dat
     return saved(_compared(members.join(totals, "key").join(words, "first"), "words", blocks, least, align=True), "near-text-links")
 
 
+def shared_sketches(keyed: DataFrame) -> DataFrame:
+    """Rows (first, key) whose sketch others have too. Most sketches belong to one document and need not move again."""
+    several = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return keyed.join(several.select("key"), "key", "left_semi").select("first", "key")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts align."""
 
@@ -378,7 +384,7 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     signed = saved(texts.select("id", F.unhex(F.md5("text")).alias("digest"), sketches("text").alias("keys")), "near-text-sketches")
     copies = signed.groupBy("digest").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
     copies = saved(copies, "near-text-distinct")
-    keyed = copies.select("first", F.explode("keys").alias("key"))
+    keyed = saved(shared_sketches(copies.select("first", F.explode("keys").alias("key"))), "near-text-shared")
     hubs = keyed.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("n")).where("low < high")
     hubs = saved(hubs, "near-text-hubs")
     pairs = keyed.join(hubs, "key").select(F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")

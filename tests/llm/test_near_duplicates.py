@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from jobsight.llm import near_text
 from jobsight.llm.components import components
 from jobsight.llm.near_text import MIN_SIMILARITY, near_duplicates, similar, sketch_texts, sketches_needed, without_near_duplicates
 from jobsight.llm.near_vectors import near_vectors
@@ -129,3 +130,8 @@ def test_vector_links_equal_brute_force(spark):
     want = {i: (int(linked[i].sum()), int(root[i])) for i in range(len(root))} | {i: (0, i) for i in range(5000, 5006)}
     assert found == want
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_sketches_of_one_document_go_no_further(spark):
+    keyed = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 9)], "first long, key long")
+    assert sorted(map(tuple, near_text.shared_sketches(keyed).collect())) == [(1, 7), (2, 7)]
