@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from jobsight.llm.components import components, local_roots
-from jobsight.llm.tables import saved
+from jobsight.llm.tables import likely_among, saved
 from jobsight.llm.words import find_words, mix, slices, windows
 
 RUN_WORDS = 3
@@ -323,16 +323,18 @@ def _other_links(keyed: DataFrame, hubs: DataFrame, links: DataFrame, texts: Dat
     members = keyed.join(hubs.where("n > 3").select("key", "n"), "key").join(classes, "first", "left")
     members = saved(members.select("key", "n", "first", F.coalesce("component", "first").alias("root")), "near-text-members")
     mixed = members.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    members = members.join(mixed.select("key"), "key", "left_semi")
+    members = saved(members.join(mixed.select("key"), "key", "left_semi"), "near-text-mixed")
+    profiles = likely_among(texts, members.select(F.col("first").alias("id"))).select("id", _profiles("text").alias("profile"))
     groups = members.groupBy("first", "root").agg(F.sort_array(F.collect_set(F.struct((-F.col("n")).alias("order"), "key"))).alias("groups"))
-    groups = saved(groups.join(texts, F.col("first") == F.col("id")).select("first", "root", "groups", _profiles("text").alias("profile")), "near-text-groups")
+    groups = saved(groups.join(profiles, F.col("first") == F.col("id")).select("first", "root", "groups", "profile"), "near-text-groups")
     members = groups.select("*", F.posexplode("groups").alias("at", "group")).select(
         "first", "root", "profile", "group.key", (-F.col("group.order")).alias("n"), F.slice("groups.key", F.lit(1), F.col("at")).alias("earlier")
     )
     still_open = _compared(members, "profile", F.ceil(F.col("n") / BLOCK_DOCUMENTS), least, align=False)
     still_open = saved(still_open.toDF("key", "first"), "near-text-open")
 
-    words = texts.join(still_open.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    wanted = still_open.select(F.col("first").alias("id"))
+    words = likely_among(texts, wanted).join(wanted.distinct(), "id", "left_semi")
     words = saved(words.select(F.col("id").alias("first"), _packed_words("text").alias("words")), "near-text-words")
     members = still_open.join(members.select("key", "first", "root", "earlier"), ["key", "first"])
     size = F.length("words") / 4
@@ -347,6 +349,11 @@ def shared_sketches(keyed: DataFrame) -> DataFrame:
     return keyed.join(several.select("key"), "key", "left_semi").select("first", "key")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Both sides of the pairs (a, b) as ``id``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("id"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts align."""
 
@@ -389,16 +396,15 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     hubs = saved(hubs, "near-text-hubs")
     pairs = keyed.join(hubs, "key").select(F.col("first").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     pairs = saved(pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).count(), "near-text-pairs")
-    paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = saved(texts.join(paired, "id", "left_semi"), "near-text-paired")
+    texts = saved(likely_among(texts, _ends(pairs)), "near-text-paired")
 
     best = pairs.groupBy("a").agg(F.max(F.struct("count", -F.col("b"))).alias("best")).select("a", (-F.col("best.col2")).alias("b"))
     links = _verified(best, texts, least)
     joined = components(links)
     root = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_root"))
     rest = pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
-    rest = rest.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
-    links = links.union(_verified(rest, texts, least))
+    rest = saved(rest.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"), "near-text-rest")
+    links = links.union(_verified(rest, likely_among(texts, _ends(rest)), least))
     links = links.union(_other_links(keyed, hubs, links, texts, least))
 
     same = signed.join(copies.select("digest", "first"), "digest").select("id", "first").where("id <> first")

@@ -7,6 +7,7 @@ from jobsight.llm import near_text
 from jobsight.llm.components import components
 from jobsight.llm.near_text import MIN_SIMILARITY, near_duplicates, similar, sketch_texts, sketches_needed, without_near_duplicates
 from jobsight.llm.near_vectors import near_vectors
+from jobsight.llm.tables import likely_among
 from tests.llm.helpers import docs_frame, text, words
 
 
@@ -135,3 +136,12 @@ def test_vector_links_equal_brute_force(spark):
 def test_sketches_of_one_document_go_no_further(spark):
     keyed = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 9)], "first long, key long")
     assert sorted(map(tuple, near_text.shared_sketches(keyed).collect())) == [(1, 7), (2, 7)]
+
+
+def test_rows_that_nobody_wants_stay_where_they_are(spark):
+    rows = spark.createDataFrame([(i, "text") for i in [*range(-3000, 3000), 7, None]], "id long, text string")
+    wanted = spark.createDataFrame([(i,) for i in [*range(0, 3000, 10), 7, 7, None, 10**12]], "id long")
+    found = [r.id for r in likely_among(rows, wanted).collect()]
+    assert {*range(0, 3000, 10), 7} <= set(found) and found.count(7) == 2 and None not in found
+    assert len(found) < 302 + 6000 / 10
+    assert likely_among(rows, wanted.limit(0)).count() == 0
