@@ -14,7 +14,7 @@ from jobsight.config import new_work_folder
 from jobsight.llm.byte_bpe import PairRanks, decode, encode, load_ranks, merge_pieces, remembering
 from jobsight.llm.lattice_model import Lattice, Pieces, _score, score_documents
 from jobsight.llm.token_counts import count_tokens, read_flat_files
-from jobsight.llm.token_files import build_grammar, cut_texts, expand, read_passages, read_token_files, write_token_files
+from jobsight.llm.token_files import FILE_SCHEMA, build_grammar, cut_texts, expand, expand_block, read_passages, read_token_files, write_token_files
 from tests.llm.helpers import docs_frame, text
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,6 +58,20 @@ def test_grammar_round_trip_keeps_documents_apart():
         assert expand(symbols[start:stop], rules, 1000).tolist() == ids[low:high].tolist()
 
 
+def test_blocks_of_nested_rules_expand_in_one_pass():
+    ids = np.random.default_rng(3).choice(9, 5000, p=[0.4, 0.3, 0.1, 0.1, 0.02, 0.02, 0.02, 0.02, 0.02])
+    for part in (ids, ids[:1], ids[:0]):
+        symbols, _, rules = build_grammar(part, np.array([len(part)]), 9)
+        assert expand_block(symbols, rules, 9).tolist() == expand(symbols, rules, 9).tolist() == part.tolist()
+    assert (build_grammar(ids, np.array([5000]), 9)[2] >= 9).any()
+
+
+def test_blocks_stay_in_place_when_files_are_read(spark):
+    files = spark.createDataFrame([], FILE_SCHEMA)
+    plan = read_token_files(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+
+
 def test_token_files_read_back_in_order(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
