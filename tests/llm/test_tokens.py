@@ -196,5 +196,17 @@ def test_pieces_cut_from_texts_encode_as_the_whole_text_does():
         assert [i for p in pieces for i in tokenizer.encode(p, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_cut_at_line_breaks_and_after_letters_beyond_ascii():
+    assert cut_texts(pa.array(["schön.\nVon дом, 3×(4)"])).to_pylist() == [["schön", ".", "\n", "Von", " дом", ",", " 3×(4", ")"]]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = Tokenizer.from_str(file.read())
+    # Random mixtures, made up for this test.
+    draw, parts = random.Random(6), ["ü", "ß", "ж", "×", "÷", "ƻ", "a", "7", " ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x85", "\x1f", "'s", ".", "漢"]
+    for text in ("".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(5000)):
+        pieces = cut_texts(pa.array([text])).to_pylist()[0]
+        assert "".join(pieces) == text
+        assert [i for p in pieces for i in tokenizer.encode(p, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_functions_sent_to_tasks_are_small(ranks):
     assert len(CloudPickleSerializer().dumps(_score(Pieces(ranks), 1, 1))) < 4 << 20
